@@ -27,7 +27,9 @@ stopping and restarting yields exactly the outcome of one uninterrupted run.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,19 +49,76 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def _round_name(n: int) -> str:
+    return f"round-{n:06d}"
+
+
 def completed_rounds(spark: SparkSession, state_dir: str) -> list[str]:
-    """Round folders of ``state_dir`` whose write completed (they hold ``_SUCCESS``)."""
+    """Folders of the rounds of ``state_dir`` that were stored completely, in order."""
     rounds, n = [], 0
-    while path_exists(spark, f"{state_dir}/rounds/{n:06d}/_SUCCESS"):
-        rounds.append(f"{state_dir}/rounds/{n:06d}")
+    while path_exists(spark, f"{state_dir}/{_round_name(n)}.done/_SUCCESS"):
+        rounds.append(spark.read.parquet(f"{state_dir}/{_round_name(n)}.done").first()["folder"])
         n += 1
     return rounds
 
 
 def _write_round(decided: DataFrame, state_dir: str, n: int) -> str:
-    path = f"{state_dir}/rounds/{n:06d}"
-    decided.select("batch_id", "state").write.mode("errorifexists").parquet(path)
-    return path
+    spark = decided.sparkSession
+    return once(spark, state_dir, _round_name(n), lambda folder: decided.select("batch_id", "state").write.parquet(folder))
+
+
+def once(spark: SparkSession, state_dir: str, name: str, build: Callable[[str], None]) -> str:
+    """Run ``build(folder)`` once per ``state_dir`` and return the folder it filled.
+
+    The folder is marked complete only after ``build`` returns, in a separate
+    marker table; a run stopped half-way leaves an unmarked folder behind
+    and the next run builds into a fresh one instead of reusing it.
+    """
+    marker = f"{state_dir}/{name}.done"
+    if path_exists(spark, f"{marker}/_SUCCESS"):
+        return spark.read.parquet(marker).first()["folder"]
+    folder = f"{state_dir}/{name}-{uuid.uuid4().hex[:12]}"
+    build(folder)
+    spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.parquet(marker)
+    return folder
+
+
+@dataclass
+class BatchInputs:
+    """The stored, contested view of a batch proposal (read back from the state folder)."""
+
+    rows: DataFrame
+    claims: DataFrame
+    needs: DataFrame
+    unmet: DataFrame
+
+
+def stage_inputs(spark: SparkSession, rows: DataFrame, claims: DataFrame, needs: DataFrame, state_dir: str) -> BatchInputs:
+    """Compute once which rows, claims and needs matter across batches, and store them.
+
+    Static checks join the proposal with the stored tables; storing their
+    outcome means no later round reads the stored tables again.
+    """
+
+    def build(folder: str) -> None:
+        touches = claims.select("batch_id", "kind", "key").unionByName(needs.select("batch_id", "kind", "key"))
+        contested = (
+            touches.groupBy("kind", "key").agg(F.countDistinct("batch_id").alias("_nb")).where("_nb > 1").drop("_nb")
+        )
+        rows.write.parquet(f"{folder}/rows")
+        claims.join(contested, ["kind", "key"], "left_semi").write.parquet(f"{folder}/claims")
+        needs.join(contested, ["kind", "key"], "left_semi").write.parquet(f"{folder}/needs")
+        # A need no other batch can meet breaks its row.
+        needs.join(contested, ["kind", "key"], "left_anti").write.parquet(f"{folder}/unmet")
+
+    folder = once(spark, state_dir, "inputs", build)
+    ref = "batch_id bigint, row_ref string, kind string, key string"
+    return BatchInputs(
+        spark.read.schema("batch_id bigint, row_ref string, broken boolean").parquet(f"{folder}/rows"),
+        spark.read.schema(ref).parquet(f"{folder}/claims"),
+        spark.read.schema(ref).parquet(f"{folder}/needs"),
+        spark.read.schema(ref).parquet(f"{folder}/unmet"),
+    )
 
 
 def resolve_batches(
@@ -69,29 +128,23 @@ def resolve_batches(
     needs: DataFrame,
     state_dir: str,
     on_round: Callable[[int], None] | None = None,
-) -> DataFrame:
-    """Decide every batch; returns ``(batch_id, accepted)``.
+) -> tuple[DataFrame, BatchInputs]:
+    """Decide every batch; returns ``(batch_id, accepted)`` and the staged inputs.
 
     ``rows``: ``(batch_id, row_ref, broken)``, one per proposed row, ``broken``
     telling whether the row breaks a rule that does not depend on other
     batches. ``claims`` and ``needs``: ``(batch_id, row_ref, kind, key)``.
-    Claims of a key by a statically broken batch, claims repeated within a
-    batch, and needs met by the stored tables or the row's own batch must
-    already be accounted for in ``broken`` or left out of ``needs``.
+    Claims repeated within a batch and needs met by the stored tables or the
+    row's own batch must already be accounted for in ``broken`` or left out
+    of ``needs``.
 
     ``on_round`` is called with each round number after that round is
     stored (used to stop a run part-way in tests).
     """
-    batches = rows.groupBy("batch_id").agg(F.max(F.col("broken").cast("int")).alias("_bad"))
-
-    touches = claims.select("batch_id", "kind", "key").unionByName(needs.select("batch_id", "kind", "key"))
-    contested = (
-        touches.groupBy("kind", "key").agg(F.countDistinct("batch_id").alias("_nb")).where("_nb > 1").drop("_nb")
-    )
-    c_claims = claims.join(contested, ["kind", "key"], "left_semi")
-    c_needs = needs.join(contested, ["kind", "key"], "left_semi")
-    # A need no other batch can meet is a broken row.
-    unmet = needs.join(contested, ["kind", "key"], "left_anti").select("batch_id").distinct()
+    staged = stage_inputs(spark, rows, claims, needs, state_dir)
+    c_claims, c_needs = staged.claims, staged.needs
+    batches = staged.rows.groupBy("batch_id").agg(F.max(F.col("broken").cast("int")).alias("_bad"))
+    unmet = staged.unmet.select("batch_id").distinct()
     contested_batches = c_claims.select("batch_id").unionByName(c_needs.select("batch_id")).distinct()
 
     rounds = completed_rounds(spark, state_dir)
@@ -169,24 +222,26 @@ def resolve_batches(
         if on_round:
             on_round(n)
 
-    return decided().select("batch_id", (F.col("state") == ACCEPTED).alias("accepted"))
+    outcome = decided().select("batch_id", (F.col("state") == ACCEPTED).alias("accepted"))
+    return outcome, staged
 
 
-def broken_rows(
-    rows: DataFrame, claims: DataFrame, needs: DataFrame, outcome: DataFrame
-) -> DataFrame:
+def broken_rows(staged: BatchInputs, outcome: DataFrame) -> DataFrame:
     """``row_ref`` of every proposed row that breaks a rule, given the final outcome.
 
-    A row breaks a rule if it is statically broken, claims a key an earlier
-    accepted batch added, or needs a key that no earlier accepted batch added.
+    A row breaks a rule if it is statically broken, needs a key no other
+    batch offers, claims a key an earlier accepted batch added, or needs a
+    key that no earlier accepted batch added. Only contested keys can involve
+    another batch, so only they are looked at.
     """
+    claims, needs = staged.claims, staged.needs
     accepted = outcome.where("accepted").select("batch_id")
     added = (
         claims.join(accepted, "batch_id", "left_semi")
         .groupBy("kind", "key")
         .agg(F.min("batch_id").alias("_added_by"))
     )
-    static = rows.where("broken").select("row_ref")
+    static = staged.rows.where("broken").select("row_ref").unionByName(staged.unmet.select("row_ref"))
     taken = (
         claims.join(added, ["kind", "key"])
         .where(F.col("_added_by") < F.col("batch_id"))

@@ -6,9 +6,9 @@ task. ``exact_quantiles`` instead
 
 1. counts each distinct value (partial aggregation, so a value repeated on a
    large share of the rows is one row per task),
-2. range-partitions the distinct values and checkpoints them with their
-   partition number, so every later step sees the same assignment even if a
-   task is re-run,
+2. range-partitions the distinct values and writes them with their
+   partition number to the shared work folder, which cuts the lineage and
+   fixes the assignment for every later step, even if a task is re-run,
 3. collects the per-partition totals (one small row per partition) and works
    out which partitions hold the wanted ranks,
 4. ranks values with a running sum only inside those partitions.
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from shopframe.workspace import ensure_checkpoint_dir
+from shopframe.workspace import new_run_dir
 
 
 def _values(df: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
@@ -51,14 +51,14 @@ def exact_quantiles(
     groups = list(groups)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ensure_checkpoint_dir(spark)
-
     counts = _values(df, value, groups).groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_n"))
-    ranked = (
+    staged = new_run_dir(spark, "quantiles")
+    (
         counts.repartitionByRange(max(partitions, 1), *groups, "_v")
         .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
+        .write.parquet(staged)
     )
+    ranked = spark.read.parquet(staged)
     totals = ranked.groupBy(*groups, "_part").agg(F.sum("_n").alias("_pn")).collect()
 
     per_group: dict[tuple, list[tuple[int, int]]] = {}

@@ -165,11 +165,11 @@ def run_order_batches(spark: SparkSession, data_dir: str, state_dir: str, on_rou
     new_items = read_table(spark, data_dir, "new_order_items")
 
     rows, claims, needs = order_batch_rules(customers, products, orders, items, new_orders, new_items)
-    outcome = resolve_batches(spark, rows, claims, needs, state_dir, on_round=on_round)
-    bad = broken_rows(rows, claims, needs, outcome)
+    outcome, staged = resolve_batches(spark, rows, claims, needs, state_dir, on_round=on_round)
+    bad = broken_rows(staged, outcome)
 
     violations = (
-        rows.join(bad, "row_ref", "left_semi").groupBy("batch_id").agg(F.count(F.lit(1)).alias("violations"))
+        staged.rows.join(bad, "row_ref", "left_semi").groupBy("batch_id").agg(F.count(F.lit(1)).alias("violations"))
     )
     accepted = outcome.where("accepted").select("batch_id")
     added_orders = new_orders.join(accepted, "batch_id", "left_semi")
@@ -261,8 +261,8 @@ def run_customer_inserts(spark: SparkSession, data_dir: str, state_dir: str) ->
     customers = read_table(spark, data_dir, "shop_customers")
     proposed = read_table(spark, data_dir, "new_customers")
     rows, claims, needs = customer_batch_rules(customers, proposed)
-    outcome = resolve_batches(spark, rows, claims, needs, state_dir)
-    bad = broken_rows(rows, claims, needs, outcome)
+    outcome, staged = resolve_batches(spark, rows, claims, needs, state_dir)
+    bad = broken_rows(staged, outcome)
     accepted = outcome.where("accepted").select("batch_id")
     result = CustomerInsertResult(f"{state_dir}/shop_customers", f"{state_dir}/violations")
     columns = [f.name for f in SHOP_CUSTOMERS.fields]

@@ -41,6 +41,17 @@ def sales_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sales_records")
 
 
+def year_suffix(c: str, first: int, last: int):
+    """Cheap pre-test implied by an M/d/yyyy date in years ``first``..``last``: the text ends in /yyyy.
+
+    It runs before the pattern match and date parse and rejects most rows of other years.
+    """
+    test = F.lit(False)
+    for year in range(first, last + 1):
+        test = test | F.col(c).endswith(f"/{year:04d}")
+    return test
+
+
 def with_order_day(df: DataFrame, name: str = "order_day") -> DataFrame:
     """Add the parsed order date (NULL where the text is not a real M/d/yyyy day)."""
     return df.withColumn(name, us_date("order_date"))
@@ -83,7 +94,9 @@ SALES_AT_LOSS_SQL = "SELECT * FROM sales_records WHERE profit < 0"
 def sales_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines ordered in calendar 2023; the text date must be a real M/d/yyyy day."""
     lo, hi = PERIOD
-    return sales_records(spark, data_dir).where(us_date("order_date").between(lo, hi))
+    return sales_records(spark, data_dir).where(
+        year_suffix("order_date", lo.year, hi.year) & us_date("order_date").between(lo, hi)
+    )
 
 
 SALES_IN_PERIOD_SQL = (

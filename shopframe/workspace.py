@@ -36,10 +36,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder path unique to this run of ``job`` (not created here)."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_root(spark)}/shopframe/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable: point the context at the shared folder."""
-    sc = spark.sparkContext
-    if not sc._jsc.sc().getCheckpointDir().isDefined():
-        sc.setCheckpointDir(f"{shared_root(spark)}/shopframe/rdd-checkpoints")

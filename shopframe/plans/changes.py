@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shopframe.operators.batches import path_exists, broken_rows, resolve_batches
 from shopframe.sources.schemas import SHOP_CUSTOMERS, SHOP_ORDER_ITEMS, SHOP_ORDERS, SHOP_PRODUCTS
-from shopframe.sources.tables import read_table
+from shopframe.sources.tables import read_table, table_path
 from shopframe.workspace import new_run_dir
 
 OUTCOME_COLUMNS = ["batch_id", "accepted", "orders_added", "items_added", "violations"]
@@ -72,16 +72,31 @@ def _union_all(frames):
 
 @dataclass
 class OrderBatchResult:
-    """Where an order-batch run stored its outcome and the next tables."""
+    """Where an order-batch run stored its outcome and the next tables.
+
+    Orders and items only grow, so their next version is the current files
+    plus one folder of accepted rows (``*_paths`` lists both); nothing of
+    the current tables is copied. Products change in place (stock), so their
+    next version is written whole.
+    """
 
     outcomes_path: str
-    orders_path: str
-    items_path: str
+    orders_paths: tuple[str, str]
+    items_paths: tuple[str, str]
     products_path: str
 
     def outcomes(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.outcomes_path)
 
+    def orders(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(SHOP_ORDERS).parquet(*self.orders_paths)
+
+    def items(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(SHOP_ORDER_ITEMS).parquet(*self.items_paths)
+
+    def products(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(SHOP_PRODUCTS).parquet(self.products_path)
+
 
 def order_batch_rules(customers, products, orders, items, new_orders, new_items):
     """Proposed rows, their static verdicts, the keys they add and the keys they need."""
@@ -155,7 +170,7 @@ def run_order_batches(spark: SparkSession, data_dir: str, state_dir: str, on_rou
     marker = f"{state_dir}/complete"
     if path_exists(spark, f"{marker}/_SUCCESS"):
         attempt = spark.read.parquet(marker).first()["attempt"]
-        return _order_result(state_dir, attempt)
+        return _order_result(data_dir, state_dir, attempt)
 
     customers = read_table(spark, data_dir, "shop_customers")
     products = read_table(spark, data_dir, "shop_products")
@@ -191,18 +206,23 @@ def run_order_batches(spark: SparkSession, data_dir: str, state_dir: str, on_rou
     )
 
     attempt = uuid.uuid4().hex[:12]
-    result = _order_result(state_dir, attempt)
+    result = _order_result(data_dir, state_dir, attempt)
     outcomes.write.parquet(result.outcomes_path)
-    orders.unionByName(added_orders.select(*[f.name for f in SHOP_ORDERS.fields])).write.parquet(result.orders_path)
-    items.unionByName(added_items.select(*[f.name for f in SHOP_ORDER_ITEMS.fields])).write.parquet(result.items_path)
+    added_orders.select(*SHOP_ORDERS.fieldNames()).write.parquet(result.orders_paths[1])
+    added_items.select(*SHOP_ORDER_ITEMS.fieldNames()).write.parquet(result.items_paths[1])
     next_products(products, added_items).write.parquet(result.products_path)
     spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.parquet(marker)
     return result
 
 
-def _order_result(state_dir: str, attempt: str) -> OrderBatchResult:
+def _order_result(data_dir: str, state_dir: str, attempt: str) -> OrderBatchResult:
     base = f"{state_dir}/result-{attempt}"
-    return OrderBatchResult(f"{base}/outcomes", f"{base}/shop_orders", f"{base}/shop_order_items", f"{base}/shop_products")
+    return OrderBatchResult(
+        f"{base}/outcomes",
+        (table_path(data_dir, "shop_orders"), f"{base}/shop_orders_added"),
+        (table_path(data_dir, "shop_order_items"), f"{base}/shop_order_items_added"),
+        f"{base}/shop_products",
+    )
 
 
 def order_batch_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,9 +245,21 @@ def order_batches_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class CustomerInsertResult:
-    customers_path: str
+    """Where a customer-insert run stored the next customers table and the violating rows.
+
+    Customers only grow, so the next table is the current files plus one
+    folder of accepted rows (``customers_paths``).
+    """
+
+    customers_paths: tuple[str, str]
     violations_path: str
 
+    def customers(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(SHOP_CUSTOMERS).parquet(*self.customers_paths)
+
+    def violations(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.violations_path)
+
 
 def customer_batch_rules(customers: DataFrame, new_customers: DataFrame):
     """Proposed customers, their static verdicts and the keys (id, e-mail) they add."""
@@ -258,16 +290,16 @@ def customer_batch_rules(customers: DataFrame, new_customers: DataFrame):
 
 def run_customer_inserts(spark: SparkSession, data_dir: str, state_dir: str) -> CustomerInsertResult:
     """Insert the proposed customer batches that break no key or e-mail rule."""
-    customers = read_table(spark, data_dir, "shop_customers")
     proposed = read_table(spark, data_dir, "new_customers")
-    rows, claims, needs = customer_batch_rules(customers, proposed)
+    rows, claims, needs = customer_batch_rules(read_table(spark, data_dir, "shop_customers"), proposed)
     outcome, staged = resolve_batches(spark, rows, claims, needs, state_dir)
     bad = broken_rows(staged, outcome)
     accepted = outcome.where("accepted").select("batch_id")
-    result = CustomerInsertResult(f"{state_dir}/shop_customers", f"{state_dir}/violations")
-    columns = [f.name for f in SHOP_CUSTOMERS.fields]
-    customers.unionByName(proposed.join(accepted, "batch_id", "left_semi").select(*columns)).write.parquet(
-        result.customers_path
+    result = CustomerInsertResult(
+        (table_path(data_dir, "shop_customers"), f"{state_dir}/shop_customers_added"), f"{state_dir}/violations"
+    )
+    proposed.join(accepted, "batch_id", "left_semi").select(*SHOP_CUSTOMERS.fieldNames()).write.parquet(
+        result.customers_paths[1]
     )
     proposed.withColumn("row_ref", _ref("c")).join(bad, "row_ref", "left_semi").drop("row_ref").write.parquet(
         result.violations_path
@@ -278,7 +310,7 @@ def run_customer_inserts(spark: SparkSession, data_dir: str, state_dir: str) ->
 def customer_checked_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next customers table: stored rows plus every accepted proposed batch."""
     result = run_customer_inserts(spark, data_dir, new_run_dir(spark, "customer_checked_insert"))
-    return spark.read.parquet(result.customers_path)
+    return result.customers(spark)
 
 
 # ------------------------------------------------------------------ stock

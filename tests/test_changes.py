@@ -87,11 +87,20 @@ def test_next_tables_follow_the_outcomes(spark, odd):
     result = changes.run_order_batches(spark, odd, state + "/run")
     outcomes = result.outcomes(spark)
     accepted = outcomes.where("accepted")
-    n_orders = spark.read.parquet(result.orders_path).count()
+    n_orders = result.orders(spark).count()
     stored = changes.read_table(spark, odd, "shop_orders").count()
     assert n_orders == stored + (accepted.groupBy().sum("orders_added").first()[0] or 0)
-    products = spark.read.parquet(result.products_path)
+    products = result.products(spark)
     assert products.count() == changes.read_table(spark, odd, "shop_products").count()
+    items = result.items(spark)
+    stored_items = changes.read_table(spark, odd, "shop_order_items").count()
+    assert items.count() == stored_items + (accepted.groupBy().sum("items_added").first()[0] or 0)
+    # Stock falls by exactly the accepted lines' quantities.
+    before = changes.read_table(spark, odd, "shop_products").groupBy().sum("stock_qty").first()[0]
+    after = products.groupBy().sum("stock_qty").first()[0]
+    added = items.join(changes.read_table(spark, odd, "shop_order_items"), "item_id", "left_anti")
+    sold = added.join(products.where("stock_qty IS NOT NULL").select("product_id"), "product_id", "left_semi")
+    assert before - after == (sold.groupBy().sum("quantity").first()[0] or 0)
 
 
 def test_stop_and_restart_equals_one_run(spark, odd):
@@ -180,3 +189,15 @@ def test_chained_batches_on_colliding_keys(spark, seed):
     _write_tables(spark, folder, tables)
     got = {r["batch_id"]: tuple(r) for r in changes.order_batch_apply(spark, folder).collect()}
     assert got == sequential_orders(folder)
+
+
+def test_customer_violations_listed_with_batch(spark, odd):
+    state = tempfile.mkdtemp(prefix="customers-")
+    result = changes.run_customer_inserts(spark, odd, state + "/run")
+    bad = result.violations(spark)
+    assert "batch_id" in bad.columns and bad.count() > 0
+    added = result.customers(spark).count() - changes.read_table(spark, odd, "shop_customers").count()
+    # A refused batch adds nothing: no batch holding a violating row contributes a row.
+    refused = bad.select("batch_id").distinct()
+    proposed = changes.read_table(spark, odd, "new_customers")
+    assert added == proposed.join(refused, "batch_id", "left_anti").count()

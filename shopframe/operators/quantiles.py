@@ -13,6 +13,11 @@ task. ``exact_quantiles`` instead
    out which partitions hold the wanted ranks,
 4. ranks values with a running sum only inside those partitions.
 
+When a sketch shows that every group holds few distinct values (at most
+``single_pass_distinct``), Spark's own exact ``percentile`` is used instead:
+its buffer is a map from value to count, so its size is bounded by that
+distinct count, and one aggregation answers every group.
+
 Quantiles interpolate linearly: sort the n values, q_p lies at 0-based
 position (n - 1) p between its two neighbours.
 """
@@ -41,6 +46,7 @@ def exact_quantiles(
     names: Sequence[str],
     groups: Sequence[str] = (),
     partitions: int | None = None,
+    single_pass_distinct: int = 100_000,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group.
 
@@ -49,6 +55,18 @@ def exact_quantiles(
     """
     spark = df.sparkSession
     groups = list(groups)
+    if single_pass_distinct > 0:
+        widest = (
+            _values(df, value, groups)
+            .groupBy(*groups)
+            .agg(F.approx_count_distinct("_v", 0.02).alias("_d"))
+            .agg(F.max("_d"))
+            .first()[0]
+        )
+        if widest is None or widest <= single_pass_distinct:
+            exact = F.percentile("_v", list(probs))
+            out = _values(df, value, groups).groupBy(*groups).agg(exact.alias("_qs"))
+            return out.select(*groups, *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)])
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = _values(df, value, groups).groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_n"))

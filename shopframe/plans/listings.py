@@ -10,6 +10,7 @@ portable SQL for cross-checking.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -318,15 +319,21 @@ def run_listing_analysis(spark: SparkSession, data_dir: str, output_dir: str) ->
     cleaned = spark.read.parquet(cleaned_path)
 
     reports = {
-        "profile": profile,
-        "numeric_summary": numeric_summary,
-        "rating_summary": profiling.describe(cleaned, ["rating"], exact=True),
-        "top_categories": value_counts(cleaned, "category", 10),
-        "rating_histogram": profiling.histogram(cleaned, "rating", 10),
-        "price_box": profiling.box_stats(cleaned, "final_price", exact=True),
+        "profile": lambda: profile,
+        "numeric_summary": lambda: numeric_summary,
+        "rating_summary": lambda: profiling.describe(cleaned, ["rating"], exact=True),
+        "top_categories": lambda: value_counts(cleaned, "category", 10),
+        "rating_histogram": lambda: profiling.histogram(cleaned, "rating", 10),
+        "price_box": lambda: profiling.box_stats(cleaned, "final_price", exact=True),
     }
-    for name, frame in reports.items():
-        frame.coalesce(1).write.parquet(f"{output_dir}/reports/{name}")
+
+    def store(name: str) -> None:
+        reports[name]().coalesce(1).write.parquet(f"{output_dir}/reports/{name}")
+
+    # The reports are independent small jobs; submit them side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for done in [pool.submit(store, name) for name in reports]:
+            done.result()
     stored = {name: spark.read.parquet(f"{output_dir}/reports/{name}") for name in reports}
     return ListingAnalysis(output_dir, cleaned_path, duplicates_removed, **stored)
 

@@ -11,6 +11,8 @@ is read from it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType, StringType
@@ -146,19 +148,27 @@ ORDER_QUESTIONS = (
 )
 
 
-def order_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def order_report(spark: SparkSession, data_dir: str, output_dir: str, parallel: int = 4) -> DataFrame:
     """Answer every order-database question, store each answer under ``output_dir``,
-    and return an index: question, answer name, rows and where it is stored."""
-    index = []
-    for question, name, job in ORDER_QUESTIONS:
-        path = f"{output_dir}/answers/{question}_{name}"
-        job(spark, data_dir).write.parquet(path)
-        index.append((question, name, path))
+    and return an index: question, answer name, rows and where it is stored.
+
+    The questions are independent, so up to ``parallel`` of them are submitted
+    at once from driver threads; Spark schedules their jobs side by side.
+    """
+    paths = [(q, n, f"{output_dir}/answers/{q}_{n}") for q, n, _ in ORDER_QUESTIONS]
+
+    def answer(i: int) -> None:
+        _, _, job = ORDER_QUESTIONS[i]
+        job(spark, data_dir).write.parquet(paths[i][2])
+
+    with ThreadPoolExecutor(max_workers=max(parallel, 1)) as pool:
+        for done in [pool.submit(answer, i) for i in range(len(ORDER_QUESTIONS))]:
+            done.result()
     parts = [
         spark.read.parquet(path).agg(
             F.lit(q).alias("question"), F.lit(n).alias("answer"), F.count(F.lit(1)).alias("rows"), F.lit(path).alias("path")
         )
-        for q, n, path in index
+        for q, n, path in paths
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -18,17 +18,21 @@ def _values(spark, values, dtype="double"):
     return spark.createDataFrame([(v,) for v in values], f"v {dtype}")
 
 
-def test_quartiles_interpolate(spark):
-    row = exact_quantiles(_values(spark, [4.0, 1.0, 3.0, 2.0]), "v", (0.25, 0.5, 0.75), ["a", "b", "c"]).first()
+@pytest.mark.parametrize("single_pass", [0, 100_000])
+def test_quartiles_interpolate(spark, single_pass):
+    df = _values(spark, [4.0, 1.0, 3.0, 2.0])
+    row = exact_quantiles(df, "v", (0.25, 0.5, 0.75), ["a", "b", "c"], single_pass_distinct=single_pass).first()
     assert (row["a"], row["b"], row["c"]) == (1.75, 2.5, 3.25)
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 8])
-def test_quartiles_agree_with_sorting(spark, partitions):
+@pytest.mark.parametrize("partitions,single_pass", [(1, 0), (3, 0), (8, 0), (8, 100_000)])
+def test_quartiles_agree_with_sorting(spark, partitions, single_pass):
     values = [float((i * 37) % 101) for i in range(500)] + [7.0] * 300 + [None, float("nan")]
     df = _values(spark, values)
     probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
-    got = exact_quantiles(df, "v", probs, [f"q{i}" for i in range(len(probs))], partitions=partitions).first()
+    got = exact_quantiles(
+        df, "v", probs, [f"q{i}" for i in range(len(probs))], partitions=partitions, single_pass_distinct=single_pass
+    ).first()
     clean = sorted(v for v in values if v is not None and not math.isnan(v))
     for i, p in enumerate(probs):
         pos = (len(clean) - 1) * p
@@ -37,10 +41,17 @@ def test_quartiles_agree_with_sorting(spark, partitions):
         assert got[f"q{i}"] == pytest.approx(want)
 
 
-def test_grouped_quartiles_and_empty_groups(spark):
+@pytest.mark.parametrize("single_pass", [0, 100_000])
+def test_grouped_quartiles_and_empty_groups(spark, single_pass):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 5.0), ("c", None)], "g string, v double")
-    rows = {r["g"]: r["m"] for r in exact_quantiles(df, "v", (0.5,), ["m"], groups=["g"]).collect()}
-    assert rows == {"a": 1.5, "b": 5.0}
+    got = exact_quantiles(df, "v", (0.5,), ["m"], groups=["g"], single_pass_distinct=single_pass)
+    assert {r["g"]: r["m"] for r in got.collect()} == {"a": 1.5, "b": 5.0}
+
+
+def test_many_distinct_values_take_the_distributed_path(spark):
+    df = spark.range(5000).select((F.col("id") * 1.5).alias("v"))
+    got = exact_quantiles(df, "v", (0.5,), ["m"], single_pass_distinct=100).first()
+    assert got["m"] == 2499.5 * 1.5
 
 
 def test_approx_quartiles_within_one_percent_of_rank(spark):

@@ -25,3 +25,16 @@ def test_matches_sql(spark, name, ordered, folder, sf01, odd):
     job = getattr(listings, name)
     sql = getattr(listings, name.upper() + "_SQL")
     assert_same(job(spark, data_dir), duck(data_dir), sql, ordered)
+
+
+def test_listing_analysis_stores_cleaned_table_and_reports(spark, odd):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="listing-") + "/run"
+    result = listings.run_listing_analysis(spark, odd, out)
+    cleaned = spark.read.parquet(result.cleaned_path)
+    assert_same(cleaned, duck(odd), listings.CLEAN_LISTINGS_SQL)
+    dup = duck(odd).execute(listings.DUPLICATE_ROW_COUNT_SQL).fetchall()[0][0]
+    assert result.duplicates_removed == dup
+    assert result.profile.count() == 12 and result.top_categories.count() == 10
+    assert result.rating_histogram.count() == 10 and result.price_box.count() == 1

@@ -55,10 +55,9 @@ def _round_name(n: int) -> str:
 
 def completed_rounds(spark: SparkSession, state_dir: str) -> list[str]:
     """Folders of the rounds of ``state_dir`` that were stored completely, in order."""
-    rounds, n = [], 0
-    while path_exists(spark, f"{state_dir}/{_round_name(n)}.done/_SUCCESS"):
-        rounds.append(spark.read.parquet(f"{state_dir}/{_round_name(n)}.done").first()["folder"])
-        n += 1
+    rounds = []
+    while (folder := read_marker(spark, f"{state_dir}/{_round_name(len(rounds))}.done")) is not None:
+        rounds.append(folder)
     return rounds
 
 
@@ -67,19 +66,48 @@ def _write_round(decided: DataFrame, state_dir: str, n: int) -> str:
     return once(spark, state_dir, _round_name(n), lambda folder: decided.select("batch_id", "state").write.parquet(folder))
 
 
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small completion marker holding ``text``.
+
+    The marker is written under a temporary name and renamed into place, so a
+    reader sees either no marker or a whole one.
+    """
+    fs, final = _fs(spark, path)
+    jvm = spark._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:8]}.tmp")
+    out = fs.create(tmp, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if not fs.rename(tmp, final):
+        raise RuntimeError(f"could not publish marker {path}")
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of the marker at ``path``, or None if there is none."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def once(spark: SparkSession, state_dir: str, name: str, build: Callable[[str], None]) -> str:
     """Run ``build(folder)`` once per ``state_dir`` and return the folder it filled.
 
-    The folder is marked complete only after ``build`` returns, in a separate
-    marker table; a run stopped half-way leaves an unmarked folder behind
-    and the next run builds into a fresh one instead of reusing it.
+    The folder is marked complete only after ``build`` returns, by a separate
+    marker file; a run stopped half-way leaves an unmarked folder behind and
+    the next run builds into a fresh one instead of reusing it.
     """
     marker = f"{state_dir}/{name}.done"
-    if path_exists(spark, f"{marker}/_SUCCESS"):
-        return spark.read.parquet(marker).first()["folder"]
+    folder = read_marker(spark, marker)
+    if folder is not None:
+        return folder
     folder = f"{state_dir}/{name}-{uuid.uuid4().hex[:12]}"
     build(folder)
-    spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.parquet(marker)
+    write_marker(spark, marker, folder)
     return folder
 
 
@@ -105,19 +133,35 @@ def stage_inputs(spark: SparkSession, rows: DataFrame, claims: DataFrame, needs:
         contested = (
             touches.groupBy("kind", "key").agg(F.countDistinct("batch_id").alias("_nb")).where("_nb > 1").drop("_nb")
         )
-        rows.write.parquet(f"{folder}/rows")
-        claims.join(contested, ["kind", "key"], "left_semi").write.parquet(f"{folder}/claims")
-        needs.join(contested, ["kind", "key"], "left_semi").write.parquet(f"{folder}/needs")
-        # A need no other batch can meet breaks its row.
-        needs.join(contested, ["kind", "key"], "left_anti").write.parquet(f"{folder}/unmet")
+        marked = (
+            claims.withColumn("_is_claim", F.lit(True))
+            .unionByName(needs.withColumn("_is_claim", F.lit(False)))
+            .join(contested.withColumn("_contested", F.lit(True)), ["kind", "key"], "left")
+            .select(
+                F.when(F.col("_is_claim"), F.when(F.col("_contested"), F.lit("claims")))
+                .when(F.col("_contested"), F.lit("needs"))
+                # A need no other batch can meet breaks its row.
+                .otherwise(F.lit("unmet"))
+                .alias("part"),
+                "batch_id", "row_ref", "kind", "key", F.lit(None).cast("boolean").alias("broken"),
+            )
+            .where(F.col("part").isNotNull())
+        )
+        verdicts = rows.select(
+            F.lit("rows").alias("part"), "batch_id", "row_ref",
+            F.lit(None).cast("string").alias("kind"), F.lit(None).cast("string").alias("key"), "broken",
+        )
+        verdicts.unionByName(marked).write.partitionBy("part").parquet(folder)
 
     folder = once(spark, state_dir, "inputs", build)
-    ref = "batch_id bigint, row_ref string, kind string, key string"
+    schema = "batch_id bigint, row_ref string, kind string, key string, broken boolean, part string"
+
+    def part(name: str, columns: list[str]) -> DataFrame:
+        return spark.read.schema(schema).parquet(folder).where(F.col("part") == name).select(*columns)
+
+    ref = ["batch_id", "row_ref", "kind", "key"]
     return BatchInputs(
-        spark.read.schema("batch_id bigint, row_ref string, broken boolean").parquet(f"{folder}/rows"),
-        spark.read.schema(ref).parquet(f"{folder}/claims"),
-        spark.read.schema(ref).parquet(f"{folder}/needs"),
-        spark.read.schema(ref).parquet(f"{folder}/unmet"),
+        part("rows", ["batch_id", "row_ref", "broken"]), part("claims", ref), part("needs", ref), part("unmet", ref)
     )
 
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopframe.operators.batches import path_exists, broken_rows, resolve_batches
+from shopframe.operators.batches import broken_rows, read_marker, resolve_batches, write_marker
 from shopframe.sources.schemas import SHOP_CUSTOMERS, SHOP_ORDER_ITEMS, SHOP_ORDERS, SHOP_PRODUCTS
 from shopframe.sources.tables import read_table, table_path
 from shopframe.workspace import new_run_dir
@@ -168,8 +168,8 @@ def run_order_batches(spark: SparkSession, data_dir: str, state_dir: str, on_rou
     without applying anything again.
     """
     marker = f"{state_dir}/complete"
-    if path_exists(spark, f"{marker}/_SUCCESS"):
-        attempt = spark.read.parquet(marker).first()["attempt"]
+    attempt = read_marker(spark, marker)
+    if attempt is not None:
         return _order_result(data_dir, state_dir, attempt)
 
     customers = read_table(spark, data_dir, "shop_customers")
@@ -211,7 +211,7 @@ def run_order_batches(spark: SparkSession, data_dir: str, state_dir: str, on_rou
     added_orders.select(*SHOP_ORDERS.fieldNames()).write.parquet(result.orders_paths[1])
     added_items.select(*SHOP_ORDER_ITEMS.fieldNames()).write.parquet(result.items_paths[1])
     next_products(products, added_items).write.parquet(result.products_path)
-    spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.parquet(marker)
+    write_marker(spark, marker, attempt)
     return result
 
 

@@ -153,10 +153,7 @@ def _write_tables(spark, folder, tables):
         spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_chained_batches_on_colliding_keys(spark, seed):
-    """Few keys, many batches: orders and items collide across batches and lines
-    refer to orders proposed by other batches, so outcomes chain."""
+def _chained_tables(seed):
     import datetime as dt
     import random
     from decimal import Decimal
@@ -185,12 +182,42 @@ def test_chained_batches_on_colliding_keys(spark, seed):
                 (req, batch, rnd.choice([1001, 1002, 1003, 1000, None]), rnd.choice([101, 102, 103, 100, 7, None]),
                  rnd.choice([1, 2, 9]), 1, price, Decimal("0.00"))
             )
+    return tables
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_chained_batches_on_colliding_keys(spark, seed):
+    """Few keys, many batches: orders and items collide across batches and lines
+    refer to orders proposed by other batches, so outcomes chain."""
     folder = tempfile.mkdtemp(prefix=f"chain-{seed}-")
-    _write_tables(spark, folder, tables)
+    _write_tables(spark, folder, _chained_tables(seed))
     got = {r["batch_id"]: tuple(r) for r in changes.order_batch_apply(spark, folder).collect()}
     assert got == sequential_orders(folder)
 
 
+def test_restarts_in_later_rounds(spark):
+    folder = tempfile.mkdtemp(prefix="chain-restart-")
+    _write_tables(spark, folder, _chained_tables(2))
+    state = folder + "/state"
+
+    class Stop(Exception):
+        pass
+
+    def stop_at(k):
+        def hook(n):
+            if n == k:
+                raise Stop()
+        return hook
+
+    for k in (1, 2, 3):
+        try:
+            changes.run_order_batches(spark, folder, state, on_round=stop_at(k))
+        except Stop:
+            pass
+    got = {r["batch_id"]: tuple(r) for r in changes.run_order_batches(spark, folder, state).outcomes(spark).collect()}
+    assert got == sequential_orders(folder)
+
+
 def test_customer_violations_listed_with_batch(spark, odd):
     state = tempfile.mkdtemp(prefix="customers-")
     result = changes.run_customer_inserts(spark, odd, state + "/run")

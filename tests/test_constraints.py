@@ -1,4 +1,4 @@
-"""Constraint audits against SQL (DuckDB) and the reference cases on built rows."""
+"""Constraint audits against SQL (DuckDB) and the classic refused inserts on built rows."""
 
 from __future__ import annotations
 

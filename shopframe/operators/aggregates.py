@@ -66,13 +66,13 @@ def repeated_keys(df: DataFrame, keys: Sequence[str], count_name: str) -> DataFr
 def split_count(df: DataFrame, c: str, value, hit: str, miss: str) -> DataFrame:
     """One row: rows whose ``c`` equals ``value``, and rows whose non-NULL ``c`` differs.
 
-    Sums of 1/0 flags rather than ``count_if``, so an empty input gives NULL
-    on both sides, as SQL's SUM does.
+    A NULL ``c`` counts on neither side. Sums of 1/0 flags rather than
+    ``count_if``, so an empty input gives NULL on both sides, as SQL's SUM does.
     """
     col = F.col(c)
     return df.agg(
-        F.sum(F.when(col == value, 1).when(col.isNotNull(), 0)).cast("bigint").alias(hit),
-        F.sum(F.when(col != value, 1).when(col.isNotNull(), 0)).cast("bigint").alias(miss),
+        F.sum(F.when(col == value, 1).otherwise(0)).cast("bigint").alias(hit),
+        F.sum(F.when(col != value, 1).otherwise(0)).cast("bigint").alias(miss),
     )
 
 

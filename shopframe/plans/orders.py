@@ -276,9 +276,9 @@ def delivery_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DELIVERY_SPLIT_SQL = (
-    "SELECT CAST(sum(CASE WHEN status = 'Delivered' THEN 1 WHEN status IS NOT NULL THEN 0 END) AS BIGINT) "
-    "AS delivered_orders, CAST(sum(CASE WHEN status <> 'Delivered' THEN 1 WHEN status IS NOT NULL THEN 0 END) "
-    "AS BIGINT) AS not_delivered_orders FROM shop_orders"
+    "SELECT CAST(sum(CASE WHEN status = 'Delivered' THEN 1 ELSE 0 END) AS BIGINT) AS delivered_orders, "
+    "CAST(sum(CASE WHEN status <> 'Delivered' THEN 1 ELSE 0 END) AS BIGINT) AS not_delivered_orders "
+    "FROM shop_orders"
 )
 
 

@@ -65,3 +65,5 @@ def test_delivery_split_on_empty_table(spark):
     assert tuple(split_count(empty, "status", "Delivered", "a", "b").first()) == (None, None)
     rows = spark.createDataFrame([("Delivered",), ("Pending",), (None,)], "status string")
     assert tuple(split_count(rows, "status", "Delivered", "a", "b").first()) == (1, 1)
+    unknown = spark.createDataFrame([(None,), (None,)], "status string")
+    assert tuple(split_count(unknown, "status", "Delivered", "a", "b").first()) == (0, 0)

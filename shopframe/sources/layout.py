@@ -3,8 +3,9 @@
 Rows are written into one folder per year of the date column and, within
 each task's output, sorted by the date, so a range read prunes whole year
 folders by partition filter and skips row groups by their min/max
-statistics. The writer range-partitions by date instead of by year, so a
-busy year is spread over many tasks instead of landing on one.
+statistics. The writer range-partitions by date (ties broken by a row hash)
+instead of by year, so a busy year, or a busy day, is spread over many tasks
+instead of landing on one.
 """
 
 from __future__ import annotations
@@ -25,9 +26,13 @@ def write_by_year(df: DataFrame, date_col: str, path: str, year_col: str = YEAR_
     """Write ``df`` to ``path`` in one folder per year of ``date_col`` (NULL dates included)."""
     spark = df.sparkSession
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A hash of the whole row breaks ties between equal dates, so one busy day
+    # is spread over several tasks; it is deterministic, so a re-run task
+    # receives the same rows.
+    spread = F.xxhash64(*df.columns)
     (
         df.withColumn(year_col, F.year(date_col))
-        .repartitionByRange(files, date_col)
+        .repartitionByRange(files, F.col(date_col), spread)
         .sortWithinPartitions(date_col)
         .write.partitionBy(year_col)
         .parquet(path)

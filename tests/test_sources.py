@@ -63,3 +63,15 @@ def test_layout_keeps_every_row(spark, odd):
     back = spark.read.parquet(folder).drop(layout.YEAR_COLUMN).select(*[f.name for f in SHOP_ORDERS.fields])
     assert normalise(spark_rows(back)) == normalise(spark_rows(orders))
     assert back.where(F.col("order_date").isNull()).count() == orders.where(F.col("order_date").isNull()).count()
+
+
+def test_one_busy_day_is_spread_over_several_files(spark):
+    folder = tempfile.mkdtemp(prefix="busy-") + "/orders"
+    # Made-up orders: a third of them on one day.
+    rows = [(i, i % 7, dt.date(2024, 8, 15) if i % 3 == 0 else dt.date(2024, 1, 1) + dt.timedelta(days=i % 300),
+             "Pending", None) for i in range(3000)]
+    df = spark.createDataFrame(rows, SHOP_ORDERS)
+    layout.write_by_year(df, "order_date", folder, files=6)
+    busy = spark.read.parquet(folder).where(F.col("order_date") == dt.date(2024, 8, 15))
+    assert busy.count() == 1000
+    assert busy.select(F.input_file_name()).distinct().count() > 1

@@ -68,7 +68,7 @@ def test_layout_keeps_every_row(spark, odd):
 def test_one_busy_day_is_spread_over_several_files(spark):
     folder = tempfile.mkdtemp(prefix="busy-") + "/orders"
     # Made-up orders: a third of them on one day.
-    rows = [(i, i % 7, dt.date(2024, 8, 15) if i % 3 == 0 else dt.date(2024, 1, 1) + dt.timedelta(days=i % 300),
+    rows = [(i, i % 7, dt.date(2024, 8, 15) if i % 3 == 0 else dt.date(2023, 1, 1) + dt.timedelta(days=i % 300),
              "Pending", None) for i in range(3000)]
     df = spark.createDataFrame(rows, SHOP_ORDERS)
     layout.write_by_year(df, "order_date", folder, files=6)

@@ -263,3 +263,39 @@ TOP_PRODUCTS_BY_SALES_SQL = _top_sql("product_name", "sales", "total_sales", 10)
 TOP_CUSTOMERS_BY_SALES_SQL = _top_sql("customer_name", "sales", "total_sales", 10)
 TOP_CITIES_BY_PROFIT_SQL = _top_sql("city", "profit", "total_profit", 5)
 TOP_PRODUCTS_BY_PROFIT_SQL = _top_sql("product_name", "profit", "total_profit", 10)
+
+
+# ------------------------------------------------------ added questions
+
+def top_categories_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product categories ranked by exact total sales, highest first (every category)."""
+    return (
+        sales_records(spark, data_dir)
+        .groupBy("category")
+        .agg(F.sum("sales").alias("total_sales"))
+        .orderBy(F.col("total_sales").desc_nulls_last(), F.col("category").asc_nulls_first())
+    )
+
+
+TOP_CATEGORIES_BY_SALES_SQL = (
+    "SELECT category, CAST(sum(sales) AS DECIMAL(24,4)) AS total_sales FROM sales_records "
+    "GROUP BY category ORDER BY total_sales DESC NULLS LAST, category ASC NULLS FIRST"
+)
+
+
+def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact total sales per calendar year and month, in time order; undated lines first."""
+    day = us_date("order_date")
+    return (
+        sales_records(spark, data_dir)
+        .groupBy(F.year(day).alias("year"), F.month(day).alias("month"))
+        .agg(F.sum("sales").alias("total_sales"), F.count(F.lit(1)).alias("lines"))
+        .orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())
+    )
+
+
+MONTHLY_SALES_TREND_SQL = (
+    f"SELECT CAST(year({ORDER_DATE_SQL}) AS INTEGER) AS year, CAST(month({ORDER_DATE_SQL}) AS INTEGER) AS month, "
+    "CAST(sum(sales) AS DECIMAL(24,4)) AS total_sales, count(*) AS lines FROM sales_records "
+    "GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST"
+)

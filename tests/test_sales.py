@@ -26,6 +26,8 @@ CASES = [
     ("top_customers_by_sales", sales.top_customers_by_sales, sales.TOP_CUSTOMERS_BY_SALES_SQL, True),
     ("top_cities_by_profit", sales.top_cities_by_profit, sales.TOP_CITIES_BY_PROFIT_SQL, True),
     ("top_products_by_profit", sales.top_products_by_profit, sales.TOP_PRODUCTS_BY_PROFIT_SQL, True),
+    ("top_categories_by_sales", sales.top_categories_by_sales, sales.TOP_CATEGORIES_BY_SALES_SQL, True),
+    ("monthly_sales_trend", sales.monthly_sales_trend, sales.MONTHLY_SALES_TREND_SQL, True),
 ]
 
 

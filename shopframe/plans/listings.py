@@ -312,11 +312,13 @@ def run_listing_analysis(spark: SparkSession, data_dir: str, output_dir: str) ->
     profile = profiling.missing_profile(raw)
     numeric_summary = profiling.describe(raw, RAW_NUMERIC, exact=True)
     filled = cleaning.fill_missing(cleaning.coerce_numeric(raw))
-    duplicates_removed = cleaning.count_duplicates(filled).first()["duplicate_rows"]
 
     cleaned_path = f"{output_dir}/cleaned_listings"
     cleaning.with_features(cleaning.drop_duplicates(filled)).write.parquet(cleaned_path)
     cleaned = spark.read.parquet(cleaned_path)
+    # Copies removed = rows before minus rows after; both counts come from
+    # Parquet row-group metadata, so no second shuffle over every column runs.
+    duplicates_removed = raw.count() - cleaned.count()
 
     reports = {
         "profile": lambda: profile,

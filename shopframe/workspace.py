@@ -2,8 +2,9 @@
 
 Jobs that store tables (imports, layouts, next versions of tables, stream
 checkpoints) write below the cluster's shared checkpoint folder, named by the
-session setting ``spark.checkpoint.dir``. Every run takes a fresh sub-folder,
-so a run never overwrites or deletes what another run wrote.
+session setting ``spark.checkpoint.dir`` (or, failing that, below the
+catalog warehouse). Every run takes a fresh sub-folder, so a run never
+overwrites or deletes what another run wrote.
 """
 
 from __future__ import annotations
@@ -15,20 +16,18 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder jobs write below.
 
-    Falls back to the SparkContext's checkpoint folder when only that was set.
-    Raises when neither is set: a machine-local folder would not be visible to
-    executors on a cluster.
+    ``spark.checkpoint.dir`` if the session names one, else the SparkContext's
+    checkpoint folder, else a folder inside the session's catalog warehouse
+    (``spark.sql.warehouse.dir``), which a cluster keeps on shared storage.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shopframe_work"
     return root.rstrip("/")
 
 

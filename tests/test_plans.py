@@ -59,3 +59,39 @@ def test_results_do_not_depend_on_partitions(spark, odd, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert results[0] == results[1]
+
+
+def test_hot_customer_is_split_in_the_outer_join(spark):
+    """A customer holding a third of the orders: the rewritten left join lets
+    adaptive execution split the hot key; a plain left join keeping the
+    customers cannot."""
+    from pyspark.sql import functions as F
+
+    from shopframe.operators.joins import outer_join
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        customers = spark.range(300).select(F.col("id").alias("k"), F.concat(F.lit("c"), F.col("id")).alias("name"))
+        hot = F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 300)
+        orders_ = spark.range(30000).select(hot.alias("k"), F.col("id").alias("order_id"))
+        rewritten = outer_join(customers, orders_, "k", ["k", "name", "order_id"], True, False)
+        plain = customers.join(orders_, "k", "left").select("k", "name", "order_id")
+        got, want = rewritten.collect(), plain.collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+        assert "skew=true" in rewritten._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" not in plain._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
+from pyspark.sql.types import DoubleType, NumericType
 
 from shopframe.functions.parsing import is_missing, present
 from shopframe.operators.quantiles import approx_quantiles, exact_quantiles

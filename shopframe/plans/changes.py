@@ -61,13 +61,6 @@ def _claims(proposed: DataFrame, prefix: str, kind: str, column: str) -> DataFra
     )
 
 
-def _union_all(frames):
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 # ------------------------------------------------------------ order batches
 
 @dataclass

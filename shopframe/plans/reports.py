@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType, StringType
 
-from shopframe.functions.parsing import us_date
 from shopframe.plans import changes, constraints, orders, sales
 from shopframe.sources import layout
 from shopframe.workspace import new_run_dir

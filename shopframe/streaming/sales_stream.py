@@ -21,8 +21,6 @@ disk and in checkpoint files rather than in executor memory.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -104,12 +102,6 @@ def latest_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     return stored.where(F.col("batch") == last).drop("batch").distinct().orderBy(F.col("month").asc_nulls_first())
 
 
-@dataclass
-class StreamRun:
-    output_dir: str
-    checkpoint_dir: str
-
-
 def sales_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sales export of ``data_dir`` into a typed, de-duplicated table; return the table."""
     run = new_run_dir(spark, "sales_stream_ingest")

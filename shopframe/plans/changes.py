@@ -3,9 +3,12 @@ their lines and stock, and stock updates.
 
 Stored tables are never changed in place. Each job writes the *next*
 version of the tables it changes to a new folder, so a failed or refused run
-leaves the current version as it was. Batches are judged all or nothing, in
-ascending batch_id, against the stored rows plus earlier accepted batches
-(see ``shopframe.operators.batches``).
+leaves the current version as it was. Tables that only grow (customers,
+orders, items) get a next version made of the current files plus one folder
+of accepted rows, so nothing stored is copied; products, whose stock
+changes, are written whole. Batches are judged all or nothing, in ascending
+batch_id, against the stored rows plus earlier accepted batches (see
+``shopframe.operators.batches``).
 """
 
 from __future__ import annotations

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.functions.parsing import us_date
-from shopframe.sources.schemas import STORE_TABLES
+from shopframe.sources.csv import read_csv_table
+from shopframe.sources.schemas import SALES_RECORDS, STORE_TABLES
 from shopframe.sources.tables import read_table
 from shopframe.workspace import new_run_dir
 
@@ -29,6 +30,18 @@ def import_sales(
     return spark.table(f"{database}.{table}")
 
 
+def import_sales_csv(
+    spark: SparkSession, path: str, database: str, location: str, table: str = "sales", multi_line: bool = True
+) -> DataFrame:
+    """Import a headered CSV sales export into ``database.table`` with real dates.
+
+    The export is read with the declared sales schema (text first, then cast),
+    so no type is inferred from the file.
+    """
+    export = read_csv_table(spark, path, SALES_RECORDS, multi_line=multi_line)
+    return import_sales(spark, export, database, location, table)
+
+
 def sales_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the sales export of ``data_dir`` into a new sales database of this run."""
     run = new_run_dir(spark, "sales_import")

@@ -75,3 +75,25 @@ def test_one_busy_day_is_spread_over_several_files(spark):
     busy = spark.read.parquet(folder).where(F.col("order_date") == dt.date(2024, 8, 15))
     assert busy.count() == 1000
     assert busy.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_sales_csv_import_round_trip(spark, odd):
+    import uuid
+
+    folder = tempfile.mkdtemp(prefix="sales-csv-")
+    export = read_table(spark, odd, "sales_records")
+    (
+        export.coalesce(1).write.option("header", True).option("quoteAll", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(f"{folder}/export")
+    )
+    db = "sales_csv_" + uuid.uuid4().hex[:8]
+    imported = catalog.import_sales_csv(spark, f"{folder}/export", db, f"{folder}/db")
+    assert spark.catalog.tableExists(f"{db}.sales")
+    from shopframe.sources.csv import MISSING_TOKENS
+
+    text = [f.name for f in export.schema.fields if f.dataType.simpleString() == "string"]
+    expected = catalog.typed_sales(
+        export.withColumns({c: F.when(~F.col(c).isin(list(MISSING_TOKENS)), F.col(c)) for c in text})
+    )
+    assert normalise(spark_rows(imported)) == normalise(spark_rows(expected))

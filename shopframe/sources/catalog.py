@@ -75,6 +75,25 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def catalog_inventory(spark: SparkSession, database: str) -> DataFrame:
+    """Each table of a catalog ``database`` with its row count.
+
+    Table names come from the catalog (a metadata call); the counts run as one
+    Spark job over all tables.
+    """
+    names = sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)
+    parts = [
+        spark.table(f"{database}.{name}").agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        for name in names
+    ]
+    if not parts:
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 TABLE_INVENTORY_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in STORE_TABLES
 )

@@ -97,3 +97,18 @@ def test_sales_csv_import_round_trip(spark, odd):
         export.withColumns({c: F.when(~F.col(c).isin(list(MISSING_TOKENS)), F.col(c)) for c in text})
     )
     assert normalise(spark_rows(imported)) == normalise(spark_rows(expected))
+
+
+def test_catalog_inventory_lists_the_order_tables(spark, sf001):
+    import uuid
+
+    from shopframe.plans import constraints
+
+    folder = tempfile.mkdtemp(prefix="catalog-")
+    db = "orders_" + uuid.uuid4().hex[:8]
+    constraints.load_order_schema(spark, sf001, folder, db)
+    got = {r["table_name"]: r["row_count"] for r in catalog.catalog_inventory(spark, db).collect()}
+    want = {name: read_table(spark, sf001, name).count() for name in constraints.ORDER_TABLES}
+    assert got == want
+    props = spark.sql(f"SHOW TBLPROPERTIES {db}.shop_products").collect()
+    assert any(r["key"] == "constraint.products_price_check" for r in props)

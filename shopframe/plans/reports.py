@@ -147,7 +147,7 @@ ORDER_QUESTIONS = (
 )
 
 
-def order_report(spark: SparkSession, data_dir: str, output_dir: str, parallel: int = 4) -> DataFrame:
+def order_report(spark: SparkSession, data_dir: str, output_dir: str, parallel: int = 8) -> DataFrame:
     """Answer every order-database question, store each answer under ``output_dir``,
     and return an index: question, answer name, rows and where it is stored.
 

@@ -14,9 +14,9 @@ task. ``exact_quantiles`` instead
 4. ranks values with a running sum only inside those partitions.
 
 When a sketch shows that every group holds few distinct values (at most
-``single_pass_distinct``), Spark's own exact ``percentile`` is used instead:
-its buffer is a map from value to count, so its size is bounded by that
-distinct count, and one aggregation answers every group.
+``single_pass_distinct``), the distinct values of each group are ranked in
+one window partition per group instead, with no staging table; that
+partition is bounded by the checked distinct count.
 
 Quantiles interpolate linearly: sort the n values, q_p lies at 0-based
 position (n - 1) p between its two neighbours.
@@ -39,6 +39,44 @@ def _values(df: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
     return df.select(*groups, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
 
 
+def _interpolate(lo, hi, frac):
+    """lo + (hi - lo) * frac, and exactly lo when both neighbours are equal."""
+    return F.when(lo == hi, lo).otherwise(lo + (hi - lo) * frac)
+
+
+def _few_distinct_quantiles(df, value, probs, names, groups):
+    """Exact quantiles when every group holds few distinct values.
+
+    The distinct values of a group (bounded by the caller's sketch check) are
+    ranked with a running count in one window partition per group; the wanted
+    ranks are then read off in one aggregation.
+    """
+    counts = _values(df, value, groups).groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy(*groups)
+    upto = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("_total", F.sum("_n").over(whole)).withColumn("_cum", F.sum("_n").over(upto))
+
+    def holds(rank):
+        return (F.col("_cum") - F.col("_n") < rank) & (rank <= F.col("_cum"))
+
+    aggs = []
+    for qi, p in enumerate(probs):
+        pos = (F.col("_total") - 1) * F.lit(float(p))
+        aggs += [
+            F.max(F.when(holds(F.floor(pos) + 1), F.col("_v"))).alias(f"_lo{qi}"),
+            F.max(F.when(holds(F.ceil(pos) + 1), F.col("_v"))).alias(f"_hi{qi}"),
+            F.max(pos - F.floor(pos)).alias(f"_frac{qi}"),
+        ]
+    found = ranked.groupBy(*groups).agg(*aggs)
+    return found.select(
+        *groups,
+        *[
+            _interpolate(F.col(f"_lo{qi}"), F.col(f"_hi{qi}"), F.col(f"_frac{qi}")).alias(name)
+            for qi, name in enumerate(names)
+        ],
+    )
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -64,9 +102,7 @@ def exact_quantiles(
             .first()[0]
         )
         if widest is None or widest <= single_pass_distinct:
-            exact = F.percentile("_v", list(probs))
-            out = _values(df, value, groups).groupBy(*groups).agg(exact.alias("_qs"))
-            return out.select(*groups, *[F.col("_qs")[i].alias(name) for i, name in enumerate(names)])
+            return _few_distinct_quantiles(df, value, probs, names, groups)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = _values(df, value, groups).groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_n"))
@@ -126,12 +162,7 @@ def exact_quantiles(
         F.max(F.when(F.col("_which") == "hi", F.col("_v"))).alias("_hi"),
         F.max("_frac").alias("_frac"),
     )
-    interpolated = pairs.withColumn(
-        "_q",
-        F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(
-            F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")
-        ),
-    )
+    interpolated = pairs.withColumn("_q", _interpolate(F.col("_lo"), F.col("_hi"), F.col("_frac")))
     return interpolated.groupBy(*groups).agg(
         *[F.max(F.when(F.col("_qi") == qi, F.col("_q"))).alias(name) for qi, name in enumerate(names)]
     )

@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopframe.operators.batches import broken_rows, read_marker, resolve_batches, write_marker
@@ -44,14 +44,11 @@ def stored_hits(proposed: DataFrame, column: str, stored: DataFrame, stored_colu
 
 
 def repeats_in_batch(proposed: DataFrame, column: str) -> DataFrame:
-    """(batch_id, value) pairs whose non-NULL value occurs on more than one row of the batch."""
-    return (
-        proposed.where(F.col(column).isNotNull())
-        .groupBy("batch_id", column)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where("_n > 1")
-        .select("batch_id", column, F.lit(True).alias(f"_rep_{column}"))
-    )
+    """``proposed`` with ``_rep_<column>`` true where its non-NULL value occurs on another row
+    of the same batch (a window over one batch's rows, so no join back)."""
+    per_value = Window.partitionBy("batch_id", column)
+    col = F.col(column)
+    return proposed.withColumn(f"_rep_{column}", col.isNotNull() & (F.count(F.lit(1)).over(per_value) > 1))
 
 
 def _ref(prefix: str) -> F.Column:
@@ -96,9 +93,13 @@ class OrderBatchResult:
 
 def order_batch_rules(customers, products, orders, items, new_orders, new_items):
     """Proposed rows, their static verdicts, the keys they add and the keys they need."""
+    # One lookup of the stored order keys serves both proposed orders and lines.
+    stored_orders = stored_hits(
+        new_orders.select("order_id").unionByName(new_items.select("order_id")), "order_id", orders
+    )
     o = (
-        new_orders.join(stored_hits(new_orders, "order_id", orders), "order_id", "left")
-        .join(repeats_in_batch(new_orders, "order_id"), ["batch_id", "order_id"], "left")
+        repeats_in_batch(new_orders, "order_id")
+        .join(stored_orders, "order_id", "left")
         .join(stored_hits(new_orders, "customer_id", customers), "customer_id", "left")
     )
     o_rows = o.select(
@@ -107,7 +108,7 @@ def order_batch_rules(customers, products, orders, items, new_orders, new_items)
         (
             F.col("order_id").isNull()
             | F.col("_in_order_id").isNotNull()
-            | F.col("_rep_order_id").isNotNull()
+            | F.col("_rep_order_id")
             | (F.col("customer_id").isNotNull() & F.col("_in_customer_id").isNull())
         ).alias("broken"),
     )
@@ -118,10 +119,10 @@ def order_batch_rules(customers, products, orders, items, new_orders, new_items)
         .withColumn("_own", F.lit(True))
     )
     i = (
-        new_items.join(stored_hits(new_items, "item_id", items), "item_id", "left")
-        .join(repeats_in_batch(new_items, "item_id"), ["batch_id", "item_id"], "left")
+        repeats_in_batch(new_items, "item_id")
+        .join(stored_hits(new_items, "item_id", items), "item_id", "left")
         .join(stored_hits(new_items, "product_id", products), "product_id", "left")
-        .join(stored_hits(new_items, "order_id", orders), "order_id", "left")
+        .join(stored_orders, "order_id", "left")
         .join(own_orders, ["batch_id", "order_id"], "left")
     )
     i_rows = i.select(
@@ -130,7 +131,7 @@ def order_batch_rules(customers, products, orders, items, new_orders, new_items)
         (
             F.col("item_id").isNull()
             | F.col("_in_item_id").isNotNull()
-            | F.col("_rep_item_id").isNotNull()
+            | F.col("_rep_item_id")
             | (F.col("product_id").isNotNull() & F.col("_in_product_id").isNull())
         ).alias("broken"),
     )
@@ -260,10 +261,9 @@ class CustomerInsertResult:
 def customer_batch_rules(customers: DataFrame, new_customers: DataFrame):
     """Proposed customers, their static verdicts and the keys (id, e-mail) they add."""
     n = (
-        new_customers.join(stored_hits(new_customers, "customer_id", customers), "customer_id", "left")
-        .join(repeats_in_batch(new_customers, "customer_id"), ["batch_id", "customer_id"], "left")
+        repeats_in_batch(repeats_in_batch(new_customers, "customer_id"), "email")
+        .join(stored_hits(new_customers, "customer_id", customers), "customer_id", "left")
         .join(stored_hits(new_customers, "email", customers), "email", "left")
-        .join(repeats_in_batch(new_customers, "email"), ["batch_id", "email"], "left")
     )
     rows = n.select(
         "batch_id",
@@ -271,10 +271,10 @@ def customer_batch_rules(customers: DataFrame, new_customers: DataFrame):
         (
             F.col("customer_id").isNull()
             | F.col("_in_customer_id").isNotNull()
-            | F.col("_rep_customer_id").isNotNull()
+            | F.col("_rep_customer_id")
             | F.col("email").isNull()
             | F.col("_in_email").isNotNull()
-            | F.col("_rep_email").isNotNull()
+            | F.col("_rep_email")
         ).alias("broken"),
     )
     claims = _claims(new_customers, "c", "customer", "customer_id").unionByName(

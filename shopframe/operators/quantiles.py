@@ -147,6 +147,8 @@ def exact_quantiles(
             StructField("_frac", DoubleType(), False),
         ]
     )
+    # Two rows per group and probability: small by construction, so both
+    # frames below are broadcast whatever the size of the data.
     target_df = spark.createDataFrame(targets, target_schema)
     wanted = target_df.select(*groups, "_part").distinct()
 

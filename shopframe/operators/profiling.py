@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType
 
 from shopframe.functions.parsing import is_missing, present
-from shopframe.operators.quantiles import approx_quantiles, exact_quantiles
+from shopframe.operators.quantiles import (
+    approx_quantiles,
+    exact_quantiles,
+    quantiles_from_counts,
+    value_counts_table,
+)
 
 QUARTILES = (0.25, 0.5, 0.75)
 DESCRIBE_COLUMNS = ["column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"]
@@ -191,17 +196,21 @@ def box_stats(df: DataFrame, value: str, whis: float = 1.5, exact: bool = True,
     A whisker is the furthest data value within its fence (q1 - whis * iqr or
     q3 + whis * iqr), or the quartile itself if that value lies inside the
     box. Outliers are the values strictly beyond the whiskers, which are
-    exactly the values beyond the fences.
+    exactly the values beyond the fences. With ``exact`` the input is read
+    once: quartiles, whiskers and the outlier count all come from the staged
+    table of distinct values and their counts.
     """
-    v = present(value, df.schema[value].dataType).cast(DoubleType())
     names = ["q1", "median", "q3"]
     if exact:
-        quarts = exact_quantiles(df, value, QUARTILES, names)
+        counts = value_counts_table(df, value)
+        quarts = quantiles_from_counts(counts, QUARTILES, names)
+        source, v, weight = counts, F.col("_v"), F.col("_n")
     else:
         quarts = approx_quantiles(df, value, QUARTILES, names, accuracy=accuracy)
+        source, v, weight = df, present(value, df.schema[value].dataType).cast(DoubleType()), F.lit(1)
     row = quarts.first()
     if row is None or row["q1"] is None:
-        return df.agg(
+        return source.agg(
             *[F.lit(None).cast(DoubleType()).alias(c) for c in ("q1", "median", "q3", "lower_whisker", "upper_whisker")],
             F.lit(0).cast("bigint").alias("outlier_count"),
         )
@@ -209,13 +218,13 @@ def box_stats(df: DataFrame, value: str, whis: float = 1.5, exact: bool = True,
     low, high = _fences(q1, q3, whis)
     upper = F.max(F.when(v <= high, v))
     lower = F.min(F.when(v >= low, v))
-    return df.agg(
+    return source.agg(
         F.lit(q1).cast(DoubleType()).alias("q1"),
         F.lit(median).cast(DoubleType()).alias("median"),
         F.lit(q3).cast(DoubleType()).alias("q3"),
         F.when(lower > q1, F.lit(q1)).otherwise(lower).alias("lower_whisker"),
         F.when(upper < q3, F.lit(q3)).otherwise(upper).alias("upper_whisker"),
-        F.count_if((v < low) | (v > high)).alias("outlier_count"),
+        F.coalesce(F.sum(F.when((v < low) | (v > high), weight)), F.lit(0)).cast("bigint").alias("outlier_count"),
     )
 
 

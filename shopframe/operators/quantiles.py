@@ -5,7 +5,8 @@ Spark's exact ``percentile`` keeps every value of a group in one buffer on one
 task. ``exact_quantiles`` instead
 
 1. counts each distinct value (partial aggregation, so a value repeated on a
-   large share of the rows is one row per task),
+   large share of the rows is one row per task) and stages that table in the
+   shared work folder; this is the only pass over the input,
 2. range-partitions the distinct values and writes them with their
    partition number to the shared work folder, which cuts the lineage and
    fixes the assignment for every later step, even if a task is re-run,
@@ -13,10 +14,10 @@ task. ``exact_quantiles`` instead
    out which partitions hold the wanted ranks,
 4. ranks values with a running sum only inside those partitions.
 
-When a sketch shows that every group holds few distinct values (at most
-``single_pass_distinct``), the distinct values of each group are ranked in
-one window partition per group instead, with no staging table; that
-partition is bounded by the checked distinct count.
+When the staged table shows that every group holds few distinct values (at
+most ``single_pass_distinct``, an exact count), the distinct values of each
+group are ranked in one window partition per group instead; that partition
+is bounded by the checked count.
 
 Quantiles interpolate linearly: sort the n values, q_p lies at 0-based
 position (n - 1) p between its two neighbours.
@@ -44,14 +45,30 @@ def _interpolate(lo, hi, frac):
     return F.when(lo == hi, lo).otherwise(lo + (hi - lo) * frac)
 
 
-def _few_distinct_quantiles(df, value, probs, names, groups):
-    """Exact quantiles when every group holds few distinct values.
+def value_counts_table(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Stage the distinct non-missing values of ``value`` per group with their row counts.
 
-    The distinct values of a group (bounded by the caller's sketch check) are
-    ranked with a running count in one window partition per group; the wanted
-    ranks are then read off in one aggregation.
+    This is the only pass over the input: partial aggregation collapses a
+    value repeated on many rows to one row per task, and the result is
+    written to the shared work folder and read back, so every later step
+    reads this (usually much smaller) table instead of recomputing the input.
+    Columns: the groups, ``_v`` (DOUBLE) and ``_n`` (row count).
     """
+    spark = df.sparkSession
+    groups = list(groups)
     counts = _values(df, value, groups).groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    staged = new_run_dir(spark, "value-counts")
+    counts.write.parquet(staged)
+    return spark.read.parquet(staged)
+
+
+def _few_distinct_quantiles(counts, probs, names, groups):
+    """Exact quantiles from staged value counts when every group has few distinct values.
+
+    The distinct values of a group (bounded by the caller's check) are ranked
+    with a running count in one window partition per group; the wanted ranks
+    are then read off in one aggregation.
+    """
     whole = Window.partitionBy(*groups)
     upto = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = counts.withColumn("_total", F.sum("_n").over(whole)).withColumn("_cum", F.sum("_n").over(upto))
@@ -91,21 +108,26 @@ def exact_quantiles(
     Returns one row per group that has at least one non-missing value, with
     the group columns and one DOUBLE column per name in ``names``.
     """
-    spark = df.sparkSession
+    counts = value_counts_table(df, value, groups)
+    return quantiles_from_counts(counts, probs, names, groups, partitions, single_pass_distinct)
+
+
+def quantiles_from_counts(
+    counts: DataFrame,
+    probs: Sequence[float],
+    names: Sequence[str],
+    groups: Sequence[str] = (),
+    partitions: int | None = None,
+    single_pass_distinct: int = 100_000,
+) -> DataFrame:
+    """Exact interpolated quantiles from a staged value-counts table (see ``value_counts_table``)."""
+    spark = counts.sparkSession
     groups = list(groups)
-    if single_pass_distinct > 0:
-        widest = (
-            _values(df, value, groups)
-            .groupBy(*groups)
-            .agg(F.approx_count_distinct("_v", 0.02).alias("_d"))
-            .agg(F.max("_d"))
-            .first()[0]
-        )
-        if widest is None or widest <= single_pass_distinct:
-            return _few_distinct_quantiles(df, value, probs, names, groups)
+    widest = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
+    if widest is None or widest <= single_pass_distinct:
+        return _few_distinct_quantiles(counts, probs, names, groups)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = _values(df, value, groups).groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_n"))
     staged = new_run_dir(spark, "quantiles")
     (
         counts.repartitionByRange(max(partitions, 1), *groups, "_v")
@@ -136,7 +158,7 @@ def exact_quantiles(
                         break
                     before += pn
 
-    gtypes = {f.name: f.dataType for f in df.schema.fields}
+    gtypes = {f.name: f.dataType for f in counts.schema.fields}
     target_schema = StructType(
         [StructField(g, gtypes[g], True) for g in groups]
         + [

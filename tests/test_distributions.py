@@ -33,6 +33,7 @@ def test_quartiles_agree_with_sorting(spark, partitions, single_pass):
     got = exact_quantiles(
         df, "v", probs, [f"q{i}" for i in range(len(probs))], partitions=partitions, single_pass_distinct=single_pass
     ).first()
+    assert got is not None
     clean = sorted(v for v in values if v is not None and not math.isnan(v))
     for i, p in enumerate(probs):
         pos = (len(clean) - 1) * p

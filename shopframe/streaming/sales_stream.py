@@ -32,6 +32,25 @@ from shopframe.sources.tables import table_path
 from shopframe.workspace import new_run_dir
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+
+
+TYPED_SALES = "row_id bigint, order_id string, order_date date, ship_date date, ship_mode string, " \
+    "customer_id string, customer_name string, segment string, country string, city string, state string, " \
+    "postal_code string, region string, product_id string, category string, sub_category string, " \
+    "product_name string, sales decimal(14,4), quantity int, discount decimal(4,2), profit decimal(14,4)"
+MONTHLY_TOTALS = "month int, total_sales decimal(24,4)"
+
+
+def read_sales_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ingested sales table (empty, with its schema, before the first rows arrive)."""
+    if not _exists(spark, table_dir):
+        return spark.createDataFrame([], TYPED_SALES)
+    return spark.read.schema(TYPED_SALES).parquet(table_dir)
+
+
 def streamable_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: a folder as is, a single file as a one-file glob."""
     jvm = spark._jvm
@@ -97,7 +116,9 @@ def monthly_sales_totals(
 
 def latest_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     """The totals written by the latest micro-batch (a replayed batch writes the same rows)."""
-    stored = spark.read.parquet(totals_dir)
+    if not _exists(spark, totals_dir):
+        return spark.createDataFrame([], MONTHLY_TOTALS)
+    stored = spark.read.schema(MONTHLY_TOTALS + ", batch bigint").parquet(totals_dir)
     last = stored.agg(F.max("batch")).first()[0]
     return stored.where(F.col("batch") == last).drop("batch").distinct().orderBy(F.col("month").asc_nulls_first())
 
@@ -107,7 +128,7 @@ def sales_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "sales_stream_ingest")
     source = streamable_path(spark, table_path(data_dir, "sales_records"))
     ingest_sales(spark, source, f"{run}/sales", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/sales")
+    return read_sales_table(spark, f"{run}/sales")
 
 
 def sales_stream_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

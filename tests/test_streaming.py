@@ -60,3 +60,16 @@ def test_monthly_state_survives_restart(spark, odd):
         spark.read.parquet(f"{staged}/part={i}").write.parquet(f"{landing}/part={i}")
     ss.monthly_sales_totals(spark, landing, out, ck).awaitTermination()
     assert_same(ss.latest_totals(spark, out), duck(odd), ss.SALES_STREAM_MONTHLY_SQL, ordered=True)
+
+
+def test_empty_landing_folder_gives_empty_results(spark):
+    import os
+
+    base = tempfile.mkdtemp(prefix="empty-stream-")
+    landing = f"{base}/landing"
+    os.makedirs(landing)
+    ss.ingest_sales(spark, landing, f"{base}/sales", f"{base}/ck").awaitTermination()
+    got = ss.read_sales_table(spark, f"{base}/sales")
+    assert got.count() == 0 and got.schema["order_date"].dataType.simpleString() == "date"
+    ss.monthly_sales_totals(spark, landing, f"{base}/totals", f"{base}/ck2").awaitTermination()
+    assert ss.latest_totals(spark, f"{base}/totals").count() == 0

@@ -228,3 +228,14 @@ def test_customer_violations_listed_with_batch(spark, odd):
     refused = bad.select("batch_id").distinct()
     proposed = changes.read_table(spark, odd, "new_customers")
     assert added == proposed.join(refused, "batch_id", "left_anti").count()
+
+
+def test_no_proposals_change_nothing(spark):
+    tables = _chained_tables(1)
+    tables["new_orders"], tables["new_order_items"] = [], []
+    tables["new_customers"] = []
+    folder = tempfile.mkdtemp(prefix="nothing-")
+    _write_tables(spark, folder, tables)
+    assert changes.order_batch_apply(spark, folder).count() == 0
+    assert changes.customer_checked_insert(spark, folder).count() == len(tables["shop_customers"])
+    assert changes.stock_update(spark, folder).count() == len(tables["shop_products"])

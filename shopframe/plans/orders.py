@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.operators.aggregates import exact_mean, row_count, split_count
@@ -251,16 +251,21 @@ EXPENSIVE_CATEGORIES_SQL = (
 )
 
 
+def price_tier(price_col: str, bounds: tuple = TIER_BOUNDS) -> Column:
+    """Budget below the first bound, Mid-Range up to the second (both ends included), else Premium.
+
+    A NULL price matches neither test and falls through to Premium.
+    """
+    low, high = bounds
+    price = F.col(price_col)
+    return (
+        F.when(price < low, "Budget").when(price.between(low, high), "Mid-Range").otherwise("Premium")
+    ).alias("price_tier")
+
+
 def price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Q24: Budget / Mid-Range / Premium label per product; a NULL price falls to Premium."""
-    low, high = TIER_BOUNDS
-    price = F.col("unit_price")
-    tier = (
-        F.when(price < low, "Budget")
-        .when(price.between(low, high), "Mid-Range")
-        .otherwise("Premium")
-    )
-    return products(spark, data_dir).select("product_id", "product_name", "unit_price", tier.alias("price_tier"))
+    return products(spark, data_dir).select("product_id", "product_name", "unit_price", price_tier("unit_price"))
 
 
 PRICE_TIERS_SQL = (

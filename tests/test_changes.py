@@ -239,3 +239,40 @@ def test_no_proposals_change_nothing(spark):
     assert changes.order_batch_apply(spark, folder).count() == 0
     assert changes.customer_checked_insert(spark, folder).count() == len(tables["shop_customers"])
     assert changes.stock_update(spark, folder).count() == len(tables["shop_products"])
+
+
+def test_order_transaction_commits_or_changes_nothing(spark):
+    """Order 1011 for customer 102 with one unit each of products 206 and 208 is
+    applied whole; the same order for unknown customer 999 changes nothing."""
+    import datetime as dt
+    from decimal import Decimal
+
+    day = dt.date(2024, 12, 30)
+    # Made-up customers, products and orders for the test.
+    tables = {
+        "shop_customers": [(102, "Asha", "Rao", "asha@example.org", "Pune", "MH", day, True)],
+        "shop_products": [
+            (206, "Phone", "Electronics", "B", Decimal("1299.00"), 10),
+            (208, "Case", "Electronics", "B", Decimal("299.00"), 5),
+        ],
+        "shop_orders": [(1001, 102, day, "Delivered", Decimal("10.00"))],
+        "shop_order_items": [(5001, 1001, 206, 1, Decimal("1299.00"), Decimal("0.00"))],
+        "new_orders": [
+            (1, 1, 1011, 102, day, "Pending", Decimal("1598.00")),
+            (2, 2, 1012, 999, day, "Pending", Decimal("1598.00")),
+        ],
+        "new_order_items": [
+            (3, 1, 5016, 1011, 206, 1, Decimal("1299.00"), Decimal("0.00")),
+            (4, 1, 5017, 1011, 208, 1, Decimal("299.00"), Decimal("0.00")),
+            (5, 2, 5018, 1012, 206, 1, Decimal("1299.00"), Decimal("0.00")),
+            (6, 2, 5019, 1012, 208, 1, Decimal("299.00"), Decimal("0.00")),
+        ],
+    }
+    folder = tempfile.mkdtemp(prefix="transaction-")
+    _write_tables(spark, folder, tables)
+    result = changes.run_order_batches(spark, folder, folder + "/state")
+    outcome = {r["batch_id"]: tuple(r) for r in result.outcomes(spark).collect()}
+    assert outcome == {1: (1, True, 1, 2, 0), 2: (2, False, 0, 0, 1)}
+    assert sorted(r["order_id"] for r in result.orders(spark).collect()) == [1001, 1011]
+    assert sorted(r["item_id"] for r in result.items(spark).collect()) == [5001, 5016, 5017]
+    assert {r["product_id"]: r["stock_qty"] for r in result.products(spark).collect()} == {206: 9, 208: 4}

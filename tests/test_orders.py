@@ -67,3 +67,26 @@ def test_delivery_split_on_empty_table(spark):
     assert tuple(split_count(rows, "status", "Delivered", "a", "b").first()) == (1, 1)
     unknown = spark.createDataFrame([(None,), (None,)], "status string")
     assert tuple(split_count(unknown, "status", "Delivered", "a", "b").first()) == (0, 0)
+
+
+def test_price_tier_bounds(spark):
+    from decimal import Decimal
+
+    rows = [(Decimal(v),) if v else (None,) for v in ("999.99", "1000", "3000", "3000.01", None, "0", "-5")]
+    df = spark.createDataFrame(rows, "unit_price decimal(10,2)")
+    got = [r[0] for r in df.select(orders.price_tier("unit_price")).collect()]
+    assert got == ["Budget", "Mid-Range", "Mid-Range", "Premium", "Premium", "Budget", "Budget"]
+
+
+def test_january_of_two_years_is_one_month(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from shopframe.operators.aggregates import monthly_totals
+
+    df = spark.createDataFrame(
+        [(dt.date(2023, 1, 5), 1.0), (dt.date(2024, 1, 9), 2.0), (None, 4.0)], "d date, sales double"
+    )
+    got = [tuple(r) for r in monthly_totals(df, F.col("d"), "sales", "total").collect()]
+    assert got == [(None, 4.0), (1, 3.0)]

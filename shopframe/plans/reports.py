@@ -109,7 +109,8 @@ def sales_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_report(spark, data_dir, new_run_dir(spark, "sales_analysis_report"))
 
 
-# Questions of the order-database script and the jobs that answer them.
+# Questions of the order-database script and the jobs that answer them. Q26
+# asks for an explanation in prose and has nothing to compute.
 ORDER_QUESTIONS = (
     ("Q1", "customers_scan", orders.customers_scan),
     ("Q2", "customer_names", orders.customer_names),
@@ -117,6 +118,7 @@ ORDER_QUESTIONS = (
     ("Q4", "primary_key_audit", constraints.primary_key_audit),
     ("Q5", "unique_violations", constraints.unique_violations),
     ("Q5", "not_null_violations", constraints.not_null_violations),
+    ("Q5", "customer_checked_insert", changes.customer_checked_insert),
     ("Q6", "check_violations", constraints.check_violations),
     ("Q7", "orders_delivered", orders.orders_delivered),
     ("Q8", "products_category_above", orders.products_category_above),
@@ -141,8 +143,7 @@ ORDER_QUESTIONS = (
     ("Q23", "foreign_key_violations", constraints.foreign_key_violations),
     ("Q24", "price_tiers", orders.price_tiers),
     ("Q25", "delivery_split", orders.delivery_split),
-    ("Q26", "customer_checked_insert", changes.customer_checked_insert),
-    ("Q26", "order_batch_apply", changes.order_batch_apply),
+    ("Q27", "order_batch_apply", changes.order_batch_apply),
     ("Q27", "stock_update", changes.stock_update),
 )
 
@@ -176,5 +177,5 @@ def order_report(spark: SparkSession, data_dir: str, output_dir: str, parallel:
 
 
 def order_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Q1 to Q27 of the order database in one run; one index row per stored answer."""
+    """Q1 to Q27 of the order database in one run (Q26 is prose); one index row per stored answer."""
     return order_report(spark, data_dir, new_run_dir(spark, "order_schema_report"))

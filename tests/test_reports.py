@@ -30,6 +30,6 @@ def test_sales_report_agrees_with_single_queries(spark, odd):
 def test_order_report_lists_every_question(spark, sf001):
     rows = reports.order_schema_report(spark, sf001).collect()
     questions = {r["question"] for r in rows}
-    assert questions == {f"Q{i}" for i in range(1, 28)}
+    assert questions == {f"Q{i}" for i in range(1, 28)} - {"Q26"}
     counts = {r["answer"]: r["rows"] for r in rows}
     assert counts["primary_key_audit"] == 4 and counts["total_orders"] == 1

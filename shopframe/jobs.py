@@ -42,7 +42,10 @@ _NAMES = {
         "primary_key_audit", "unique_violations", "not_null_violations", "check_violations",
         "foreign_key_violations", "order_schema_load",
     ],
-    changes: ["order_batch_apply", "order_batches_resume", "customer_checked_insert", "stock_update"],
+    changes: [
+        "order_batch_apply", "order_batches_resume", "customer_checked_insert", "stock_update",
+        "customer_insert_outcomes", "order_batch_next_orders", "order_batch_next_items", "order_batch_next_products",
+    ],
     reports: ["sales_analysis_report", "order_schema_report"],
     catalog: ["sales_import", "table_inventory"],
     layout: ["orders_date_layout"],

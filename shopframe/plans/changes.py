@@ -250,6 +250,10 @@ class CustomerInsertResult:
 
     customers_paths: tuple[str, str]
     violations_path: str
+    outcomes_path: str
+
+    def outcomes(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.outcomes_path)
 
     def customers(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(SHOP_CUSTOMERS).parquet(*self.customers_paths)
@@ -292,7 +296,9 @@ def run_customer_inserts(spark: SparkSession, data_dir: str, state_dir: str) ->
     bad = broken_rows(staged, outcome)
     accepted = outcome.where("accepted").select("batch_id")
     result = CustomerInsertResult(
-        (table_path(data_dir, "shop_customers"), f"{state_dir}/shop_customers_added"), f"{state_dir}/violations"
+        (table_path(data_dir, "shop_customers"), f"{state_dir}/shop_customers_added"),
+        f"{state_dir}/violations",
+        f"{state_dir}/outcomes",
     )
     proposed.join(accepted, "batch_id", "left_semi").select(*SHOP_CUSTOMERS.fieldNames()).write.parquet(
         result.customers_paths[1]
@@ -300,6 +306,20 @@ def run_customer_inserts(spark: SparkSession, data_dir: str, state_dir: str) ->
     proposed.withColumn("row_ref", _ref("c")).join(bad, "row_ref", "left_semi").drop("row_ref").write.parquet(
         result.violations_path
     )
+    flagged = staged.rows.join(bad.withColumn("_bad", F.lit(1)), "row_ref", "left")
+    per_batch = flagged.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count("_bad").alias("violations")
+    )
+    (
+        outcome.join(per_batch, "batch_id", "left")
+        .select(
+            "batch_id",
+            "accepted",
+            F.when(F.col("accepted"), F.col("_rows")).otherwise(F.lit(0)).cast("bigint").alias("customers_added"),
+            F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
+        )
+        .write.parquet(result.outcomes_path)
+    )
     return result
 
 
@@ -309,6 +329,27 @@ def customer_checked_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.customers(spark)
 
 
+def customer_insert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per proposed customer batch: accepted, customers added and rows breaking a rule."""
+    result = run_customer_inserts(spark, data_dir, new_run_dir(spark, "customer_insert_outcomes"))
+    return result.outcomes(spark)
+
+
+def order_batch_next_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders table after the proposed order batches: stored orders plus accepted ones."""
+    return run_order_batches(spark, data_dir, new_run_dir(spark, "order_batch_next_orders")).orders(spark)
+
+
+def order_batch_next_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-items table after the proposed order batches: stored lines plus accepted ones."""
+    return run_order_batches(spark, data_dir, new_run_dir(spark, "order_batch_next_items")).items(spark)
+
+
+def order_batch_next_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products table after the proposed order batches: stock lowered by accepted lines."""
+    return run_order_batches(spark, data_dir, new_run_dir(spark, "order_batch_next_products")).products(spark)
+
+
 # ------------------------------------------------------------------ stock
 
 def stock_update(spark: SparkSession, data_dir: str) -> DataFrame:

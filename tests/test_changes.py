@@ -276,3 +276,56 @@ def test_order_transaction_commits_or_changes_nothing(spark):
     assert sorted(r["order_id"] for r in result.orders(spark).collect()) == [1001, 1011]
     assert sorted(r["item_id"] for r in result.items(spark).collect()) == [5001, 5016, 5017]
     assert {r["product_id"]: r["stock_qty"] for r in result.products(spark).collect()} == {206: 9, 208: 4}
+
+
+def sequential_customer_outcomes(data_dir):
+    stored = _rows(data_dir, "shop_customers")
+    ids = {r["customer_id"] for r in stored}
+    emails = {r["email"] for r in stored if r["email"] is not None}
+    proposed = _rows(data_dir, "new_customers")
+    out = {}
+    for b in sorted({r["batch_id"] for r in proposed}):
+        rows = [r for r in proposed if r["batch_id"] == b]
+        bid = [r["customer_id"] for r in rows]
+        bem = [r["email"] for r in rows]
+        bad = sum(
+            not (
+                r["customer_id"] is not None and r["customer_id"] not in ids and bid.count(r["customer_id"]) == 1
+                and r["email"] is not None and r["email"] not in emails and bem.count(r["email"]) == 1
+            )
+            for r in rows
+        )
+        ok = bad == 0
+        if ok:
+            ids |= set(bid)
+            emails |= set(bem)
+        out[b] = (b, ok, len(rows) if ok else 0, bad)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_customer_outcomes_match_sequential_rules(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = {r["batch_id"]: tuple(r) for r in changes.customer_insert_outcomes(spark, data_dir).collect()}
+    assert got == sequential_customer_outcomes(data_dir)
+
+
+def test_next_order_tables_match_sequential_rules(spark, odd):
+    outcome = sequential_orders(odd)
+    accepted = {b for b, row in outcome.items() if row[1]}
+    new_orders = [r for r in _rows(odd, "new_orders") if r["batch_id"] in accepted]
+    new_items = [r for r in _rows(odd, "new_order_items") if r["batch_id"] in accepted]
+    orders_ids = sorted([r["order_id"] for r in _rows(odd, "shop_orders")] + [r["order_id"] for r in new_orders])
+    got_orders = sorted(r["order_id"] for r in changes.order_batch_next_orders(spark, odd).collect())
+    assert got_orders == orders_ids
+    item_ids = sorted([r["item_id"] for r in _rows(odd, "shop_order_items")] + [r["item_id"] for r in new_items])
+    assert sorted(r["item_id"] for r in changes.order_batch_next_items(spark, odd).collect()) == item_ids
+    sold = {}
+    for r in new_items:
+        sold[r["product_id"]] = sold.get(r["product_id"], 0) + (r["quantity"] or 0)
+    want = {
+        r["product_id"]: (None if r["stock_qty"] is None else r["stock_qty"] - sold.get(r["product_id"], 0))
+        for r in _rows(odd, "shop_products")
+    }
+    got = {r["product_id"]: r["stock_qty"] for r in changes.order_batch_next_products(spark, odd).collect()}
+    assert got == want

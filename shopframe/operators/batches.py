@@ -20,9 +20,12 @@ at a time:
   round decides at least the earliest open batch, and usually all batches of
   one dependency level.
 
-Every round's decisions are written to ``state_dir`` before the next round
-starts; a restarted run reads the completed rounds back and continues, so
-stopping and restarting yields exactly the outcome of one uninterrupted run.
+The static verdicts and the contested claims and needs are computed once
+and stored in ``state_dir`` (so no round reads the stored tables again), and
+every round's decisions are written there before the next round starts. Each
+stored step is published by a small marker file only after it is complete; a
+restarted run reads the completed steps back and continues, so stopping and
+restarting yields exactly the outcome of one uninterrupted run.
 """
 
 from __future__ import annotations

@@ -128,8 +128,12 @@ def stage_inputs(spark: SparkSession, rows: DataFrame, claims: DataFrame, needs:
 
     def build(folder: str) -> None:
         touches = claims.select("batch_id", "kind", "key").unionByName(needs.select("batch_id", "kind", "key"))
+        # A key involves two batches exactly when its first and last batch differ.
         contested = (
-            touches.groupBy("kind", "key").agg(F.countDistinct("batch_id").alias("_nb")).where("_nb > 1").drop("_nb")
+            touches.groupBy("kind", "key")
+            .agg(F.min("batch_id").alias("_first"), F.max("batch_id").alias("_last"))
+            .where(F.col("_first") != F.col("_last"))
+            .select("kind", "key")
         )
         marked = (
             claims.withColumn("_is_claim", F.lit(True))

@@ -33,9 +33,9 @@ def number_from_text(c: Column | str) -> Column:
     ``8.0d`` and hexadecimal forms all give NULL. Values that overflow to an
     infinity are NULL as well.
     """
-    text = _col(c)
-    body = F.regexp_extract(text, NUMBER_TEXT, 1)
-    value = F.when(text.rlike(NUMBER_TEXT), body.try_cast(DoubleType()))
+    # One pattern match per value: the extracted number is empty when the text does not match.
+    body = F.regexp_extract(_col(c), NUMBER_TEXT, 1)
+    value = F.when(body != "", body.try_cast(DoubleType()))
     return F.when(F.abs(value) != F.lit(_INF), value)
 
 

@@ -180,27 +180,28 @@ def run_order_batches(spark: SparkSession, data_dir: str, state_dir: str, on_rou
     outcome, staged = resolve_batches(spark, rows, claims, needs, state_dir, on_round=on_round)
     bad = broken_rows(staged, outcome)
 
-    violations = (
-        staged.rows.join(bad, "row_ref", "left_semi").groupBy("batch_id").agg(F.count(F.lit(1)).alias("violations"))
-    )
     accepted = outcome.where("accepted").select("batch_id")
     added_orders = new_orders.join(accepted, "batch_id", "left_semi")
     added_items = new_items.join(accepted, "batch_id", "left_semi")
-    counts = (
-        added_orders.groupBy("batch_id").agg(F.count(F.lit(1)).alias("orders_added"))
-        .join(added_items.groupBy("batch_id").agg(F.count(F.lit(1)).alias("items_added")), "batch_id", "full")
-    )
-    outcomes = (
-        outcome.join(counts, "batch_id", "left")
-        .join(violations, "batch_id", "left")
-        .select(
-            "batch_id",
-            "accepted",
-            F.coalesce("orders_added", F.lit(0)).cast("bigint").alias("orders_added"),
-            F.coalesce("items_added", F.lit(0)).cast("bigint").alias("items_added"),
-            F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
+    # Rows per batch by kind and rows breaking a rule, in one aggregation over the staged rows.
+    ref = F.col("row_ref")
+    per_batch = (
+        staged.rows.join(bad.withColumn("_bad", F.lit(1)), "row_ref", "left")
+        .groupBy("batch_id")
+        .agg(
+            F.count_if(ref.startswith("o")).alias("_orders"),
+            F.count_if(ref.startswith("i")).alias("_items"),
+            F.count("_bad").alias("_violations"),
         )
     )
+    taken = F.col("accepted")
+    outcomes = outcome.join(per_batch, "batch_id", "left").select(
+        "batch_id",
+        "accepted",
+        F.when(taken, F.col("_orders")).otherwise(F.lit(0)).cast("bigint").alias("orders_added"),
+        F.when(taken, F.col("_items")).otherwise(F.lit(0)).cast("bigint").alias("items_added"),
+        F.coalesce(F.col("_violations"), F.lit(0)).cast("bigint").alias("violations"),
+    )
 
     attempt = uuid.uuid4().hex[:12]
     result = _order_result(data_dir, state_dir, attempt)

@@ -66,7 +66,7 @@ def _norm(v):
             return "nan"
         return float(f"{v:.10g}")
     if isinstance(v, Decimal):
-        return v.normalize() if v == v.to_integral() else v.normalize()
+        return v.normalize()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

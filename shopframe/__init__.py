@@ -20,6 +20,7 @@ Layout:
 ``plans``      jobs of ``(spark, data_dir)`` that read the store tables and
                return one result DataFrame each.
 ``streaming``  Structured Streaming jobs over the sales export.
+``jobs``       every job by name; ``python -m shopframe JOB DATA_DIR`` runs one.
 """
 
 __version__ = "0.1.0"

@@ -75,6 +75,7 @@ def sales_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
 
     def top(d, measure, k, item):
         ranked = dim(d).orderBy(F.col(measure).desc_nulls_last(), F.col(d).asc_nulls_first()).limit(k)
+        # The window numbers the k rows left after the limit, so one partition is enough.
         order = Window.orderBy(F.col(measure).desc_nulls_last(), F.col(d).asc_nulls_first())
         return _rows(ranked, "top", item, key=F.col(d), value=F.col(measure), rank=F.row_number().over(order))
 

@@ -30,3 +30,15 @@ def test_command_line_writes_a_result(sf001):
     )
     assert done.returncode == 0, done.stderr[-2000:]
     assert any(f.endswith(".parquet") for f in os.listdir(out))
+
+
+def test_library_stands_alone():
+    code = (
+        "import importlib, pkgutil, sys, shopframe\n"
+        "for m in pkgutil.walk_packages(shopframe.__path__, 'shopframe.'):\n"
+        "    importlib.import_module(m.name)\n"
+        "assert '_checks' not in sys.modules and '__spark_entry__' not in sys.modules\n"
+    )
+    env = dict(os.environ, PYTHONPATH=REPO)
+    done = subprocess.run([sys.executable, "-c", code], cwd=REPO, env=env, capture_output=True, text=True, timeout=120)
+    assert done.returncode == 0, done.stderr[-2000:]

@@ -127,3 +127,28 @@ def test_approx_describe_and_box_on_listings(spark, sf01):
             assert exact[name][stat] == pytest.approx(approx[name][stat])
     box = listings.price_box_stats_approx(spark, sf01).first()
     assert box["q1"] <= box["median"] <= box["q3"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sketched_quartiles_meet_the_rank_bound(spark, folder):
+    import os
+
+    from tests.conftest import duck
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    con = duck(data_dir)
+    for row in listings.describe_numeric_approx(spark, data_dir).collect():
+        c = row["column_name"]
+        v = f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if c == "rating" else f"CAST({c} AS DOUBLE)"
+        n = row["count"]
+        for name, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
+            q = row[name]
+            below, at_most = con.execute(
+                f"SELECT count(*) FILTER (WHERE x < ?), count(*) FILTER (WHERE x <= ?) "
+                f"FROM (SELECT {v} AS x FROM listings) WHERE x IS NOT NULL",
+                [q, q],
+            ).fetchall()[0]
+            target = math.ceil(p * n)
+            # Some rank held by q (below + 1 .. at_most) is within 0.01 n of the target.
+            nearest = min(max(target, below + 1), at_most)
+            assert abs(nearest - target) <= 0.01 * n, (c, name)

@@ -152,3 +152,19 @@ def test_sketched_quartiles_meet_the_rank_bound(spark, folder):
             # Some rank held by q (below + 1 .. at_most) is within 0.01 n of the target.
             nearest = min(max(target, below + 1), at_most)
             assert abs(nearest - target) <= 0.01 * n, (c, name)
+
+
+def test_sketched_box_is_exact_given_its_quartiles(spark, odd):
+    from tests.conftest import duck
+
+    row = listings.price_box_stats_approx(spark, odd).first()
+    q1, q3 = row["q1"], row["q3"]
+    low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    lo_w, hi_w, outliers = duck(odd).execute(
+        f"SELECT min(final_price) FILTER (WHERE final_price >= ?), max(final_price) FILTER (WHERE final_price <= ?), "
+        f"count(*) FILTER (WHERE final_price < ? OR final_price > ?) FROM ({listings.CLEAN_LISTINGS_SQL})",
+        [low, high, low, high],
+    ).fetchall()[0]
+    assert row["lower_whisker"] == (q1 if lo_w > q1 else lo_w)
+    assert row["upper_whisker"] == (q3 if hi_w < q3 else hi_w)
+    assert row["outlier_count"] == outliers

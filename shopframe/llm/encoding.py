@@ -17,7 +17,7 @@ from unicodedata import is_normalized
 import numpy as np
 
 #: Words kept per worker before the least recent half is forgotten; about 150 bytes each.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 200_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -6,7 +6,7 @@ hashes come from whole-buffer operations rather than a loop over words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -66,14 +66,14 @@ class Words:
     offsets: np.ndarray  # where each text starts in ``data``
 
 
-def split_words(texts: pa.Array, belongs: np.ndarray = ALPHANUMERIC, lower: bool = True) -> Iterator[Words]:
+def split_words(
+    texts: pa.Array, belongs: np.ndarray = ALPHANUMERIC, lower: Callable[[pa.Array], pa.Array] = pc.utf8_lower
+) -> Iterator[Words]:
     """The words of ``texts``, a null being empty, in pieces of about ``CHUNK_BYTES``.
 
-    A word is a longest run of bytes that ``belongs`` marks. ``lower`` folds the case of all letters.
+    A word is a longest run of bytes that ``belongs`` marks. ``lower`` folds the case of letters.
     """
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if lower:
-        texts = pc.utf8_lower(texts)
+    texts = lower(pc.fill_null(texts.cast(pa.large_string()), ""))
     _, places, buffer = texts.buffers()
     places = np.frombuffer(places, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(buffer, np.uint8) if buffer else np.zeros(0, np.uint8)
@@ -112,8 +112,8 @@ def shingles(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     at = np.arange(bounds[-1]) - np.repeat(bounds[:-1] - words.bounds[:-1], made)
     out = total[at]
     for k in np.flatnonzero((counts > 0) & (counts < size)):  # without the words of the next text
-        value = np.uint64(counts[k])
-        for h in words.hashes[words.bounds[k] : words.bounds[k + 1]]:
-            value = (value + h) * np.uint64(_FACTOR)
+        value = int(counts[k])
+        for h in words.hashes[words.bounds[k] : words.bounds[k + 1]].tolist():
+            value = (value + h) * _FACTOR % (1 << 64)
         out[bounds[k]] = value
     return mix(out), bounds

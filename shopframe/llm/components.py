@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            return links.union(links.select("b", "b").distinct()).toDF("node", "component")
         seen = state
         both = links.union(links.select("b", "a"))
         larger = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()

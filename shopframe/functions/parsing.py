@@ -12,10 +12,10 @@ from pyspark.sql.types import DoubleType, FloatType
 
 # A plain decimal number: optional sign, digits with at most one decimal
 # point, optional exponent. Surrounding spaces are allowed and dropped.
-NUMBER_TEXT = r"^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?) *$"
+NUMBER_TEXT = r"^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?) *\z"
 
 # Month/day/four-digit-year, month and day of one or two digits.
-US_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+US_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 US_DATE_FORMAT = "M/d/yyyy"
 
 _INF = float("inf")

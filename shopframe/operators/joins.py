@@ -5,9 +5,10 @@ without orders) can neither broadcast the dimension nor split a hot key on
 the fact side: Spark builds on the non-preserved side and only splits skewed
 partitions of the preserved side. These joins are therefore written as the
 inner join (which can broadcast the dimension, or split hot fact keys under
-adaptive execution) plus anti-joins against the *distinct* keys of the other
-side, which a partial aggregation has already shrunk to one row per key. The
-pieces are disjoint, so their union equals the outer join exactly.
+adaptive execution) plus the dimension rows that match nothing, by an
+anti-join against the *distinct* keys of the fact side, which a partial
+aggregation has already shrunk to one row per key. Where unmatched fact rows
+stay too, a left join from the fact side replaces the inner join.
 """
 
 from __future__ import annotations
@@ -39,18 +40,9 @@ def outer_join(
     it (``key`` is the dimension's on matched and unmatched dimension rows,
     the fact's on unmatched fact rows). A NULL key matches nothing.
     """
-    both = dim.join(fact, key, "inner")
-    template = both.select(*columns)
-    parts = [template]
-    if keep_dim:
-        fact_keys = fact.select(key).where(F.col(key).isNotNull()).distinct()
-        lonely_dims = dim.join(fact_keys, key, "left_anti")
-        parts.append(_null_columns(lonely_dims, columns, template))
-    if keep_fact:
-        dim_keys = dim.select(key).where(F.col(key).isNotNull()).distinct()
-        lonely_facts = fact.join(dim_keys, key, "left_anti")
-        parts.append(_null_columns(lonely_facts, columns, template))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    joined = fact.join(dim, key, "left" if keep_fact else "inner").select(*columns)
+    if not keep_dim:
+        return joined
+    fact_keys = fact.select(key).where(F.col(key).isNotNull()).distinct()
+    lonely_dims = dim.join(fact_keys, key, "left_anti")
+    return joined.unionByName(_null_columns(lonely_dims, columns, joined))

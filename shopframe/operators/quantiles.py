@@ -7,17 +7,11 @@ task. ``exact_quantiles`` instead
 1. counts each distinct value (partial aggregation, so a value repeated on a
    large share of the rows is one row per task) and stages that table in the
    shared work folder; this is the only pass over the input,
-2. range-partitions the distinct values and writes them with their
-   partition number to the shared work folder, which cuts the lineage and
-   fixes the assignment for every later step, even if a task is re-run,
-3. collects the per-partition totals (one small row per partition) and works
-   out which partitions hold the wanted ranks,
-4. ranks values with a running sum only inside those partitions.
-
-When the staged table shows that every group holds few distinct values (at
-most ``single_pass_distinct``, an exact count), the distinct values of each
-group are ranked in one window partition per group instead; that partition
-is bounded by the checked count.
+2. range-partitions the distinct values, about a million to a range, and writes
+   them with their range's number, which cuts the lineage and fixes the
+   assignment for every later step, even if a task is re-run,
+3. sums the rows of each range, which tells the ranges with the wanted ranks,
+4. ranks values with a running sum only inside those ranges.
 
 Quantiles interpolate linearly: sort the n values, q_p lies at 0-based
 position (n - 1) p between its two neighbours.
@@ -25,15 +19,17 @@ position (n - 1) p between its two neighbours.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType
 
 from shopframe.workspace import new_run_dir
 
+# Distinct values ranked by one task.
+RANGE_VALUES = 1_000_000
+
 
 def _values(df: DataFrame, value: str, groups: Sequence[str]) -> DataFrame:
     v = F.col(value).cast(DoubleType())
@@ -62,46 +58,13 @@ def value_counts_table(df: DataFrame, value: str, groups: Sequence[str] = ()) ->
     return spark.read.parquet(staged)
 
 
-def _few_distinct_quantiles(counts, probs, names, groups):
-    """Exact quantiles from staged value counts when every group has few distinct values.
-
-    The distinct values of a group (bounded by the caller's check) are ranked
-    with a running count in one window partition per group; the wanted ranks
-    are then read off in one aggregation.
-    """
-    whole = Window.partitionBy(*groups)
-    upto = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("_total", F.sum("_n").over(whole)).withColumn("_cum", F.sum("_n").over(upto))
-
-    def holds(rank):
-        return (F.col("_cum") - F.col("_n") < rank) & (rank <= F.col("_cum"))
-
-    aggs = []
-    for qi, p in enumerate(probs):
-        pos = (F.col("_total") - 1) * F.lit(float(p))
-        aggs += [
-            F.max(F.when(holds(F.floor(pos) + 1), F.col("_v"))).alias(f"_lo{qi}"),
-            F.max(F.when(holds(F.ceil(pos) + 1), F.col("_v"))).alias(f"_hi{qi}"),
-            F.max(pos - F.floor(pos)).alias(f"_frac{qi}"),
-        ]
-    found = ranked.groupBy(*groups).agg(*aggs)
-    return found.select(
-        *groups,
-        *[
-            _interpolate(F.col(f"_lo{qi}"), F.col(f"_hi{qi}"), F.col(f"_frac{qi}")).alias(name)
-            for qi, name in enumerate(names)
-        ],
-    )
-
-
 def exact_quantiles(
     df: DataFrame,
     value: str,
     probs: Sequence[float],
     names: Sequence[str],
     groups: Sequence[str] = (),
-    partitions: int | None = None,
-    single_pass_distinct: int = 100_000,
+    range_values: int = RANGE_VALUES,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group.
 
@@ -109,7 +72,7 @@ def exact_quantiles(
     the group columns and one DOUBLE column per name in ``names``.
     """
     counts = value_counts_table(df, value, groups)
-    return quantiles_from_counts(counts, probs, names, groups, partitions, single_pass_distinct)
+    return quantiles_from_counts(counts, probs, names, groups, range_values)
 
 
 def quantiles_from_counts(
@@ -117,79 +80,49 @@ def quantiles_from_counts(
     probs: Sequence[float],
     names: Sequence[str],
     groups: Sequence[str] = (),
-    partitions: int | None = None,
-    single_pass_distinct: int = 100_000,
+    range_values: int = RANGE_VALUES,
 ) -> DataFrame:
     """Exact interpolated quantiles from a staged value-counts table (see ``value_counts_table``)."""
     spark = counts.sparkSession
     groups = list(groups)
-    widest = counts.groupBy(*groups).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0]
-    if widest is None or widest <= single_pass_distinct:
-        return _few_distinct_quantiles(counts, probs, names, groups)
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = new_run_dir(spark, "quantiles")
     (
-        counts.repartitionByRange(max(partitions, 1), *groups, "_v")
+        counts.repartitionByRange(counts.count() // range_values + 1, *groups, "_v")
         .withColumn("_part", F.spark_partition_id())
         .write.parquet(staged)
     )
-    ranked = spark.read.parquet(staged)
-    totals = ranked.groupBy(*groups, "_part").agg(F.sum("_n").alias("_pn")).collect()
-
-    per_group: dict[tuple, list[tuple[int, int]]] = {}
-    for row in totals:
-        key = tuple(row[g] for g in groups)
-        per_group.setdefault(key, []).append((row["_part"], row["_pn"]))
-
-    targets = []
-    for key, parts in per_group.items():
-        parts.sort()
-        n = sum(pn for _, pn in parts)
-        for qi, p in enumerate(probs):
-            pos = (n - 1) * p
-            lo, hi = math.floor(pos), math.ceil(pos)
-            frac = pos - lo
-            for which, rank in (("lo", lo + 1), ("hi", hi + 1)):
-                before = 0
-                for part, pn in parts:
-                    if rank <= before + pn:
-                        targets.append((*key, part, rank - before, qi, which, frac))
-                        break
-                    before += pn
-
-    gtypes = {f.name: f.dataType for f in counts.schema.fields}
-    target_schema = StructType(
-        [StructField(g, gtypes[g], True) for g in groups]
-        + [
-            StructField("_part", LongType(), False),
-            StructField("_offset", LongType(), False),
-            StructField("_qi", LongType(), False),
-            StructField("_which", StringType(), False),
-            StructField("_frac", DoubleType(), False),
-        ]
-    )
-    # Two rows per group and probability: small by construction, so both
-    # frames below are broadcast whatever the size of the data.
-    target_df = spark.createDataFrame(targets, target_schema)
-    wanted = target_df.select(*groups, "_part").distinct()
-
-    window = Window.partitionBy(*groups, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    located = (
-        ranked.join(F.broadcast(wanted), [*groups, "_part"], "left_semi")
-        .withColumn("_cum", F.sum("_n").over(window))
-        .join(F.broadcast(target_df), [*groups, "_part"], "inner")
-        .where((F.col("_cum") - F.col("_n") < F.col("_offset")) & (F.col("_offset") <= F.col("_cum")))
-    )
-    pairs = located.groupBy(*groups, "_qi").agg(
-        F.max(F.when(F.col("_which") == "lo", F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("_which") == "hi", F.col("_v"))).alias("_hi"),
-        F.max("_frac").alias("_frac"),
+    values = spark.read.parquet(staged)
+
+    # One row per group and range: the rows before it and the group's rows.
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = values.groupBy(*groups, "_part").agg(F.sum("_n").alias("_rows"))
+    ranges = ranges.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))).withColumn(
+        "_total", F.sum("_rows").over(Window.partitionBy(*groups))
     )
-    interpolated = pairs.withColumn("_q", _interpolate(F.col("_lo"), F.col("_hi"), F.col("_frac")))
-    return interpolated.groupBy(*groups).agg(
-        *[F.max(F.when(F.col("_qi") == qi, F.col("_q"))).alias(name) for qi, name in enumerate(names)]
+    positions = [(F.col("_total") - 1) * F.lit(float(p)) for p in probs]
+    wanted = F.lit(False)
+    for pos in positions:
+        for rank in (F.floor(pos) + 1, F.ceil(pos) + 1):
+            wanted = wanted | ((F.col("_before") < rank) & (rank <= F.col("_before") + F.col("_rows")))
+    keys = [*groups, "_part"]
+    ranges = ranges.where(wanted).select(*[F.col(k).alias(f"_of_{k}") for k in keys], "_before", "_total")
+
+    same = F.lit(True)
+    for k in keys:
+        same = same & values[k].eqNullSafe(ranges[f"_of_{k}"])
+    upto = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = values.join(ranges, same).withColumn("_cum", F.col("_before") + F.sum("_n").over(upto))
+
+    def at(rank):
+        return F.max(F.when((F.col("_cum") - F.col("_n") < rank) & (rank <= F.col("_cum")), F.col("_v")))
+
+    found = ranked.groupBy(*groups).agg(
+        *[at(F.floor(pos) + 1).alias(f"_lo{qi}") for qi, pos in enumerate(positions)],
+        *[at(F.ceil(pos) + 1).alias(f"_hi{qi}") for qi, pos in enumerate(positions)],
+        *[F.max(pos - F.floor(pos)).alias(f"_frac{qi}") for qi, pos in enumerate(positions)],
     )
+    quantiles = [_interpolate(*(F.col(f"_{part}{qi}") for part in ("lo", "hi", "frac"))) for qi in range(len(probs))]
+    return found.select(*groups, *[q.alias(name) for q, name in zip(quantiles, names)])
 
 
 def approx_quantiles(

@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.operators.batches import broken_rows, read_marker, resolve_batches, write_marker
@@ -44,11 +44,15 @@ def stored_hits(proposed: DataFrame, column: str, stored: DataFrame, stored_colu
 
 
 def repeats_in_batch(proposed: DataFrame, column: str) -> DataFrame:
-    """``proposed`` with ``_rep_<column>`` true where its non-NULL value occurs on another row
-    of the same batch (a window over one batch's rows, so no join back)."""
-    per_value = Window.partitionBy("batch_id", column)
-    col = F.col(column)
-    return proposed.withColumn(f"_rep_{column}", col.isNotNull() & (F.count(F.lit(1)).over(per_value) > 1))
+    """``proposed`` with ``_rep_<column>`` true where its non-NULL value occurs on another row of the same batch.
+
+    Repeats are counted by an aggregation, so one value on most of a batch's rows reaches no single task.
+    """
+    counts = proposed.where(F.col(column).isNotNull()).groupBy("batch_id", column).agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = counts.where("_rows > 1").select("batch_id", column, F.lit(True).alias(f"_rep_{column}"))
+    return proposed.join(repeated, ["batch_id", column], "left").withColumn(
+        f"_rep_{column}", F.coalesce(F.col(f"_rep_{column}"), F.lit(False))
+    )
 
 
 def _ref(prefix: str) -> F.Column:

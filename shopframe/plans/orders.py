@@ -354,8 +354,8 @@ CUSTOMER_ORDERS_FULL_SQL = (
 
 
 def customer_orders_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Q22, union form: distinct rows of the left and the right join."""
-    return customer_orders_left(spark, data_dir).unionByName(customer_orders_right(spark, data_dir)).distinct()
+    """Q22, union form: distinct rows of the left and the right join, which are those of the full join."""
+    return customer_orders_full(spark, data_dir).distinct()
 
 
 CUSTOMER_ORDERS_UNION_SQL = f"{CUSTOMER_ORDERS_LEFT_SQL} UNION {CUSTOMER_ORDERS_RIGHT_SQL}"

@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shopframe.sources.schemas import SHOP_ORDERS
 from shopframe.sources.tables import read_table
@@ -21,11 +22,13 @@ from shopframe.workspace import new_run_dir
 
 YEAR_COLUMN = "order_year"
 
+# Rows to a written file, on average, so that a file stays one task's work as the table grows.
+FILE_ROWS = 2_000_000
+
 
 def write_by_year(df: DataFrame, date_col: str, path: str, year_col: str = YEAR_COLUMN, files: int | None = None) -> None:
     """Write ``df`` to ``path`` in one folder per year of ``date_col`` (NULL dates included)."""
-    spark = df.sparkSession
-    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = files or df.count() // FILE_ROWS + 1
     # A hash of the whole row breaks ties between equal dates, so one busy day
     # is spread over several tasks; it is deterministic, so a re-run task
     # receives the same rows.
@@ -40,13 +43,20 @@ def write_by_year(df: DataFrame, date_col: str, path: str, year_col: str = YEAR_
 
 
 def read_date_range(
-    spark: SparkSession, path: str, date_col: str, lo: dt.date, hi: dt.date, year_col: str = YEAR_COLUMN
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    date_col: str,
+    lo: dt.date,
+    hi: dt.date,
+    year_col: str = YEAR_COLUMN,
 ) -> DataFrame:
     """Rows of a year-laid-out table with ``lo <= date_col <= hi``, the year column dropped.
 
-    The year filter prunes folders; the date filter is pushed into the scan.
+    The year filter prunes folders; the date filter is pushed into the scan. ``schema`` is the table's,
+    so a table without rows, and so without files, reads as empty.
     """
-    df = spark.read.parquet(path)
+    df = spark.read.schema(StructType([*schema.fields, StructField(year_col, IntegerType())])).parquet(path)
     return df.where(F.col(year_col).between(lo.year, hi.year) & F.col(date_col).between(lo, hi)).drop(year_col)
 
 
@@ -59,7 +69,7 @@ def orders_date_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "orders_date_layout") + "/shop_orders"
     write_by_year(read_table(spark, data_dir, "shop_orders"), "order_date", path)
     lo, hi = LAYOUT_RANGE
-    return read_date_range(spark, path, "order_date", lo, hi).select(*[f.name for f in SHOP_ORDERS.fields])
+    return read_date_range(spark, path, SHOP_ORDERS, "order_date", lo, hi).select(*[f.name for f in SHOP_ORDERS.fields])
 
 
 ORDERS_DATE_LAYOUT_SQL = (

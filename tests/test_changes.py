@@ -241,41 +241,42 @@ def test_no_proposals_change_nothing(spark):
     assert changes.stock_update(spark, folder).count() == len(tables["shop_products"])
 
 
-def test_order_transaction_commits_or_changes_nothing(spark):
-    """Order 1011 for customer 102 with one unit each of products 206 and 208 is
-    applied whole; the same order for unknown customer 999 changes nothing."""
+def test_orders_of_a_batch_are_added_whole_or_not_at_all(spark):
+    """A garden shop's batch of two orders lowers the stock by every line; a batch in which one of
+    two orders names an unknown customer adds neither."""
     import datetime as dt
     from decimal import Decimal
 
-    day = dt.date(2024, 12, 30)
+    day, none = dt.date(2024, 12, 29), Decimal("0.00")
+    spade, hose = Decimal("18.40"), Decimal("27.95")
     # Made-up customers, products and orders for the test.
     tables = {
-        "shop_customers": [(102, "Asha", "Rao", "asha@example.org", "Pune", "MH", day, True)],
-        "shop_products": [
-            (206, "Phone", "Electronics", "B", Decimal("1299.00"), 10),
-            (208, "Case", "Electronics", "B", Decimal("299.00"), 5),
-        ],
-        "shop_orders": [(1001, 102, day, "Delivered", Decimal("10.00"))],
-        "shop_order_items": [(5001, 1001, 206, 1, Decimal("1299.00"), Decimal("0.00"))],
+        "shop_customers": [(k, "F", f"L{k}", f"{k}@garden.example", "Lund", "SE", day, True) for k in (31, 32)],
+        "shop_products": [(4, "Spade", "Tools", "G", spade, 50), (5, "Hose", "Water", "G", hose, 20)],
+        "shop_orders": [(70, 32, day, "Shipped", hose)],
+        "shop_order_items": [(900, 70, 5, 1, hose, none)],
         "new_orders": [
-            (1, 1, 1011, 102, day, "Pending", Decimal("1598.00")),
-            (2, 2, 1012, 999, day, "Pending", Decimal("1598.00")),
+            (1, 10, 71, 31, day, "Pending", spade),
+            (2, 10, 72, 32, day, "Pending", hose),
+            (3, 11, 73, 31, day, "Pending", spade),
+            (4, 11, 74, 33, day, "Pending", spade),
         ],
         "new_order_items": [
-            (3, 1, 5016, 1011, 206, 1, Decimal("1299.00"), Decimal("0.00")),
-            (4, 1, 5017, 1011, 208, 1, Decimal("299.00"), Decimal("0.00")),
-            (5, 2, 5018, 1012, 206, 1, Decimal("1299.00"), Decimal("0.00")),
-            (6, 2, 5019, 1012, 208, 1, Decimal("299.00"), Decimal("0.00")),
+            (5, 10, 901, 71, 4, 3, spade, none),
+            (6, 10, 902, 72, 5, 2, hose, none),
+            (7, 10, 903, 72, 4, 6, spade, none),
+            (8, 11, 904, 73, 5, 8, hose, none),
+            (9, 11, 905, 74, 4, 1, spade, none),
         ],
     }
     folder = tempfile.mkdtemp(prefix="transaction-")
     _write_tables(spark, folder, tables)
     result = changes.run_order_batches(spark, folder, folder + "/state")
     outcome = {r["batch_id"]: tuple(r) for r in result.outcomes(spark).collect()}
-    assert outcome == {1: (1, True, 1, 2, 0), 2: (2, False, 0, 0, 1)}
-    assert sorted(r["order_id"] for r in result.orders(spark).collect()) == [1001, 1011]
-    assert sorted(r["item_id"] for r in result.items(spark).collect()) == [5001, 5016, 5017]
-    assert {r["product_id"]: r["stock_qty"] for r in result.products(spark).collect()} == {206: 9, 208: 4}
+    assert outcome == {10: (10, True, 2, 3, 0), 11: (11, False, 0, 0, 1)}
+    assert sorted(r["order_id"] for r in result.orders(spark).collect()) == [70, 71, 72]
+    assert sorted(r["item_id"] for r in result.items(spark).collect()) == [900, 901, 902, 903]
+    assert {r["product_id"]: r["stock_qty"] for r in result.products(spark).collect()} == {4: 41, 5: 18}
 
 
 def sequential_customer_outcomes(data_dir):

@@ -21,18 +21,17 @@ def test_matches_sql(spark, name, folder, sf01, odd):
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 
 
-def test_built_cases(spark):
-    # Made-up customers and products for the test.
-    stored = spark.createDataFrame(
-        [(102, "a@x.org"), (103, "taken@x.org"), (104, "")], "customer_id long, email string"
+def test_audits_report_exactly_the_broken_rows(spark):
+    # Made-up members, fees and visits of a climbing hall for the test.
+    members = spark.createDataFrame([(1, "ava@hall.example"), (2, ""), (3, None)], "member long, email string")
+    joining = spark.createDataFrame(
+        [(11, 1, "ava@hall.example"), (12, 1, "Ava@hall.example"), (13, 1, None), (14, 2, ""), (15, 2, "bo@hall.example"),
+         (16, 2, "bo@hall.example"), (17, 3, "bo@hall.example")],
+        "request_id long, batch_id long, email string",
     )
-    proposed = spark.createDataFrame(
-        [(1, 1, 109, "taken@x.org"), (2, 1, 110, "TAKEN@x.org"), (3, 2, 111, ""), (4, 3, 112, None)],
-        "request_id long, batch_id long, customer_id long, email string",
-    )
-    hits = unique_violations(proposed, "email", existing=stored, within=["batch_id"])
-    assert sorted(r.request_id for r in hits.collect()) == [1, 3]
-    products = spark.createDataFrame([(206, 1299.0), (209, -50.0), (210, None)], "product_id long, unit_price double")
-    assert [r.product_id for r in check_violations(products, "unit_price > 0").collect()] == [209]
-    orders = spark.createDataFrame([(1011, 999), (1012, None), (1013, 102)], "order_id long, customer_id long")
-    assert [r.order_id for r in orphans(orders, "customer_id", stored, "customer_id").collect()] == [1011]
+    repeated = unique_violations(joining, "email", existing=members, within=["batch_id"])
+    assert sorted(r.request_id for r in repeated.collect()) == [11, 14, 15, 16]
+    fees = spark.createDataFrame([("day", 12), ("guest", 0), ("error", -4), ("open", None)], "kind string, fee int")
+    assert [r.kind for r in check_violations(fees, "fee >= 0").collect()] == ["error"]
+    visits = spark.createDataFrame([("mon", 2), ("tue", 8), ("wed", None)], "day string, member long")
+    assert [r.day for r in orphans(visits, "member", members, "member").collect()] == ["tue"]

@@ -18,20 +18,20 @@ def _values(spark, values, dtype="double"):
     return spark.createDataFrame([(v,) for v in values], f"v {dtype}")
 
 
-@pytest.mark.parametrize("single_pass", [0, 100_000])
-def test_quartiles_interpolate(spark, single_pass):
+@pytest.mark.parametrize("range_values", [1, 1_000_000])
+def test_quartiles_interpolate(spark, range_values):
     df = _values(spark, [4.0, 1.0, 3.0, 2.0])
-    row = exact_quantiles(df, "v", (0.25, 0.5, 0.75), ["a", "b", "c"], single_pass_distinct=single_pass).first()
+    row = exact_quantiles(df, "v", (0.25, 0.5, 0.75), ["a", "b", "c"], range_values=range_values).first()
     assert (row["a"], row["b"], row["c"]) == (1.75, 2.5, 3.25)
 
 
-@pytest.mark.parametrize("partitions,single_pass", [(1, 0), (3, 0), (8, 0), (8, 100_000)])
-def test_quartiles_agree_with_sorting(spark, partitions, single_pass):
+@pytest.mark.parametrize("range_values", [7, 50, 400, 1_000_000])
+def test_quartiles_agree_with_sorting(spark, range_values):
     values = [float((i * 37) % 101) for i in range(500)] + [7.0] * 300 + [None, float("nan")]
     df = _values(spark, values)
     probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
     got = exact_quantiles(
-        df, "v", probs, [f"q{i}" for i in range(len(probs))], partitions=partitions, single_pass_distinct=single_pass
+        df, "v", probs, [f"q{i}" for i in range(len(probs))], range_values=range_values
     ).first()
     assert got is not None
     clean = sorted(v for v in values if v is not None and not math.isnan(v))
@@ -42,16 +42,16 @@ def test_quartiles_agree_with_sorting(spark, partitions, single_pass):
         assert got[f"q{i}"] == pytest.approx(want)
 
 
-@pytest.mark.parametrize("single_pass", [0, 100_000])
-def test_grouped_quartiles_and_empty_groups(spark, single_pass):
+@pytest.mark.parametrize("range_values", [1, 1_000_000])
+def test_grouped_quartiles_and_empty_groups(spark, range_values):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 5.0), ("c", None)], "g string, v double")
-    got = exact_quantiles(df, "v", (0.5,), ["m"], groups=["g"], single_pass_distinct=single_pass)
+    got = exact_quantiles(df, "v", (0.5,), ["m"], groups=["g"], range_values=range_values)
     assert {r["g"]: r["m"] for r in got.collect()} == {"a": 1.5, "b": 5.0}
 
 
-def test_many_distinct_values_take_the_distributed_path(spark):
+def test_values_are_ranked_across_many_ranges(spark):
     df = spark.range(5000).select((F.col("id") * 1.5).alias("v"))
-    got = exact_quantiles(df, "v", (0.5,), ["m"], single_pass_distinct=100).first()
+    got = exact_quantiles(df, "v", (0.5,), ["m"], range_values=100).first()
     assert got["m"] == 2499.5 * 1.5
 
 

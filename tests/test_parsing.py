@@ -38,9 +38,9 @@ def python_date(text):
 
 def test_number_rule_on_generated_text(spark):
     rnd = random.Random(7)
-    alphabet = "0123456789" * 3 + ".eE+- $,dNa\t"
+    alphabet = "0123456789" * 3 + ".eE+- $,dNa\t\n\r\u2028"
     texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 9))) for _ in range(3000)]
-    texts += ["1e400", "-1e400", " 12 ", "٣", "1_000", None]
+    texts += ["12.5\n", "12.5\r\n", "12.5\u2028", "1e400", "-1e400", " 12 ", "٣", "1_000", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(number_from_text("t")).collect()]
     assert got == [python_number(t) for t in texts]
@@ -55,7 +55,7 @@ def test_date_rule_on_generated_text(spark):
         y = str(rnd.choice([1999, 2000, 2023, 2024, 2100, 999]))
         sep = rnd.choice(["/", "/", "/", "-"])
         texts.append(f"{m}{sep}{d}/{y}")
-    texts += ["2/29/2024", "2/29/2023", "02/29/2000", "2/29/1900", None, "", "1/1/20240"]
+    texts += ["2/29/2024", "2/29/2023", "02/29/2000", "2/29/1900", None, "", "1/1/20240", "1/1/2024\n"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(us_date("t")).collect()]
     assert got == [python_date(t) for t in texts]

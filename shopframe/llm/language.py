@@ -123,8 +123,8 @@ def _example_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         counts = [ngram_counts(text.as_py()) for text in batch.column(1)]
         at = [np.flatnonzero(c) for c in counts]
-        arrays = [batch.column(0), pa.array(at, pa.list_(pa.int64()))]
-        arrays.append(pa.array([c[a] for c, a in zip(counts, at, strict=True)], pa.list_(pa.int64())))
+        found = [c[a] for c, a in zip(counts, at, strict=True)]
+        arrays = [batch.column(0), *(pa.array(x, pa.list_(pa.int32())) for x in (at, found))]
         yield pa.RecordBatch.from_arrays(arrays, ["lang", "at", "counts"])
 
 
@@ -151,14 +151,16 @@ def fit_language_model(labelled: DataFrame, sample: int = SAMPLE) -> LanguageMod
     shares = spark.createDataFrame([(k, min(1.0, sample / n)) for k, n in sizes.items()], "lang string, share double")
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
     chosen = labelled.join(F.broadcast(shares), "lang").where(chance < F.col("share")).select("lang", "text")
-    rows = chosen.mapInArrow(_example_counts, "lang string, at array<long>, counts array<long>").toPandas()
+    rows = chosen.mapInArrow(_example_counts, "lang string, at array<int>, counts array<int>").toArrow()
 
     languages = sorted(sizes)
     examples = []
-    for lang, at, counts in zip(rows["lang"], rows["at"], rows["counts"], strict=True):
-        dense = np.zeros(FEATURES, np.int64)
-        dense[at] = counts
-        examples.append((*_features(dense, idf), languages.index(lang)))
+    for lang, at, counts in zip(*rows.columns, strict=True):
+        dense = np.zeros(FEATURES, np.int32)
+        dense[at.values.to_numpy()] = counts.values.to_numpy()
+        at, values = _features(dense, idf)
+        examples.append((at.astype(np.int32), values.astype(np.float32), languages.index(lang.as_py())))
+    del rows
     checked = examples[::10] if len(examples) >= 100 else examples
     fitted = [e for k, e in enumerate(examples) if k % 10] if len(examples) >= 100 else examples
     weights = fit_ftrl(fitted, len(languages))

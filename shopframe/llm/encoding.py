@@ -10,8 +10,8 @@ that does not hold, are encoded whole.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
-from struct import pack
 from unicodedata import is_normalized
 
 import numpy as np
@@ -19,6 +19,9 @@ import numpy as np
 #: Words kept per worker before the least recent half is forgotten; about 150 bytes each.
 CACHE_WORDS = 200_000
 
+#: Punctuation that may end a word; the apostrophe isn't among it, since "'s" and its like are pieces of their own.
+MARKS = ".,;:!?*$%&#)\"-"
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder`` or, by default, in the folder TOKENIZER_DIR names."""
@@ -44,29 +47,46 @@ class _Words(dict):
         self._tokenizer, self._prefix, self._fold = tokenizer, prefix, fold_case
         self._model = tokenizer.model.tokenize
         self._letters = _byte_letters()
+        self._printed_prefix = self._print(prefix)
         self._older: dict[str, bytes] = {}
-        self._marks = {m: self._whole("a" + m)[4:] for m in ".,"}
-        if any(self._whole("a" + m)[:4] != self._whole("a") for m in ".,"):
-            self._marks = {}
+        self._tails: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _print(self, text: str) -> str:
+        """How the vocabulary prints ``text``; ASCII letters print as themselves."""
+        return text.encode().decode("latin-1").translate(self._letters)
+
     @staticmethod
     def _folds_by_letter(word: str) -> bool:
         """Whether lower() equals normalising and then lowering letter by letter, as the files do."""
         low = word.lower()
         return len(low) == len(word) and "\u03a3" not in word and is_normalized("NFC", word + low)
 
+    def _tail(self, marks: str) -> bytes:
+        """The ids of punctuation that follows a letter; the split patterns always part the two."""
+        ids = self._tails.get(marks)
+        if ids is None:
+            ids = self._whole("a" + marks)[4:]
+            if len(marks) <= 3:
+                self._tails[marks] = ids
+        return ids
+
     def _encode(self, word: str) -> bytes:
-        if word.isalpha() and (not self._fold or word.isascii() or self._folds_by_letter(word)):
-            text = self._prefix + (word.lower() if self._fold else word)
-            if not text.isascii() or self._prefix:
-                text = text.encode().decode("latin-1").translate(self._letters)
-            ids = [t.id for t in self._model(text)]
-            return pack(f"<{len(ids)}I", *ids)
-        if word[-1:] in self._marks and word[:-1].isalpha():
-            return self[word[:-1]] + self._marks[word[-1]]
+        if word.isalpha():
+            if word.isascii():
+                text = self._printed_prefix + (word.lower() if self._fold else word)
+            elif not self._fold:
+                text = self._printed_prefix + self._print(word)
+            elif self._folds_by_letter(word):
+                text = self._print(word.lower())
+            else:
+                return self._whole(word)
+            return array("I", [t.id for t in self._model(text)]).tobytes()
+        stem = word.rstrip(MARKS)
+        if len(stem) < len(word) and stem.isalpha():
+            return self[stem] + self._tail(word[len(stem) :])
         if not self._fold and (not word or not word.isprintable()):
             raise _WhiteSpaceRun
         return self._whole(self._prefix + word)

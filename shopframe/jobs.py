@@ -6,13 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopframe.plans import changes, constraints, listings, orders, reports, sales
+from shopframe.plans import behaviour, changes, constraints, listings, orders, reports, sales
 from shopframe.sources import catalog, layout
 from shopframe.streaming import sales_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (sales, orders, listings, constraints, changes, reports, catalog, layout, sales_stream)
+_MODULES = (sales, behaviour, orders, listings, constraints, changes, reports, catalog, layout, sales_stream)
 
 # Functions of (spark, data_dir) that are jobs, by module.
 _NAMES = {
@@ -23,6 +23,7 @@ _NAMES = {
         "sales_validation_summary", "top_products_by_sales", "top_customers_by_sales", "top_cities_by_profit",
         "top_products_by_profit", "top_categories_by_sales", "monthly_sales_trend",
     ],
+    behaviour: ["customer_retention", "customer_value_segments", "products_bought_together"],
     orders: [
         "customers_scan", "customer_names", "distinct_categories", "orders_delivered",
         "products_category_above", "customers_joined_in_state", "orders_active_in_period", "orders_on_date",
@@ -36,7 +37,7 @@ _NAMES = {
         "describe_numeric_approx", "describe_rating", "coerce_prices", "fill_missing", "duplicate_row_count",
         "drop_duplicate_rows", "clean_listings", "price_difference", "popularity_metric", "feature_preview",
         "rating_price_preview", "top_categories", "rating_histogram", "price_box_stats",
-        "price_box_stats_approx", "price_outliers", "listing_analysis",
+        "price_box_stats_approx", "price_outliers", "listing_analysis", "category_market_report",
     ],
     constraints: [
         "primary_key_audit", "unique_violations", "not_null_violations", "check_violations",
@@ -45,6 +46,7 @@ _NAMES = {
     changes: [
         "order_batch_apply", "order_batches_resume", "customer_checked_insert", "stock_update",
         "customer_insert_outcomes", "order_batch_next_orders", "order_batch_next_items", "order_batch_next_products",
+        "order_batch_next_tables",
     ],
     reports: ["sales_analysis_report", "order_schema_report"],
     catalog: ["sales_import", "table_inventory"],

@@ -355,6 +355,29 @@ def order_batch_next_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_order_batches(spark, data_dir, new_run_dir(spark, "order_batch_next_products")).products(spark)
 
 
+def order_batch_next_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, order lines and products after the proposed order batches, in one table from one run.
+
+    ``table_name`` says whose row it is and ``row_key`` is its key there; columns a table lacks are NULL.
+    """
+    after = run_order_batches(spark, data_dir, new_run_dir(spark, "order_batch_next_tables"))
+    columns = [
+        "order_id", "customer_id", "order_date", "status", "total_amount", "product_id", "quantity",
+        "unit_price", "discount_pct", "product_name", "category", "brand", "stock_qty",
+    ]
+
+    def named(name: str, table: DataFrame, key: str) -> DataFrame:
+        own = [c for c in columns if c in table.columns]
+        return table.select(F.lit(name).alias("table_name"), F.col(key).alias("row_key"), *own)
+
+    return (
+        named("orders", after.orders(spark), "order_id")
+        .unionByName(named("items", after.items(spark), "item_id"), allowMissingColumns=True)
+        .unionByName(named("products", after.products(spark), "product_id"), allowMissingColumns=True)
+        .select("table_name", "row_key", *columns)
+    )
+
+
 # ------------------------------------------------------------------ stock
 
 def stock_update(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopframe.operators import cleaning, profiling
 from shopframe.operators.aggregates import value_counts
@@ -231,6 +233,39 @@ TOP_CATEGORIES_SQL = (
 DESCRIBE_RATING_SQL = _describe_sql(f"({CLEAN_LISTINGS_SQL})", ["rating"])
 
 
+def category_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: its size, its ratings and how far prices are cut.
+
+    Spellings that differ in outer spaces or in the case of A to Z are one
+    category. Prices are parsed, nothing is filled, whole-row copies count once.
+    """
+    category = F.translate(F.trim("category"), ascii_uppercase, ascii_lowercase)
+    rating = F.when(~F.isnan("rating"), F.col("rating"))
+    initial, final = F.col("initial_price"), F.col("final_price")
+    discount = F.when((final >= 0) & (final < initial), (initial - final) / initial)
+    return (
+        cleaning.drop_duplicates(coerce_prices(spark, data_dir))
+        .groupBy(category.alias("category"))
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.coalesce(F.sum("ratings_count"), F.lit(0)).cast("bigint").alias("total_ratings"),
+            F.avg(rating).alias("average_rating"),
+            F.count(discount).alias("discounted"),
+            F.avg(discount).alias("average_discount"),
+        )
+    )
+
+
+CATEGORY_MARKET_REPORT_SQL = (
+    f"SELECT translate(trim(category, ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS category, count(*) AS listings, "
+    "CAST(coalesce(sum(ratings_count), 0) AS BIGINT) AS total_ratings, "
+    "avg(rating) FILTER (WHERE NOT isnan(rating)) AS average_rating, "
+    "count(*) FILTER (WHERE final_price >= 0 AND final_price < initial_price) AS discounted, "
+    "avg((initial_price - final_price) / initial_price) FILTER (WHERE final_price >= 0 AND final_price < initial_price) "
+    f"AS average_discount FROM (SELECT DISTINCT * FROM ({COERCE_PRICES_SQL})) GROUP BY 1"
+)
+
+
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten equal-width bins of the cleaned rating with edges and counts."""
     return profiling.histogram(cleaned_listings(spark, data_dir), "rating", 10)

@@ -353,6 +353,8 @@ def run_listing_analysis(spark: SparkSession, data_dir: str, output_dir: str) ->
     # Copies removed = rows before minus rows after; both counts come from
     # Parquet row-group metadata, so no second shuffle over every column runs.
     duplicates_removed = raw.count() - cleaned.count()
+    removed = spark.range(1).select(F.lit(duplicates_removed).cast("bigint").alias("duplicate_rows"))
+    removed.write.parquet(f"{output_dir}/reports/duplicates_removed")
 
     reports = {
         "profile": lambda: profile,

@@ -5,8 +5,9 @@ The sales report computes every grouped total of the script from one scan:
 a ``groupingSets`` aggregation over the dimensions (category, region,
 segment, product, customer, city, month, and the grand total) aggregates
 partially before its single shuffle. That result is small (one row per
-group), is written once to the run folder, and every section of the report
-is read from it.
+group), is written once to the run folder, and every section of totals
+is read from it. The lines that the script's filters list come whole from one
+more scan, and its repeated order ids from another.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ from pyspark.sql.types import DecimalType, DoubleType, IntegerType, StringType
 
 from shopframe.plans import changes, constraints, orders, sales
 from shopframe.sources import layout
+from shopframe.sources.schemas import SALES_RECORDS
 from shopframe.workspace import new_run_dir
 
-REPORT_COLUMNS = ["section", "item", "key", "value", "ratio", "rank"]
 DIMENSIONS = ["category", "region", "segment", "product_name", "customer_name", "city", "month"]
 
 def sales_filters() -> dict:
-    """Row filters of the sales script, counted in the same scan as the totals."""
+    """Row filters of the sales script."""
     return {
         "sales_in_region": F.col("region") == sales.REGION,
         "sales_in_category": F.col("category") == sales.CATEGORY,
@@ -43,7 +44,7 @@ def _gid(dim: str | None) -> int:
     return full - (1 << (len(DIMENSIONS) - 1 - DIMENSIONS.index(dim)))
 
 
-def _rows(df: DataFrame, section: str, item: str, key=None, value=None, ratio=None, rank=None) -> DataFrame:
+def _rows(df: DataFrame, section: str, item, key=None, value=None, ratio=None, rank=None, line=None) -> DataFrame:
     return df.select(
         F.lit(section).alias("section"),
         F.lit(item).alias("item"),
@@ -51,12 +52,12 @@ def _rows(df: DataFrame, section: str, item: str, key=None, value=None, ratio=No
         (value if value is not None else F.lit(None)).cast(DecimalType(38, 4)).alias("value"),
         (ratio if ratio is not None else F.lit(None)).cast(DoubleType()).alias("ratio"),
         (rank if rank is not None else F.lit(None)).cast(IntegerType()).alias("rank"),
+        (line if line is not None else F.lit(None)).cast(SALES_RECORDS).alias("line"),
     )
 
 
 def sales_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Run the sales analysis script over ``data_dir``; store its totals under ``output_dir``."""
-    filters = sales_filters()
     base = sales.with_order_day(sales.sales_records(spark, data_dir)).withColumn("month", F.month("order_day"))
     grouped = base.groupingSets([[d] for d in DIMENSIONS] + [[]], *DIMENSIONS).agg(
         F.grouping_id().alias("gid"),
@@ -65,7 +66,6 @@ def sales_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
         F.count("sales").alias("sales_n"),
         F.sum("profit").alias("profit"),
         F.sum("quantity").alias("quantity"),
-        *[F.count_if(cond).alias(name) for name, cond in filters.items()],
     )
     grouped.write.parquet(f"{output_dir}/totals")
     totals = spark.read.parquet(f"{output_dir}/totals")
@@ -80,11 +80,14 @@ def sales_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
         return _rows(ranked, "top", item, key=F.col(d), value=F.col(measure), rank=F.row_number().over(order))
 
     grand = dim(None)
-    validation = sales.sales_validation_summary(spark, data_dir)
+    null_checks = sales.sales_null_checks(spark, data_dir)
+    line = F.struct(*SALES_RECORDS.fieldNames())
+    passed = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in sales_filters().items()]))
+    filtered = base.select("row_id", line.alias("line"), F.explode(passed).alias("filter"))
     parts = [
-        _rows(sales.sales_preview(spark, data_dir), "explore", "preview", key=F.col("row_id")),
+        _rows(sales.sales_preview(spark, data_dir), "explore", "preview", key=F.col("row_id"), line=line),
         _rows(grand, "explore", "total_records", value=F.col("lines")),
-        *[_rows(grand, "filter", name, value=F.col(name)) for name in filters],
+        _rows(filtered, "filter", F.col("filter"), key=F.col("row_id"), line=F.col("line")),
         _rows(dim("category"), "aggregate", "category_sales", key=F.col("category"), value=F.col("sales")),
         _rows(
             dim("region"), "aggregate", "region_average_sales", key=F.col("region"),
@@ -97,7 +100,11 @@ def sales_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
         top("city", "profit", 5, "top_cities_by_profit"),
         top("product_name", "profit", 10, "top_products_by_profit"),
         _rows(dim("month"), "trend", "monthly_sales", key=F.col("month"), value=F.col("sales")),
-        *[_rows(validation, "validation", c, value=F.col(c)) for c in validation.columns],
+        *[_rows(null_checks, "validation", c, value=F.col(c)) for c in null_checks.columns],
+        _rows(
+            sales.repeated_order_ids(spark, data_dir), "validation", "repeated_order_ids",
+            key=F.col("order_id"), value=F.col("duplicate_count"),
+        ),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -106,7 +113,7 @@ def sales_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
 
 
 def sales_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole sales analysis script as one long report table (section, item, key, value)."""
+    """The whole sales analysis script as one long table: section, item, key and value, ratio or whole sales line."""
     return sales_report(spark, data_dir, new_run_dir(spark, "sales_analysis_report"))
 
 

@@ -36,5 +36,7 @@ def test_listing_analysis_stores_cleaned_table_and_reports(spark, odd):
     assert_same(cleaned, duck(odd), listings.CLEAN_LISTINGS_SQL)
     dup = duck(odd).execute(listings.DUPLICATE_ROW_COUNT_SQL).fetchall()[0][0]
     assert result.duplicates_removed == dup
+    stored = spark.read.parquet(f"{result.output_dir}/reports/duplicates_removed")
+    assert stored.first()["duplicate_rows"] == dup
     assert result.profile.count() == 12 and result.top_categories.count() == 10
     assert result.rating_histogram.count() == 10 and result.price_box.count() == 1

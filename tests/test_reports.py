@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+from collections import Counter
 
 from shopframe.plans import reports, sales
 
 
 def test_sales_report_agrees_with_single_queries(spark, odd):
-    rep = reports.sales_analysis_report(spark, odd).collect()
     by_item = {}
-    for r in rep:
+    for r in reports.sales_analysis_report(spark, odd).collect():
         by_item.setdefault(r["item"], []).append(r)
-    assert len(by_item["preview"]) == 10
-    assert by_item["total_records"][0]["value"] == sales.total_records(spark, odd).first()[0]
-    assert by_item["sales_in_region"][0]["value"] == sales.sales_in_region(spark, odd).count()
-    assert by_item["sales_in_period"][0]["value"] == sales.sales_in_period(spark, odd).count()
-    cat = {r["category"]: r["total_sales"] for r in sales.category_sales(spark, odd).collect()}
-    assert {r["key"]: r["value"] for r in by_item["category_sales"]} == cat
-    top = [(r["product_name"], r["total_sales"]) for r in sales.top_products_by_sales(spark, odd).collect()]
-    got = sorted(by_item["top_products_by_sales"], key=lambda r: r["rank"])
-    assert [(r["key"], r["value"]) for r in got] == top
-    months = {r["month"]: r["total_sales"] for r in sales.monthly_sales(spark, odd).collect()}
-    assert {(int(r["key"]) if r["key"] else None): r["value"] for r in by_item["monthly_sales"]} == months
-    v = sales.sales_validation_summary(spark, odd).first()
-    assert by_item["repeated_order_ids"][0]["value"] == Decimal(v["repeated_order_ids"])
+
+    def answer(job):
+        return [tuple(r) for r in getattr(sales, job)(spark, odd).collect()]
+
+    lines = {tuple(r) for r in sales.sales_records(spark, odd).collect()}
+    preview = by_item.pop("preview")
+    assert len(preview) == 10 and all(tuple(r["line"]) in lines for r in preview)
+    for job in ("sales_in_region", "sales_in_category", "sales_above", "sales_at_loss", "sales_in_period"):
+        assert Counter(tuple(r["line"]) for r in by_item.pop(job, [])) == Counter(answer(job)), job
+    for job in ("category_sales", "segment_line_count", "category_quantity", "repeated_order_ids", "monthly_sales"):
+        want = {(None if k is None else str(k)): v for k, v in answer(job)}
+        assert {r["key"]: r["value"] for r in by_item.pop(job)} == want, job
+    for job in ("top_products_by_sales", "top_customers_by_sales", "top_cities_by_profit", "top_products_by_profit"):
+        ranked = sorted(by_item.pop(job), key=lambda r: r["rank"])
+        assert [(r["key"], r["value"]) for r in ranked] == answer(job), job
+    assert {r["key"]: r["ratio"] for r in by_item.pop("region_average_sales")} == dict(answer("region_average_sales"))
+    assert by_item.pop("total_records")[0]["value"] == answer("total_records")[0][0]
+    assert (by_item.pop("null_sales")[0]["value"], by_item.pop("null_profit")[0]["value"]) == answer("sales_null_checks")[0]
+    assert not by_item
 
 
 def test_order_report_lists_every_question(spark, sf001):

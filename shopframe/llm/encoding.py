@@ -16,8 +16,8 @@ from unicodedata import is_normalized
 
 import numpy as np
 
-#: Words kept per worker before the least recent half is forgotten; about 150 bytes each.
-CACHE_WORDS = 200_000
+#: Words kept per worker before the older ones are forgotten; about 270 bytes each.
+CACHE_WORDS = 400_000
 
 #: Punctuation that may end a word; the apostrophe isn't among it, since "'s" and its like are pieces of their own.
 MARKS = ".,;:!?*$%&#)\"-"

@@ -58,9 +58,15 @@ class _Words(dict):
         """How the vocabulary prints ``text``; ASCII letters print as themselves."""
         return text.encode().decode("latin-1").translate(self._letters)
 
-    @staticmethod
-    def _folds_by_letter(word: str) -> bool:
-        """Whether lower() equals normalising and then lowering letter by letter, as the files do."""
+    def _is_letters(self, word: str) -> bool:
+        """Whether the split patterns see ``word`` as one run of letters, also once it is folded.
+
+        Folding must equal lower(): the files normalise first and then lower letter by letter.
+        """
+        if not word.isalpha():
+            return False
+        if word.isascii() or not self._fold:
+            return True
         low = word.lower()
         return len(low) == len(word) and "\u03a3" not in word and is_normalized("NFC", word + low)
 
@@ -74,18 +80,12 @@ class _Words(dict):
         return ids
 
     def _encode(self, word: str) -> bytes:
-        if word.isalpha():
-            if word.isascii():
-                text = self._printed_prefix + (word.lower() if self._fold else word)
-            elif not self._fold:
-                text = self._printed_prefix + self._print(word)
-            elif self._folds_by_letter(word):
-                text = self._print(word.lower())
-            else:
-                return self._whole(word)
+        if self._is_letters(word):
+            text = word.lower() if self._fold else word
+            text = self._printed_prefix + (text if text.isascii() else self._print(text))
             return array("I", [t.id for t in self._model(text)]).tobytes()
         stem = word.rstrip(MARKS)
-        if len(stem) < len(word) and stem.isalpha():
+        if len(stem) < len(word) and self._is_letters(stem):
             return self[stem] + self._tail(word[len(stem) :])
         if not self._fold and (not word or not word.isprintable()):
             raise _WhiteSpaceRun

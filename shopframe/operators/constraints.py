@@ -71,14 +71,14 @@ def repeated_value_rows(df: DataFrame, column: str, within: Sequence[str] = ())
 
 
 def existing_value_rows(df: DataFrame, column: str, existing: DataFrame, existing_column: str | None = None) -> DataFrame:
-    """Rows whose non-NULL ``column`` value is already held by a row of ``existing``."""
-    existing_column = existing_column or column
-    stored = (
-        existing.select(F.col(existing_column).alias(column))
-        .where(F.col(column).isNotNull())
-        .distinct()
-    )
-    return df.join(stored, column, "left_semi").select(*df.columns)
+    """Rows whose non-NULL ``column`` value is already held by a row of ``existing``.
+
+    The proposed values are joined with the stored ones first, so a small
+    proposal is broadcast and the stored table is read without a shuffle.
+    """
+    stored = existing.select(F.col(existing_column or column).alias(column))
+    proposed = df.select(column).where(F.col(column).isNotNull()).distinct()
+    return df.join(proposed.join(stored, column).distinct(), column, "left_semi").select(*df.columns)
 
 
 def unique_violations(

@@ -126,6 +126,25 @@ def test_language_model_counts(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(ws), sum(w in seen for w in ws), total)
         assert r.base_score == pytest.approx(sum(math.log10((seen[w] + 1) / (total + distinct + 1)) for w in ws))
         assert r.score < 0 and math.isfinite(r.score)
+    assert language_model.score_documents(frame(spark, []), F.lit(True)).collect() == []
+
+
+def test_language_model_blocks_and_context(spark, monkeypatch):
+    """Many small blocks and ranges give what one gives, and a passage known from training beats its shuffled words."""
+    known = [prose(k, 60) for k in range(20)]
+    mixed = [random.Random(k).sample(ws, len(ws)) for k, ws in enumerate(known)]
+    texts = [(k, " ".join(ws)) for k, ws in enumerate([*known, *known, *mixed, ["unheard" * 2000]])]
+    docs, held_out = frame(spark, texts), F.col("doc_id") >= 20
+    whole = {r.doc_id: r for r in language_model.score_documents(docs, held_out).collect()}
+    assert all(whole[k + 20].score > whole[k + 40].score > whole[60].score for k in range(20))
+    assert all(whole[k + 20].score > whole[k + 20].base_score == pytest.approx(whole[k + 40].base_score) for k in range(20))
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 900)
+    monkeypatch.setattr(language_model, "RANGE_BYTES", 2_000)
+    for r in language_model.score_documents(docs, held_out).collect():
+        one = whole[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (one.n_tokens, one.n_known, one.train_tokens)
+        assert r.base_score == pytest.approx(one.base_score)
+        assert r.doc_id == 60 or r.score == pytest.approx(one.score, rel=1e-3)
 
 
 def test_shards(spark, monkeypatch):

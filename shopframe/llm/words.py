@@ -73,6 +73,8 @@ def split_words(
 
     A word is a longest run of bytes that ``belongs`` marks. ``lower`` folds the case of letters.
     """
+    if texts.offset:  # a cast part of an array would lose its letters in ``lower``
+        texts = pa.concat_arrays([texts])
     texts = lower(pc.fill_null(texts.cast(pa.large_string()), ""))
     _, places, buffer = texts.buffers()
     places = np.frombuffer(places, np.int64)[texts.offset : texts.offset + len(texts) + 1]

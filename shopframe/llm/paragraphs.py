@@ -1,9 +1,11 @@
 """Removing passages that repeat across documents.
 
-Texts are cut into paragraphs where their wording says so, not where lines end:
-a paragraph begins at a run of three words whose hash is the least within
-BORDER words. A passage is thus cut alike wherever it stands. Paragraphs that
-share a minimum hash of five-word runs are joined and compared exactly.
+Texts are cut into pieces where their wording says so, not where lines end: a
+piece begins at a run of three words whose hash is the least within BORDER
+words. Anchors, runs of ANCHOR words, are added so densely that every shared
+run of REACH + ANCHOR words has one. Pieces and anchors that several documents
+have are compared with the first place that has them, word by word to both
+sides, so that a passage is found from its first to its last word.
 """
 
 from __future__ import annotations
@@ -14,27 +16,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopframe.llm.components import connected_components
 from shopframe.llm.staging import stage
 from shopframe.llm.words import Words, mix, shingles, split_words
 
-#: Words on either side that fix a border, so that paragraphs have 13 words on average and over BORDER at least.
+#: Words on either side that fix a border, so that pieces have 13 words on average and over BORDER at least.
 BORDER = 6
-#: Bands of one minimum hash each: paragraphs of similarity 0.8 meet with probability 0.96, equal ones always.
-BANDS = 2
-SIMILARITY = 0.8
+#: Words of an anchor. Of any REACH anchors in a row one is chosen, so a passage goes on for fewer words than that after its last.
+ANCHOR, REACH = 13, 26
+#: Ties within so many words are passed over, except every seventh, so that a repeated word isn't all anchors.
+_TIES = 5
 
-#: Odd factors, one for each band and for each word of a run.
-_FACTORS = [np.uint64(0x9E3779B97F4A7C15 * (2 * k + 1) % (1 << 64)) for k in range(max(BANDS, 2))]
-_NAMES = ["doc_id", "row", "start", "length", "content", "bands"]
-_TYPES = "row long, start long, length long, content long, bands array<long>"
+#: Odd factors for the words of a run.
+_FACTORS = [np.uint64(0x9E3779B97F4A7C15 * (2 * k + 1) % (1 << 64)) for k in range(2)]
+_SIDES = ["before", "before_at", "after", "after_at"]
 
 
 def paragraph_words(words: Words) -> np.ndarray:
-    """The first word of each paragraph. Texts begin one of their own; words are those of ``split_words``."""
+    """The first word of each piece. Texts begin one of their own; words are those of ``split_words``."""
     h, texts = words.hashes, words.bounds[:-1][np.diff(words.bounds) > 0]
     padded = np.concatenate([h, np.zeros(2, np.uint64)])
     runs = mix(padded[:-2] + padded[1:-1] * _FACTORS[0] + padded[2:] * _FACTORS[1])
@@ -45,107 +46,178 @@ def paragraph_words(words: Words) -> np.ndarray:
     return np.union1d(np.flatnonzero((runs == least) & (earlier > runs)), texts)
 
 
-def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places, content hashes and bands of the paragraphs of ``doc_id``, ``row``, ``text``; short ones are left out."""
+def _of_windows(choose: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """The least or largest of every ``size`` values in a row."""
+    span = 1
+    while span < size:
+        step = min(span, size - span)
+        values, span = choose(values[:-step], values[step:]), span + step
+    return values
+
+
+def anchor_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the hash of each anchor: the runs of least hash among any REACH in a row of a text."""
+    count = len(words.hashes)
+    padded, runs = np.concatenate([words.hashes, np.zeros(ANCHOR - 1, np.uint64)]), np.zeros(count, np.uint64)
+    for k in range(ANCHOR):
+        runs = (runs + padded[k : k + count]) * _FACTORS[0]
+    place = np.arange(count)
+    # Runs that leave their text are 0, which keeps windows that touch them from choosing any.
+    runs = np.where(place + ANCHOR <= np.repeat(words.bounds[1:], np.diff(words.bounds)), mix(runs) | np.uint64(1), np.uint64(0))
+    least = _of_windows(np.minimum, np.pad(runs, REACH - 1), REACH)
+    chosen = (runs > 0) & (runs == _of_windows(np.maximum, least, REACH))
+    tied = np.zeros(count, bool)
+    for k in range(1, _TIES + 1):
+        tied[k:] |= runs[k:] == runs[:-k]
+    at = np.flatnonzero(chosen & (~tied | (place % 7 == 0)))
+    return at, runs[at]
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces and anchors of ``row``, ``text``, by word numbers; pieces of up to BORDER words are left out."""
     for batch in batches:
-        for words in split_words(batch.column(2), lower=pc.ascii_lower):
+        for words in split_words(batch.column(1), lower=pc.ascii_lower):
             if not len(words.hashes):
                 continue
             first = paragraph_words(words)
             stop = np.append(first[1:], len(words.hashes))
-            cut = Words(0, np.append(first, len(words.hashes)), words.hashes, *[words.starts] * 4)
-            runs, bounds = shingles(cut)
+            runs, bounds = shingles(Words(0, np.append(first, len(words.hashes)), words.hashes, *[words.starts] * 4))
+            content, long = np.add.reduceat(mix(runs), bounds[:-1]), stop - first > BORDER
+            anchors, hashes = anchor_words(words)
+            first, stop = np.concatenate([first[long], anchors]), np.concatenate([stop[long], anchors + ANCHOR])
             text = np.searchsorted(words.bounds, first, "right") - 1
-            long = stop - first > BORDER
-            bands = [np.minimum.reduceat(mix(runs + _FACTORS[k]), bounds[:-1])[long] for k in range(BANDS)]
-            content = np.add.reduceat(mix(runs), bounds[:-1])[long]
-            first, stop, text = first[long], stop[long], text[long]
-            start = words.starts[first] - words.offsets[text]
-            length = words.ends[stop - 1] - words.starts[first]
-            rows = pa.array(text + words.first_row)
-            lists = pa.ListArray.from_arrays(
-                np.arange(0, len(first) * BANDS + 1, BANDS, dtype=np.int32), np.column_stack(bands).view(np.int64).reshape(-1)
-            )
-            columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(start), pa.array(length)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(content.view(np.int64)), lists], _NAMES)
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct five-word runs of each paragraph (``content``, ``paragraph``)."""
+            places = [pa.array((x - words.bounds[text]).astype(np.int32)) for x in (first, stop)]
+            content = pa.array(np.concatenate([content[long], hashes]).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text + words.first_row)), *places, content], ["row", "first", "stop", "content"])
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each of a text's ``spans``: its bytes, and hashes and bytes of up to REACH words on either side, nearest first."""
     for batch in batches:
-        for words in split_words(batch.column(1), lower=pc.ascii_lower):
-            runs, bounds = shingles(words)
-            lists = [np.unique(runs[a:b]).view(np.int64) for a, b in zip(bounds, bounds[1:], strict=False)]
-            rows = batch.column(0).slice(words.first_row, len(lists))
-            yield pa.RecordBatch.from_arrays([rows, pa.array(lists, pa.list_(pa.int64()))], ["content", "runs"])
+        spans = batch.column(3)
+        sizes = pc.list_value_length(spans).to_numpy()
+        ends, fields = np.concatenate([[0], np.cumsum(sizes)]), spans.flatten().flatten()
+        firsts, stops = (f.to_numpy() for f in fields)
+        for words in split_words(batch.column(2), lower=pc.ascii_lower):
+            rows = np.arange(words.first_row, words.first_row + len(words.bounds) - 1)
+            part = slice(ends[rows[0]], ends[rows[-1] + 1])
+            text = np.repeat(rows - words.first_row, sizes[rows])
+            low, high, zero = words.bounds[text], words.bounds[text + 1], words.offsets[text]
+            first, stop = firsts[part] + low, stops[part] + low
+            short, sides = words.hashes.astype(np.uint32).view(np.int32), []
+            for at, edge in ((first[:, None] - 1 - np.arange(REACH), words.starts), (stop[:, None] + np.arange(REACH), words.ends)):
+                inside = (at >= low[:, None]) & (at < high[:, None])
+                bounds = np.concatenate([[0], np.cumsum(inside.sum(axis=1))]).astype(np.int32)
+                places = (edge[np.where(inside, at, 0)] - zero[:, None])[inside] if len(at) else np.zeros(0)
+                sides += [pa.ListArray.from_arrays(bounds, v) for v in (short[at[inside]], places.astype(np.int32))]
+            take = pa.array(text + words.first_row)
+            spot = [words.starts[first] - zero, words.ends[stop - 1] - zero]
+            columns = [batch.column(0).take(take), batch.column(1).take(take), pa.array(firsts[part]), pa.array(stops[part])]
+            yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, spot), *sides], ["doc_id", "row", "first", "stop", "start", "end", *_SIDES])
 
 
 def _row(id_column: str, text_column: str) -> Column:
     return F.xxhash64(F.col(id_column), F.col(text_column))
 
 
+def _joined(spans: DataFrame, *keys: str) -> DataFrame:
+    """``spans`` with ``begin``: where the chain of touching or overlapping spans, equal in ``keys``, begins."""
+    order = Window.partitionBy(*keys).orderBy("first", "stop")
+    reached = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reached.isNull() | (F.col("first") > reached), F.col("first"))
+    chain = F.last("opens", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return spans.withColumn("opens", opens).withColumn("begin", chain).drop("opens")
+
+
+def _agreeing(one: str, other: str) -> Column:
+    """How many words two lists of hashes share before the first that differs."""
+    differs = F.array_position(F.zip_with(one, other, lambda x, y: x.eqNullSafe(y)), False)
+    return F.when(differs == 0, F.size(one)).otherwise(differs - 1).cast("int")
+
+
 def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Paragraphs that several documents have, word for word or nearly.
+    """Passages that several documents have.
 
-    One row per paragraph: ``doc_id``, ``row`` (a hash of id and text), ``start`` and ``length`` in bytes of
-    UTF-8, ``group_id`` and ``removed``, false for the one of each group that stays. Paragraphs are nearly equal
-    if their runs of five words have a Jaccard similarity of 0.8 or more, directly or through others.
+    One row per passage and place: ``doc_id``, ``row`` (a hash of id and text), ``start`` and ``length`` in bytes
+    of UTF-8, ``group_id`` and ``removed``, false for the one of each group that stays. Where a document shares
+    neighbouring passages with different others, its places may overlap.
 
-    A passage of about 50 words or more is found wherever it stands, except for the words near its ends.
-    Repeats within one document alone, paragraphs of up to BORDER words, and null or empty texts are never
-    reported. Rows that repeat id and text count as one document. Other columns are ignored.
+    Every passage of REACH + ANCHOR - 1 words or more is found, from its first to its last word, and many
+    shorter ones. Case and punctuation don't count. Repeats within one document alone, passages of up to BORDER
+    words, and null or empty texts are never reported. Rows that repeat id and text count as one document. Other
+    columns are ignored.
     """
     texts = docs.select(
         F.col(id_column).alias("doc_id"), _row(id_column, text_column).alias("row"), F.col(text_column).alias("text")
     ).where("text IS NOT NULL")
     id_type = dict(texts.dtypes)["doc_id"]
-    paragraphs = texts.mapInArrow(_paragraphs, f"doc_id {id_type}, {_TYPES}")
-    first_place = F.min(F.struct("row", "start", "length"))
-    contents = stage(
-        paragraphs.groupBy("content").agg(
-            first_place.alias("place"), F.max("row").alias("last_row"), *[F.min(F.col("bands")[k]).alias(f"band_{k}") for k in range(BANDS)]
-        ),
-        "paragraph-contents",
+    pieces = stage(
+        texts.select("row", "text").mapInArrow(_pieces, "row long, first int, stop int, content long"), "passage-pieces"
+    )
+    kept = (
+        pieces.groupBy("content")
+        .agg(F.min(F.struct("row", "first", "stop")).alias("kept"), F.max("row").alias("last_row"))
+        .where(F.col("kept")["row"] != F.col("last_row"))
+        .select("content", F.col("kept")["row"].alias("kept_row"), F.col("kept")["first"].alias("first"), F.col("kept")["stop"].alias("stop"))
+    )
+    kept = _joined(kept, "kept_row").select(
+        "content", "kept_row", F.col("first").alias("kept_first"), F.xxhash64("kept_row", "begin").alias("group_id")
+    )
+    # Pieces side by side that are kept side by side make one span.
+    place = ["row", "kept_row", "shift", "group_id"]
+    shared = pieces.join(kept, "content").withColumn("shift", F.col("first") - F.col("kept_first"))
+    spans = stage(
+        _joined(shared.select(*place, "first", "stop").distinct(), "row", "kept_row", "shift")
+        .groupBy(*place, F.col("begin").alias("first"))
+        .agg(F.max("stop").alias("stop"))
+        .withColumn("removed", (F.col("row") != F.col("kept_row")) | (F.col("shift") != 0)),
+        "passage-spans",
     )
 
-    banded = contents.select("content", F.explode(F.array(*[f"band_{k}" for k in range(BANDS)])).alias("band"))
-    pivots = banded.groupBy("band").agg(F.min("content").alias("b"), F.max("content").alias("other")).where("b < other")
-    pairs = stage(
-        banded.join(pivots, "band").where("content != b").select(F.col("content").alias("a"), "b").distinct(),
-        "paragraph-pairs",
+    there = spans.where("removed").selectExpr("kept_row AS row", "first - shift AS first", "stop - shift AS stop")
+    wanted = spans.select("row", "first", "stop").union(there).distinct()
+    wanted = wanted.groupBy("row").agg(F.collect_list(F.struct("first", "stop")).alias("spans"))
+    around = stage(
+        texts.join(wanted, "row")
+        .dropDuplicates(["row"])
+        .select("doc_id", "row", "text", "spans")
+        .mapInArrow(
+            _surroundings,
+            f"doc_id {id_type}, row long, first int, stop int, start long, end long, "
+            "before array<int>, before_at array<int>, after array<int>, after_at array<int>",
+        ),
+        "passage-surroundings",
+    )
+    model = around.selectExpr(
+        "row AS kept_row", "first AS kept_first", "stop AS kept_stop", "before AS kept_before", "after AS kept_after"
     )
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    places = contents.join(wanted, "content").select("content", "place.*").groupBy("row").agg(
-        F.collect_list(F.struct("content", "start", "length")).alias("places")
+    removed = (
+        spans.where("removed")
+        .withColumns({"kept_first": F.expr("first - shift"), "kept_stop": F.expr("stop - shift")})
+        .join(around, ["row", "first", "stop"])
+        .join(model, ["kept_row", "kept_first", "kept_stop"])
+        .withColumns({"left": _agreeing("before", "kept_before"), "right": _agreeing("after", "kept_after")})
+        .drop("before", "after", "kept_before", "kept_after")
     )
-    # A row's bytes can be cut by place; equal rows are cut once.
-    cut = (
-        texts.join(places, "row")
-        .select(F.encode("text", "UTF-8").alias("bytes"), F.explode("places").alias("p"))
-        .select("p.content", F.decode(F.substring("bytes", F.col("p.start").cast("int") + 1, F.col("p.length").cast("int")), "UTF-8").alias("paragraph"))
+    removed = stage(removed, "passage-removed")
+    # What stays is shown as far as any copy of it goes.
+    widest = removed.groupBy("group_id").agg(
+        F.min(F.expr("kept_first - left")).alias("low"), F.max(F.expr("kept_stop + right")).alias("high")
     )
-    runs = stage(cut.mapInArrow(_runs, "content long, runs array<long>").dropDuplicates(["content"]), "paragraph-runs")
-    sides = pairs
-    for side in ("a", "b"):
-        sides = sides.join(runs.select(F.col("content").alias(side), F.col("runs").alias(f"of_{side}")), side)
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    links = sides.where(both >= SIMILARITY * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
-
-    groups = connected_components(links).select(F.col("node").alias("content"), F.col("component").alias("group_id"))
-    grouped = contents.join(groups, "content", "left").withColumn("group_id", F.coalesce("group_id", "content"))
-    spread = grouped.groupBy("group_id").agg(F.min("place").alias("kept"), F.max("last_row").alias("last_row"))
-    spread = spread.where(F.col("kept")["row"] != F.col("last_row")).drop("last_row")
-    repeated = stage(grouped.join(spread, "group_id").select("content", "group_id", "kept"), "paragraph-groups")
-    return (
-        paragraphs.select("doc_id", "row", "start", "length", "content")
-        .join(repeated, "content")
-        .withColumn("removed", (F.col("row") != F.col("kept")["row"]) | (F.col("start") != F.col("kept")["start"]))
-        .select("doc_id", "row", "start", "length", "group_id", "removed")
+    stays = (
+        spans.where("NOT removed")
+        .join(around, ["row", "first", "stop"])
+        .join(widest, "group_id")
+        .withColumns({"left": F.expr("greatest(first - low, 0)"), "right": F.expr("greatest(high - stop, 0)")})
     )
+    start = F.expr("IF(left > 0, before_at[left - 1], start)")
+    end = F.expr("IF(right > 0, after_at[right - 1], end)")
+    columns = ["doc_id", "row", start.alias("start"), (end - start).alias("length"), "group_id", "removed"]
+    return removed.select(columns).union(stays.select(columns))
 
 
 def remove_repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with all but one of each group of repeated paragraphs cut out of the texts.
+    """``docs`` with all but one of each group of repeated passages cut out of the texts.
 
     Every row stays, with all its columns; a text may become empty.
     """
@@ -157,8 +229,8 @@ def remove_repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_
                 if spans.is_valid:
                     data, kept, at = text.as_py().encode(), [], 0
                     for span in sorted(spans.as_py(), key=lambda s: s["start"]):
-                        kept.append(data[at : span["start"]])
-                        at = span["start"] + span["length"]
+                        kept.append(data[at : max(at, span["start"])])
+                        at = max(at, span["start"] + span["length"])
                     texts.append(b"".join([*kept, data[at:]]).decode())
                 else:
                     texts.append(text.as_py())
@@ -178,6 +250,6 @@ def remove_repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The paragraphs of the corpus that several documents share."""
+    """The passages of the corpus that several documents share."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return repeated_paragraphs(docs).drop("row")

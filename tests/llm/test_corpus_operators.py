@@ -86,6 +86,22 @@ def test_repeated_passages(spark):
     assert [cut[k] for k in (3, 4, 5)] == texts[3:] and cut[90] is None and len(cut) == len(texts) + len(ODD)
 
 
+def test_passages_are_cut_from_end_to_end(spark):
+    """Each passage of 51 words stays once, and its copy goes with its first and last words."""
+    rows, alone = [], {}
+    for k in range(60):
+        passage, around = prose(1000 + k, 51), [prose(5000 + 4 * k + n, 40) for n in range(4)]
+        for n in (0, 1):
+            rows.append((2 * k + n, " ".join([*around[n], "left", str(n), *passage, "right"[n:], *around[n + 2]])))
+            alone[2 * k + n] = " ".join([*around[n], "left", str(n), "right"[n:], *around[n + 2]])
+    texts = dict(rows)
+    cut = {r.doc_id: r.text for r in paragraphs.remove_repeated_paragraphs(frame(spark, rows)).collect()}
+    for k in range(0, 120, 2):
+        left = [n for n in (k, k + 1) if cut[n] == texts[n]]
+        assert len(left) == 1
+        assert cut[2 * k + 1 - left[0]].split() == alone[2 * k + 1 - left[0]].split()
+
+
 def test_leaks_with_other_slots(spark):
     item = "A train leaves Rome at 9 and runs 120 km to reach the coast before 9 more trains leave"
     same = "so " + item + " today"

@@ -5,7 +5,8 @@ piece begins at a run of three words whose hash is the least within BORDER
 words. Anchors, runs of ANCHOR words, are added so densely that every shared
 run of REACH + ANCHOR words has one. Pieces and anchors that several documents
 have are compared with the first place that has them, word by word to both
-sides, so that a passage is found from its first to its last word.
+sides, so that a passage is found from its first to its last word. Changed words
+between or beside equal runs count as part of a passage that is alike as a whole.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from shopframe.llm.words import Words, mix, shingles, split_words
 BORDER = 6
 #: Words of an anchor. Of any REACH anchors in a row one is chosen, so a passage goes on for fewer words than that after its last.
 ANCHOR, REACH = 13, 26
+#: Least similarity of five-word runs across changed words, and least number of equal words beyond one.
+SIMILARITY, BEYOND = 0.8, 3
 #: Ties within so many words are passed over, except every seventh, so that a repeated word isn't all anchors.
 _TIES = 5
 
@@ -129,21 +132,38 @@ def _joined(spans: DataFrame, *keys: str) -> DataFrame:
     return spans.withColumn("opens", opens).withColumn("begin", chain).drop("opens")
 
 
-def _agreeing(one: str, other: str) -> Column:
+def _agreeing(one: str | Column, other: str | Column) -> Column:
     """How many words two lists of hashes share before the first that differs."""
     differs = F.array_position(F.zip_with(one, other, lambda x, y: x.eqNullSafe(y)), False)
     return F.when(differs == 0, F.size(one)).otherwise(differs - 1).cast("int")
 
 
+def _alike(equal: Column, changed: Column) -> Column:
+    """Whether two runs of ``equal`` words in all are alike with what parts them: ``changed`` words of both texts."""
+    return equal - 8 >= SIMILARITY * (equal + changed)
+
+
+def _past_a_change(one: str, other: str, agreed: str) -> Column:
+    """Words of ``one`` that belong to a passage which goes on after a word was replaced, added or left out."""
+    reached = [F.col(agreed)]
+    for own, others in ((1, 1), (1, 0), (0, 1)):
+        more = _agreeing(F.slice(one, F.col(agreed) + own + 1, REACH), F.slice(other, F.col(agreed) + others + 1, REACH))
+        alike = _alike(F.expr("left + stop - first + right") + more, F.lit(own + others))
+        reached.append(F.when((more >= BEYOND) & alike, F.col(agreed) + own + more))
+    return F.greatest(*reached)
+
+
 def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Passages that several documents have.
+    """Passages that several documents have, word for word or nearly.
 
     One row per passage and place: ``doc_id``, ``row`` (a hash of id and text), ``start`` and ``length`` in bytes
     of UTF-8, ``group_id`` and ``removed``, false for the one of each group that stays. Where a document shares
-    neighbouring passages with different others, its places may overlap.
+    neighbouring passages with different others, its places may overlap, and what stays for one group may go with
+    a longer passage that stays elsewhere.
 
     Every passage of REACH + ANCHOR - 1 words or more is found, from its first to its last word, and many
-    shorter ones. Case and punctuation don't count. Repeats within one document alone, passages of up to BORDER
+    shorter ones. Changed words go with the equal runs around them if the five-word runs of both texts have a
+    Jaccard similarity of 0.8 or more there. Case and punctuation don't count. Repeats within one document alone, passages of up to BORDER
     words, and null or empty texts are never reported. Rows that repeat id and text count as one document. Other
     columns are ignored.
     """
@@ -197,6 +217,12 @@ def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column:
         .join(around, ["row", "first", "stop"])
         .join(model, ["kept_row", "kept_first", "kept_stop"])
         .withColumns({"left": _agreeing("before", "kept_before"), "right": _agreeing("after", "kept_after")})
+        .withColumns(
+            {
+                "own_left": _past_a_change("before", "kept_before", "left"),
+                "own_right": _past_a_change("after", "kept_after", "right"),
+            }
+        )
         .drop("before", "after", "kept_before", "kept_after")
     )
     removed = stage(removed, "passage-removed")
@@ -210,9 +236,19 @@ def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column:
         .join(widest, "group_id")
         .withColumns({"left": F.expr("greatest(first - low, 0)"), "right": F.expr("greatest(high - stop, 0)")})
     )
-    start = F.expr("IF(left > 0, before_at[left - 1], start)")
-    end = F.expr("IF(right > 0, after_at[right - 1], end)")
-    columns = ["doc_id", "row", start.alias("start"), (end - start).alias("length"), "group_id", "removed"]
+    start = "IF({0}left > 0, before_at[{0}left - 1], start)"
+    end = "IF({0}right > 0, after_at[{0}right - 1], end)"
+    # Changed words between two runs that the same text has go with the later run.
+    removed = removed.withColumns(
+        {"low": F.expr("first - left"), "high": F.expr("stop + right"), "from": F.expr(start.format("own_")), "to": F.expr(end.format("own_"))}
+    )
+    order = Window.partitionBy("row", "kept_row").orderBy("first", "stop")
+    removed = removed.withColumn("last", F.lag(F.struct("low", "high", "shift", "to")).over(order))
+    gap, other = F.expr("low - last.high"), F.expr("low - shift - last.high + last.shift")
+    bridged = (gap > 0) & (other >= 0) & _alike(F.expr("high - low + last.high - last.low"), gap + other)
+    removed = removed.withColumn("from", F.when(bridged, F.least("from", "last.to")).otherwise(F.col("from")))
+    stays = stays.withColumns({"from": F.expr(start.format("")), "to": F.expr(end.format(""))})
+    columns = ["doc_id", "row", F.col("from").alias("start"), (F.col("to") - F.col("from")).alias("length"), "group_id", "removed"]
     return removed.select(columns).union(stays.select(columns))
 
 

@@ -102,6 +102,17 @@ def test_passages_are_cut_from_end_to_end(spark):
         assert cut[2 * k + 1 - left[0]].split() == alone[2 * k + 1 - left[0]].split()
 
 
+def test_passages_with_changed_words(spark):
+    """A copy goes whole if a word inside it, near its end or several side by side were changed."""
+    passage = prose(20, 120)
+    copies = [passage, edited(passage, 60), edited(passage, 5, 115), [*passage[:50], "two", "more", *passage[50:]]]
+    ends = [(prose(100 + k, 40), prose(200 + k, 40)) for k in range(4)]
+    rows = [(k, " ".join([*a, "left", str(k), *copies[k], str(k), "right", *b])) for k, (a, b) in enumerate(ends)]
+    cut = {r.doc_id: r.text for r in paragraphs.remove_repeated_paragraphs(frame(spark, rows)).collect()}
+    assert sorted(len(t.split()) for t in cut.values())[:3] == [84] * 3
+    assert [k for k, t in rows if cut[k] == t]
+
+
 def test_leaks_with_other_slots(spark):
     item = "A train leaves Rome at 9 and runs 120 km to reach the coast before 9 more trains leave"
     same = "so " + item + " today"

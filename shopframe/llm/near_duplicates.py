@@ -24,6 +24,8 @@ from shopframe.llm.words import mix, shingles, split_words
 #: Bands and their coordinates: documents of similarity 0.8 meet in some band with probability 0.997.
 BANDS, ROWS = 20, 6
 SIMILARITY = 0.8
+#: Texts of a band value that are all compared with each other; fuller ones are split by so many single coordinates.
+FEW, COORDINATES = 32, 240
 
 _STEP, _AIM = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 
@@ -110,6 +112,18 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([rows, pa.ListArray.from_arrays(bounds.astype(np.int32), hashes)], ["digest", "elements"])
 
 
+def _coordinates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``digest`` and a key for every coordinate of a further signature, made from ``elements``."""
+    for batch in batches:
+        sizes = batch.column(1).value_lengths().to_numpy()
+        elements = batch.column(1).flatten().to_numpy().view(np.uint32).astype(np.uint64)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        values = dart_signatures(mix(elements + _STEP), owner, np.ones(len(elements)), len(sizes), COORDINATES)
+        keys = mix(values.astype(np.uint64) + np.arange(1, COORDINATES + 1, dtype=np.uint64) * _STEP).view(np.int64)
+        ends = np.arange(0, keys.size + 1, COORDINATES, dtype=np.int32)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, keys.reshape(-1))], ["digest", "bands"])
+
+
 def text_digest(text: str = "text") -> Column:
     return F.unhex(F.md5(text))
 
@@ -134,6 +148,21 @@ def _to_pivots(members: DataFrame, rank: Column) -> DataFrame:
     return members.join(pivots, "band").select(F.col("digest").alias("a"), "b").where("a != b").distinct()
 
 
+def _apart(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of the band values whose texts aren't all linked yet, with their ``component`` and the value's ``size``."""
+    known = members.join(classes.withColumnRenamed("node", "digest"), "digest", "left")
+    known = known.select("band", "digest", F.coalesce("component", "digest").alias("component"))
+    sizes = known.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return known.join(sizes.where("low != high").select("band", "size"), "band")
+
+
+def _among_few(apart: DataFrame) -> DataFrame:
+    """All pairs, not linked yet, of band values with up to FEW texts."""
+    few = apart.where(F.col("size") <= FEW)
+    others = few.select("band", F.col("digest").alias("b"), F.col("component").alias("other"))
+    return few.join(others, "band").where("digest < b AND component != other").select(F.col("digest").alias("a"), "b")
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents that are equal or nearly so, directly or through others.
 
@@ -141,9 +170,11 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     for one of the class, or for rows equal to it). Two texts
     are near duplicates if runs of five words, counted with repeats, have a Jaccard similarity of 0.8 or more.
 
-    Equal texts count once in the comparison, however many there are. Within a band value, texts are
-    compared with one pivot, not with each other: first a random one per band, then the one with most links,
-    so work stays in proportion to the rows. Texts without words are alike only if equal. A null text
+    Equal texts count once in the comparison, however many there are. Within a band value, texts are first
+    compared with two pivots, a random one and the one with most links, which joins large groups. Texts that are
+    still apart are then compared with each other: all of a band value with up to FEW texts, and those of fuller
+    ones, such as pages with much text in common, where they share a rarer coordinate of a further signature. So
+    work stays in proportion to the rows. Texts without words are alike only if equal. A null text
     is in a class of its own; repeated rows share a class. Columns besides the two named are ignored.
     """
     texts = docs.select(
@@ -173,7 +204,15 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     central = links.groupBy(F.col("b").alias("digest")).agg(F.count("*").alias("links"))
     rank = F.struct(-F.coalesce("links", F.lit(0)), F.xxhash64("digest"))
     more = _to_pivots(members.join(central, "digest", "left"), rank).join(tried, ["a", "b"], "leftanti")
-    classes = connected_components(links.union(_similar(more, elements)))
+    links = stage(links.union(_similar(more, elements)), "near-links")
+
+    classes = stage(connected_components(links), "near-components")
+    apart = stage(_apart(members, classes), "near-apart")
+    crowded = apart.where(F.col("size") > FEW).select("digest").distinct()
+    split = elements.join(crowded, "digest", "leftsemi").mapInArrow(_coordinates, "digest binary, bands array<long>")
+    split = stage(split.select("digest", F.explode("bands").alias("band")), "near-coordinates")
+    pairs = stage(_among_few(apart).union(_among_few(_apart(split, classes))).distinct(), "near-pairs")
+    classes = connected_components(links.union(_similar(pairs, elements)))
 
     classed = rows.join(classes, rows["digest"] == classes["node"], "left").select(
         "doc_id", "row_key", F.coalesce("component", "digest", F.encode("row_key", "UTF-8")).alias("class")

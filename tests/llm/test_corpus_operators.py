@@ -63,6 +63,16 @@ def test_near_duplicate_classes(spark):
     assert near_duplicates.near_duplicate_classes(frame(spark, []).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("few", [32, 4])
+def test_near_duplicates_among_pages_with_much_in_common(spark, monkeypatch, few):
+    """Pages share most of their text, which makes none of them near duplicates; each has one real partner."""
+    monkeypatch.setattr(near_duplicates, "FEW", few)
+    common = prose(1, 170)
+    pages = [[*common, *prose(100 + k // 2, 13), *prose(1000 + k, 17)] for k in range(160)]
+    got = near_duplicates.near_duplicate_classes(frame(spark, [" ".join(p) for p in pages])).collect()
+    assert {r.doc_id: r.class_id for r in got} == {k: k - k % 2 for k in range(160)}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(0)
     elements = rng.integers(1, 1 << 63, 60).astype(np.uint64)

@@ -17,6 +17,8 @@ from shopframe.llm.staging import stage
 WINDOW = 5
 #: Share of an item's template words that must agree.
 AGREEMENT = 0.8
+#: Words that may have been added or left out at one place within an item.
+SHIFT = 2
 
 #: Units of measure that are read as a slot when they follow a number.
 UNITS = (
@@ -34,11 +36,13 @@ _NAME, _UNIT = "\ue000", "\ue001"
 def template_words(text: Column) -> Column:
     """The lower-case words of a text; names and units start with a mark, numbers with a digit.
 
+    Neighbouring words of a name are one, so that a name may be replaced by a longer one.
     A name is a capitalised word that follows a word on the same line, so not one that opens a sentence.
     """
+    letters = r"[\p{L}\p{M}]+"
     named = F.regexp_replace(text, r"\p{Lu}(?<=[\p{L}\p{M}\p{N}][,;]? \p{Lu})", f"{_NAME}$0")
     units = F.regexp_replace(F.lower(named), rf"({_NUMBER} ?)({'|'.join(UNITS)})\b", f"$1 {_UNIT}$2")
-    return F.regexp_extract_all(units, F.lit(rf"[{_NAME}{_UNIT}]?[\p{{L}}\p{{M}}]+|{_NUMBER}"), F.lit(0))
+    return F.regexp_extract_all(units, F.lit(rf"{_NAME}{letters}(?: {_NAME}{letters})*|{_UNIT}?{letters}|{_NUMBER}"), F.lit(0))
 
 
 def _is_number(word: Column) -> Column:
@@ -55,9 +59,16 @@ def _is_slot(word: Column) -> Column:
     return _template(word).isin(_NAME, _UNIT, "0")
 
 
-def _window(words: Column, first: Column) -> Column:
-    """Hash of the template of WINDOW words from ``first`` (from 0)."""
-    return F.xxhash64(F.transform(F.slice(words, first + 1, WINDOW), _template))
+def _window(words: Column, first: Column, size: int | Column = WINDOW) -> Column:
+    """Hash of the template of ``size`` words from ``first`` (from 0)."""
+    return F.xxhash64(F.transform(F.slice(words, first + 1, size), _template))
+
+
+def _windows(words: Column, size: int, step: int) -> Column:
+    """Place and hash of the window of ``size`` words at every ``step`` words."""
+    last = F.size(words) - size
+    places = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step))).otherwise(F.array().cast("array<int>"))
+    return F.transform(places, lambda p: F.struct(p.alias("place"), _window(words, p, size).alias("window")))
 
 
 def find_leaks(
@@ -75,15 +86,15 @@ def find_leaks(
     found there) and ``refilled`` (whether slots hold other values than the item's).
 
     Documents are cut into windows that don't overlap and items into windows at every word, so each
-    shared run of ``2 * WINDOW - 1`` template words is met. Items of fewer than ``2 * WINDOW`` words are
-    too short to tell from common phrases and match nothing. Null and empty texts match nothing; repeated
+    shared run of ``2 * WINDOW - 1`` template words is met. Items of fewer than ``2 * WINDOW`` words match
+    only where their whole template occurs. Up to SHIFT words may be added or left out at one place of an item. Items of slots alone match nothing. Null and empty texts match nothing; repeated
     rows are reported each; other columns are ignored.
     """
     items = stage(
         benchmark.select(
             F.col(item_column).alias("item_id"), template_words(F.col(item_text_column)).alias("item_words")
         )
-        .where(F.size("item_words") >= 2 * WINDOW)
+        .where(F.exists("item_words", lambda w: ~_is_slot(w)))
         .distinct(),
         "benchmark-items",
     )
@@ -91,21 +102,23 @@ def find_leaks(
     worded = F.filter(
         places, lambda i: F.exists(F.slice("item_words", i + 1, WINDOW), lambda w: ~_is_slot(w))
     )
+    short = F.size("item_words") < 2 * WINDOW
+    whole = items.where(short).select(
+        "item_id", F.lit(0).alias("item_place"), _window(F.col("item_words"), F.lit(0), F.size("item_words")).alias("window")
+    )
+    lengths = [r[0] for r in items.where(short).select(F.size("item_words")).distinct().collect()]
     item_windows = stage(
-        items.select("item_id", "item_words", F.explode(worded).alias("item_place")).select(
+        items.where(~short).select("item_id", "item_words", F.explode(worded).alias("item_place")).select(
             "item_id", "item_place", _window(F.col("item_words"), F.col("item_place")).alias("window")
-        ),
+        ).union(whole),
         "benchmark-windows",
     )
 
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).where("text IS NOT NULL")
     digest = F.unhex(F.md5("text")).alias("text_digest")
-    blocks = F.sequence(F.lit(0), F.floor(F.size("words") / WINDOW).cast("int") - 1)
-    windows = (
-        texts.select(digest, template_words(F.col("text")).alias("words"))
-        .where(F.size("words") >= WINDOW)
-        .select("text_digest", F.posexplode(F.transform(blocks, lambda b: _window(F.col("words"), b * WINDOW))))
-        .select("text_digest", (F.col("pos") * WINDOW).alias("place"), F.col("col").alias("window"))
+    words = F.col("words")
+    windows = texts.select(digest, template_words(F.col("text")).alias("words")).select(
+        "text_digest", F.inline(F.concat(_windows(words, WINDOW, WINDOW), *[_windows(words, n, 1) for n in lengths]))
     )
     met = (
         windows.join(item_windows, "window")
@@ -113,24 +126,54 @@ def find_leaks(
         .agg(F.collect_set(F.struct("item_id", (F.col("place") - F.col("item_place")).alias("first_word"))).alias("met"))
     )
 
-    aligned = (
+    # An item's first words are read from one place on and the rest from the same or a near one.
+    met = met.select("text_digest", F.inline("met")).select(
+        "text_digest", "item_id", F.explode(F.array(*[F.lit(s) for s in range(-SHIFT, SHIFT + 1)])).alias("shift"), "first_word"
+    )
+    near = F.col("first_word") + F.col("shift")
+    met = met.select("text_digest", "item_id", F.col("first_word").alias("head"), near.alias("tail")).union(
+        met.select("text_digest", "item_id", near, "first_word")
+    )
+    met = met.where("head >= 0").groupBy("text_digest").agg(F.collect_set(F.struct("item_id", "head", "tail")).alias("met"))
+
+    def pairs(first: str) -> Column:
+        """The item's words, each with the document's word from ``first`` on."""
+        missing = F.array_repeat(F.lit(None).cast("string"), F.greatest(-F.col(first), F.lit(0)))
+        there = F.concat(missing, F.slice("words", F.greatest(F.col(first), F.lit(0)) + 1, F.size("item_words")))
+        return F.arrays_zip(F.col("item_words").alias("item"), F.slice(there, 1, F.size("item_words")).alias("doc"))
+
+    def agrees(pair: Column) -> Column:
+        return F.coalesce(_template(pair["item"]) == _template(pair["doc"]), F.lit(False))
+
+    def agreeing(fits: Column) -> Column:
+        return F.size(F.filter(fits, lambda fit: fit))
+
+    size = F.size("item_words")
+    cuts = F.transform(
+        F.sequence(F.lit(0), size),
+        lambda k: F.struct((agreeing(F.slice("head_fits", 1, k)) + agreeing(F.slice("tail_fits", k + 1, size))).alias("n"), k.alias("cut")),
+    )
+    read = F.concat(F.slice("head_pairs", 1, F.col("cut")), F.slice("tail_pairs", F.col("cut") + 1, size))
+    enough = AGREEMENT * size
+    return (
         texts.select("doc_id", "text", digest)
         .join(met, "text_digest")
         .select("doc_id", "text_digest", template_words(F.col("text")).alias("words"), "met")
         .select("doc_id", "text_digest", "words", F.inline("met"))
         .join(items, "item_id")
-        .where("first_word >= 0")
-        .withColumn("there", F.slice("words", F.col("first_word") + 1, F.size("item_words")))
+        .withColumns({"head_pairs": pairs("head"), "tail_pairs": pairs("tail")})
         .drop("words")
-    )
-    pairs = F.arrays_zip(F.col("item_words").alias("item"), F.col("there").alias("doc"))
-    same = F.filter(pairs, lambda p: _template(p["item"]) == _template(p["doc"]))
-    slots = F.array_distinct(F.filter("same", lambda p: _is_slot(p["item"])))
-    return (
-        aligned.withColumn("same", same)
+        .withColumns({"head_fits": F.transform("head_pairs", agrees), "tail_fits": F.transform("tail_pairs", agrees)})
+        # No cut can agree in more words than both places together.
+        .where(agreeing(F.col("head_fits")) + agreeing(F.col("tail_fits")) >= enough)
+        # Where one place alone is enough, it isn't reported again with its neighbours.
+        .where((F.col("head") == F.col("tail")) | ((agreeing(F.col("head_fits")) < enough) & (agreeing(F.col("tail_fits")) < enough)))
+        .withColumn("cut", F.array_max(cuts)["cut"])
+        .withColumn("same", F.filter(read, agrees))
+        .withColumnRenamed("head", "first_word")
         .withColumn("agreement", F.size("same") / F.size("item_words"))
         .where(F.col("agreement") >= AGREEMENT)
-        .withColumn("slots", slots)
+        .withColumn("slots", F.array_distinct(F.filter("same", lambda p: _is_slot(p["item"]))))
         # Each value of the item stands for one value in the document.
         .where(F.size("slots") == F.size(F.array_distinct(F.col("slots")["item"])))
         .select(

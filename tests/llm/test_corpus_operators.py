@@ -134,6 +134,24 @@ def test_leaks_with_other_slots(spark):
     assert found == {(1, 1, False), (2, 1, True)}
 
 
+def test_leaks_of_short_items_and_longer_names(spark):
+    item = "A train leaves Rome at 9 and then the driver meets Anna before the bridge"
+    longer = item.replace("Rome", "New York").replace("Anna", "Mary Ann Lee")
+    docs = frame(spark, [(1, "so " + longer), (2, "Tell me: how many legs has a spider?"), (3, "how many legs has a"), *ODD])
+    bench = spark.createDataFrame([(1, item), (2, "How many legs has a spider?"), (3, "7 8")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.refilled) for r in decontamination.find_leaks(docs, bench).collect()}
+    assert found == {(1, 1, True), (2, 2, False)}
+
+
+def test_leaks_with_a_word_more_or_less(spark):
+    item = "a farmer has some sheep in his field and sells half of them at the market every second week"
+    more, less = item.replace("field", "green field"), item.replace("his field", "field")
+    docs = frame(spark, [(1, "so " + more), (2, less), (3, "we ask " + item)])
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = sorted((r.doc_id, r.first_word) for r in decontamination.find_leaks(docs, bench).collect())
+    assert found == [(1, 1), (2, 0), (3, 2)]
+
+
 def test_languages_on_held_out_texts(spark):
     made = {"aa": "bdgan", "bb": "kliot", "cc": "mprsu"}  # made-up languages, told apart by their letters
     rows = []

@@ -33,7 +33,7 @@ BLOCK_BYTES, BLOCK_DOCS = 1 << 23, 1 << 14
 #: Text of the questions that are asked together.
 ASKED_BYTES = 1 << 20
 #: Ranges of documents that the first look keeps for each question, and word places that are followed at once.
-FIRST_LOOK, AT_ONCE = 32, 1 << 21
+FIRST_LOOK, AT_ONCE = 32, 1 << 19
 
 _ORDER = {"null_placement": "at_start"}  # as Spark sorts
 

@@ -6,13 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopframe.plans import behaviour, changes, constraints, listings, orders, reports, sales
+from shopframe.plans import accounts, behaviour, changes, constraints, listings, orders, reports, sales, sales_schema
 from shopframe.sources import catalog, layout
 from shopframe.streaming import sales_stream
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (sales, behaviour, orders, listings, constraints, changes, reports, catalog, layout, sales_stream)
+_MODULES = (sales, sales_schema, behaviour, orders, listings, constraints, changes, accounts, reports, catalog, layout, sales_stream)
 
 # Functions of (spark, data_dir) that are jobs, by module.
 _NAMES = {
@@ -23,6 +23,7 @@ _NAMES = {
         "sales_validation_summary", "top_products_by_sales", "top_customers_by_sales", "top_cities_by_profit",
         "top_products_by_profit", "top_categories_by_sales", "monthly_sales_trend",
     ],
+    sales_schema: ["sales_to_order_schema"],
     behaviour: ["customer_retention", "customer_value_segments", "products_bought_together"],
     orders: [
         "customers_scan", "customer_names", "distinct_categories", "orders_delivered",
@@ -48,6 +49,7 @@ _NAMES = {
         "customer_insert_outcomes", "order_batch_next_orders", "order_batch_next_items", "order_batch_next_products",
         "order_batch_next_tables",
     ],
+    accounts: ["store_changes_run", "customer_account_merge"],
     reports: ["sales_analysis_report", "order_schema_report"],
     catalog: ["sales_import", "table_inventory"],
     layout: ["orders_date_layout"],

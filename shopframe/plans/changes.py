@@ -2,10 +2,11 @@
 their lines and stock, and stock updates.
 
 Stored tables are never changed in place. Each job writes the *next*
-version of the tables it changes to a new folder, so a failed or refused run
-leaves the current version as it was. Tables that only grow (customers,
-orders, items) get a next version made of the current files plus one folder
-of accepted rows, so nothing stored is copied; products, whose stock
+version of the tables it changes and then makes it the store's current one
+(see ``shopframe.sources.store``), where the next job starts. A failed or
+refused run leaves the current version as it was. Tables that only grow
+(customers, orders, items) get a next version made of the current files plus
+a folder of accepted rows, so nothing stored is copied; products, whose stock
 changes, are written whole. Batches are judged all or nothing, in ascending
 batch_id, against the stored rows plus earlier accepted batches (see
 ``shopframe.operators.batches``).
@@ -19,9 +20,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopframe.operators.batches import broken_rows, read_marker, resolve_batches, write_marker
+from shopframe.operators.batches import broken_rows, resolve_batches
 from shopframe.sources.schemas import SHOP_CUSTOMERS, SHOP_ORDER_ITEMS, SHOP_ORDERS, SHOP_PRODUCTS
-from shopframe.sources.tables import read_table, table_path
+from shopframe.sources.store import Store
+from shopframe.sources.tables import read_table
 from shopframe.workspace import new_run_dir
 
 OUTCOME_COLUMNS = ["batch_id", "accepted", "orders_added", "items_added", "violations"]
@@ -69,30 +71,29 @@ def _claims(proposed: DataFrame, prefix: str, kind: str, column: str) -> DataFra
 
 @dataclass
 class OrderBatchResult:
-    """Where an order-batch run stored its outcome and the next tables.
+    """What an order-batch run wrote, and the tables as it left them."""
 
-    Orders and items only grow, so their next version is the current files
-    plus one folder of accepted rows (``*_paths`` lists both); nothing of
-    the current tables is copied. Products change in place (stock), so their
-    next version is written whole.
-    """
+    store: Store
+    written: dict
+
+    @property
+    def outcomes_path(self) -> str:
+        return self.written["outcomes"]
 
-    outcomes_path: str
-    orders_paths: tuple[str, str]
-    items_paths: tuple[str, str]
-    products_path: str
+    def _table(self, name: str) -> DataFrame:
+        return self.store.read(name, self.store.version(self.written["version"]))
 
     def outcomes(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.outcomes_path)
 
     def orders(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(SHOP_ORDERS).parquet(*self.orders_paths)
+        return self._table("shop_orders")
 
     def items(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(SHOP_ORDER_ITEMS).parquet(*self.items_paths)
+        return self._table("shop_order_items")
 
     def products(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(SHOP_PRODUCTS).parquet(self.products_path)
+        return self._table("shop_products")
 
 
 def order_batch_rules(customers, products, orders, items, new_orders, new_items):
@@ -162,23 +163,29 @@ def next_products(products: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def run_order_batches(spark: SparkSession, data_dir: str, state_dir: str, on_round=None) -> OrderBatchResult:
-    """Apply the proposed order batches of ``data_dir``, keeping all state in ``state_dir``.
+    """Apply the proposed order batches of ``data_dir`` to its tables, keeping the next tables and all state in ``state_dir``.
 
     Re-running with the same ``state_dir`` after a stop continues from the
     recorded rounds; once a run has completed, re-running returns its result
     without applying anything again.
     """
-    marker = f"{state_dir}/complete"
-    attempt = read_marker(spark, marker)
-    if attempt is not None:
-        return _order_result(data_dir, state_dir, attempt)
-
-    customers = read_table(spark, data_dir, "shop_customers")
-    products = read_table(spark, data_dir, "shop_products")
-    orders = read_table(spark, data_dir, "shop_orders")
-    items = read_table(spark, data_dir, "shop_order_items")
-    new_orders = read_table(spark, data_dir, "new_orders")
-    new_items = read_table(spark, data_dir, "new_order_items")
+    return apply_order_batches(Store(spark, state_dir, start=data_dir), data_dir, on_round=on_round)
+
+
+def apply_order_batches(store: Store, proposals: str, step: str = "order-batches", on_round=None) -> OrderBatchResult:
+    """Apply the order batches proposed in the folder ``proposals`` to the store's current tables, once for each ``step``.
+
+    The next orders, items and products become current together, when all of them are written.
+    """
+    spark, version = store.spark, store.current()
+    if step in version.steps:
+        return OrderBatchResult(store, version.steps[step])
+    state_dir = store.state_dir(version, step)
+    customers, products, orders, items = (
+        store.read(name, version) for name in ("shop_customers", "shop_products", "shop_orders", "shop_order_items")
+    )
+    new_orders = read_table(spark, proposals, "new_orders")
+    new_items = read_table(spark, proposals, "new_order_items")
 
     rows, claims, needs = order_batch_rules(customers, products, orders, items, new_orders, new_items)
     outcome, staged = resolve_batches(spark, rows, claims, needs, state_dir, on_round=on_round)
@@ -207,24 +214,18 @@ def run_order_batches(spark: SparkSession, data_dir: str, state_dir: str, on_rou
         F.coalesce(F.col("_violations"), F.lit(0)).cast("bigint").alias("violations"),
     )
 
-    attempt = uuid.uuid4().hex[:12]
-    result = _order_result(data_dir, state_dir, attempt)
-    outcomes.write.parquet(result.outcomes_path)
-    added_orders.select(*SHOP_ORDERS.fieldNames()).write.parquet(result.orders_paths[1])
-    added_items.select(*SHOP_ORDER_ITEMS.fieldNames()).write.parquet(result.items_paths[1])
-    next_products(products, added_items).write.parquet(result.products_path)
-    write_marker(spark, marker, attempt)
-    return result
-
-
-def _order_result(data_dir: str, state_dir: str, attempt: str) -> OrderBatchResult:
-    base = f"{state_dir}/result-{attempt}"
-    return OrderBatchResult(
-        f"{base}/outcomes",
-        (table_path(data_dir, "shop_orders"), f"{base}/shop_orders_added"),
-        (table_path(data_dir, "shop_order_items"), f"{base}/shop_order_items_added"),
-        f"{base}/shop_products",
-    )
+    attempt = f"{state_dir}/result-{uuid.uuid4().hex[:12]}"
+    written = {name: f"{attempt}/{name}" for name in ("outcomes", "orders_added", "items_added", "products")}
+    outcomes.write.parquet(written["outcomes"])
+    added_orders.select(*SHOP_ORDERS.fieldNames()).write.parquet(written["orders_added"])
+    added_items.select(*SHOP_ORDER_ITEMS.fieldNames()).write.parquet(written["items_added"])
+    next_products(products, added_items).write.parquet(written["products"])
+    tables = {
+        "shop_orders": store.added(version, "shop_orders", written["orders_added"]),
+        "shop_order_items": store.added(version, "shop_order_items", written["items_added"]),
+        "shop_products": [written["products"]],
+    }
+    return OrderBatchResult(store, store.publish(version, tables, step, **written).steps[step])
 
 
 def order_batch_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,24 +248,19 @@ def order_batches_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class CustomerInsertResult:
-    """Where a customer-insert run stored the next customers table and the violating rows.
-
-    Customers only grow, so the next table is the current files plus one
-    folder of accepted rows (``customers_paths``).
-    """
+    """What a customer-insert run wrote: the accepted and the violating rows and the outcomes; and the customers it left."""
 
-    customers_paths: tuple[str, str]
-    violations_path: str
-    outcomes_path: str
+    store: Store
+    written: dict
 
     def outcomes(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.outcomes_path)
+        return spark.read.parquet(self.written["outcomes"])
 
     def customers(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(SHOP_CUSTOMERS).parquet(*self.customers_paths)
+        return self.store.read("shop_customers", self.store.version(self.written["version"]))
 
     def violations(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.violations_path)
+        return spark.read.parquet(self.written["violations"])
 
 
 def customer_batch_rules(customers: DataFrame, new_customers: DataFrame):
@@ -294,22 +290,27 @@ def customer_batch_rules(customers: DataFrame, new_customers: DataFrame):
 
 
 def run_customer_inserts(spark: SparkSession, data_dir: str, state_dir: str) -> CustomerInsertResult:
-    """Insert the proposed customer batches that break no key or e-mail rule."""
-    proposed = read_table(spark, data_dir, "new_customers")
-    rows, claims, needs = customer_batch_rules(read_table(spark, data_dir, "shop_customers"), proposed)
+    """Insert the customers proposed in ``data_dir`` into its table, keeping the next table and all state in ``state_dir``."""
+    return insert_customers(Store(spark, state_dir, start=data_dir), data_dir)
+
+
+def insert_customers(store: Store, proposals: str, step: str = "customer-inserts") -> CustomerInsertResult:
+    """Insert the customer batches proposed in the folder ``proposals`` that break no key or e-mail rule, once for each ``step``."""
+    spark, version = store.spark, store.current()
+    if step in version.steps:
+        return CustomerInsertResult(store, version.steps[step])
+    state_dir = store.state_dir(version, step)
+    proposed = read_table(spark, proposals, "new_customers")
+    rows, claims, needs = customer_batch_rules(store.read("shop_customers", version), proposed)
     outcome, staged = resolve_batches(spark, rows, claims, needs, state_dir)
     bad = broken_rows(staged, outcome)
     accepted = outcome.where("accepted").select("batch_id")
-    result = CustomerInsertResult(
-        (table_path(data_dir, "shop_customers"), f"{state_dir}/shop_customers_added"),
-        f"{state_dir}/violations",
-        f"{state_dir}/outcomes",
-    )
-    proposed.join(accepted, "batch_id", "left_semi").select(*SHOP_CUSTOMERS.fieldNames()).write.parquet(
-        result.customers_paths[1]
-    )
+    attempt = f"{state_dir}/result-{uuid.uuid4().hex[:12]}"
+    written = {name: f"{attempt}/{name}" for name in ("customers_added", "violations", "outcomes")}
+    added = proposed.join(accepted, "batch_id", "left_semi").select(*SHOP_CUSTOMERS.fieldNames())
+    added.write.parquet(written["customers_added"])
     proposed.withColumn("row_ref", _ref("c")).join(bad, "row_ref", "left_semi").drop("row_ref").write.parquet(
-        result.violations_path
+        written["violations"]
     )
     flagged = staged.rows.join(bad.withColumn("_bad", F.lit(1)), "row_ref", "left")
     per_batch = flagged.groupBy("batch_id").agg(
@@ -323,9 +324,10 @@ def run_customer_inserts(spark: SparkSession, data_dir: str, state_dir: str) ->
             F.when(F.col("accepted"), F.col("_rows")).otherwise(F.lit(0)).cast("bigint").alias("customers_added"),
             F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
         )
-        .write.parquet(result.outcomes_path)
+        .write.parquet(written["outcomes"])
     )
-    return result
+    tables = {"shop_customers": store.added(version, "shop_customers", written["customers_added"])}
+    return CustomerInsertResult(store, store.publish(version, tables, step, **written).steps[step])
 
 
 def customer_checked_insert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def test_every_job_takes_spark_and_a_folder():
     for name, job in JOBS.items():
         params = list(inspect.signature(job).parameters)
         assert params == ["spark", "data_dir"], name
-    assert len(JOBS) == 93
+    assert len(JOBS) == 96
 
 
 def test_command_line_writes_a_result(sf001):

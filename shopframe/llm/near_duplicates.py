@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopframe.llm.components import connected_components
@@ -24,8 +24,8 @@ from shopframe.llm.words import mix, shingles, split_words
 #: Bands and their coordinates: documents of similarity 0.8 meet in some band with probability 0.997.
 BANDS, ROWS = 20, 6
 SIMILARITY = 0.8
-#: Texts of a band value that are all compared with each other; fuller ones are split by so many single coordinates.
-FEW, COORDINATES = 32, 240
+#: Texts of a band value that are all compared with each other, and slots that frequencies of elements are added up in.
+FEW, SLOTS = 32, 1 << 20
 
 _STEP, _AIM = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
 
@@ -112,16 +112,42 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([rows, pa.ListArray.from_arrays(bounds.astype(np.int32), hashes)], ["digest", "elements"])
 
 
-def _coordinates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``digest`` and a key for every coordinate of a further signature, made from ``elements``."""
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts elements occur, added up by their lowest bits."""
     for batch in batches:
-        sizes = batch.column(1).value_lengths().to_numpy()
-        elements = batch.column(1).flatten().to_numpy().view(np.uint32).astype(np.uint64)
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        values = dart_signatures(mix(elements + _STEP), owner, np.ones(len(elements)), len(sizes), COORDINATES)
-        keys = mix(values.astype(np.uint64) + np.arange(1, COORDINATES + 1, dtype=np.uint64) * _STEP).view(np.int64)
-        ends = np.arange(0, keys.size + 1, COORDINATES, dtype=np.int32)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, keys.reshape(-1))], ["digest", "bands"])
+        slots = np.bincount(batch.column(0).flatten().to_numpy().view(np.uint32) % SLOTS)
+        used = np.flatnonzero(slots)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(slots[used])], ["slot", "texts"])
+
+
+def rare_elements(elements: DataFrame) -> DataFrame:
+    """``digest`` and ``band``, an element, for so many of each text's rarest elements that no similar pair is missed.
+
+    Similar texts share at least the part SIMILARITY of the larger one's elements. So, in any fixed order, they
+    share one of the first fifth. The rarest go first; those that one text alone has are left out. The first that two
+    texts share leaves them only the elements after it. So it can join a text of ``size`` elements only with
+    texts of ``most`` or fewer.
+    """
+    texts = np.zeros(SLOTS, np.int64)  # of a fixed size; collisions only make elements seem more frequent
+    found = elements.select("elements").mapInArrow(_frequencies, "slot long, texts long").groupBy("slot").agg(F.sum("texts"))
+    slots, counts = found.toArrow().columns
+    texts[slots.to_numpy()] = counts.to_numpy()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(1).value_lengths().to_numpy().astype(np.int64)
+            found = batch.column(1).flatten().to_numpy()
+            owner, seen = np.repeat(np.arange(len(sizes)), sizes), texts[found.view(np.uint32) % SLOTS]
+            order = np.lexsort((found, seen, owner))
+            place = np.arange(len(found)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            needed = sizes - np.ceil(SIMILARITY * sizes - 1e-9).astype(np.int64) + 1
+            kept = order[(place < needed[owner]) & (seen[order] > 1)]
+            size, left = sizes[owner[kept]], (sizes[owner] - place)[(place < needed[owner]) & (seen[order] > 1)]
+            most = np.floor(left * (1 + SIMILARITY) / SIMILARITY - size + 1e-6).astype(np.int64)
+            columns = [batch.column(0).take(pa.array(owner[kept])), *map(pa.array, (found[kept].astype(np.int64), size, most))]
+            yield pa.RecordBatch.from_arrays(columns, ["digest", "band", "size", "most"])
+
+    return elements.mapInArrow(choose, "digest binary, band long, size long, most long")
 
 
 def text_digest(text: str = "text") -> Column:
@@ -149,18 +175,60 @@ def _to_pivots(members: DataFrame, rank: Column) -> DataFrame:
 
 
 def _apart(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Members of the band values whose texts aren't all linked yet, with their ``component`` and the value's ``size``."""
+    """Members of the band values whose texts aren't all linked yet, with their ``component`` and the value's number of ``texts``."""
     known = members.join(classes.withColumnRenamed("node", "digest"), "digest", "left")
-    known = known.select("band", "digest", F.coalesce("component", "digest").alias("component"))
-    sizes = known.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-    return known.join(sizes.where("low != high").select("band", "size"), "band")
+    known = known.select(*members.columns, F.coalesce("component", "digest").alias("component"))
+    sizes = known.groupBy("band").agg(F.count("*").alias("texts"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return known.join(sizes.where("low != high").select("band", "texts"), "band")
+
+
+def _possible_pairs(apart: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs of members of a band value that aren't linked and whose sizes allow them to be similar."""
+    others = others.select(
+        "band", F.col("digest").alias("b"), F.col("component").alias("other"), F.col("size").alias("other_size"), F.col("most").alias("other_most")
+    )
+    allowed = "component != other AND size <= other_most AND other_size <= most"
+    return apart.join(others, "band").where(allowed).select(F.col("digest").alias("a"), "b")
+
+
+def _with_partners(members: DataFrame) -> DataFrame:
+    """Members of a band value that has another one of a size which allows the two to be similar."""
+    sizes = members.groupBy("band", "size").agg(F.max("most").alias("most"), F.count("*").alias("texts"))
+    sizes = sizes.groupBy("band").agg(F.collect_list(F.struct("size", "most", "texts")).alias("sizes"))
+    partner = "exists(sizes, s -> s.size <= most AND size <= s.most AND (s.size != size OR s.texts > 1))"
+    return members.join(sizes, "band").where(partner).drop("sizes")
 
 
 def _among_few(apart: DataFrame) -> DataFrame:
     """All pairs, not linked yet, of band values with up to FEW texts."""
-    few = apart.where(F.col("size") <= FEW)
-    others = few.select("band", F.col("digest").alias("b"), F.col("component").alias("other"))
-    return few.join(others, "band").where("digest < b AND component != other").select(F.col("digest").alias("a"), "b")
+    few = apart.where(F.col("texts") <= FEW)
+    return _possible_pairs(few, few).where("a < b")
+
+
+def _crowded_pivots(apart: DataFrame, count: int) -> DataFrame:
+    """``count`` members, drawn anew each time, of every band value with more than FEW texts."""
+    drawn = Window.partitionBy("band").orderBy(F.xxhash64("digest", "band", F.lit(count)), "digest")
+    return apart.where(F.col("texts") > FEW).withColumn("drawn", F.row_number().over(drawn)).where(F.col("drawn") <= count)
+
+
+def _link_apart(members: DataFrame, elements: DataFrame, links: DataFrame, classes: DataFrame) -> DataFrame:
+    """The classes once no band value holds similar texts that are apart.
+
+    Small band values are compared whole. Crowded ones are compared with ever more pivots, which then leave,
+    until their texts are all linked or all compared.
+    """
+    pivots = 4
+    while True:
+        apart = stage(_apart(_with_partners(members), classes), "near-apart")
+        if apart.isEmpty():
+            return classes
+        chosen = stage(_crowded_pivots(apart, pivots).select(apart.columns), "near-pivots")
+        tried = _possible_pairs(apart, chosen).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        pairs = tried.union(_among_few(apart))
+        links = stage(links.union(_similar(pairs.distinct(), elements)), "near-links")
+        classes = stage(connected_components(links), "near-components")
+        members = apart.where(F.col("texts") > FEW).select(members.columns).join(chosen, ["band", "digest"], "leftanti")
+        pivots *= 4
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -172,9 +240,9 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     Equal texts count once in the comparison, however many there are. Within a band value, texts are first
     compared with two pivots, a random one and the one with most links, which joins large groups. Texts that are
-    still apart are then compared with each other: all of a band value with up to FEW texts, and those of fuller
-    ones, such as pages with much text in common, where they share a rarer coordinate of a further signature. So
-    work stays in proportion to the rows. Texts without words are alike only if equal. A null text
+    still apart are compared with each other in small band values. In crowded ones, such as pages with much text
+    in common, similar texts are found by a rare element that both have. So no pair that shares a band value is
+    missed. Long texts are compared whole. Texts without words are alike only if equal. A null text
     is in a class of its own; repeated rows share a class. Columns besides the two named are ignored.
     """
     texts = docs.select(
@@ -208,11 +276,11 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     classes = stage(connected_components(links), "near-components")
     apart = stage(_apart(members, classes), "near-apart")
-    crowded = apart.where(F.col("size") > FEW).select("digest").distinct()
-    split = elements.join(crowded, "digest", "leftsemi").mapInArrow(_coordinates, "digest binary, bands array<long>")
-    split = stage(split.select("digest", F.explode("bands").alias("band")), "near-coordinates")
-    pairs = stage(_among_few(apart).union(_among_few(_apart(split, classes))).distinct(), "near-pairs")
-    classes = connected_components(links.union(_similar(pairs, elements)))
+    crowded = apart.where(F.col("texts") > FEW).select("digest").distinct()
+    rare = rare_elements(elements.join(crowded, "digest", "leftsemi"))
+    any_size = [F.lit(size).cast("long") for size in (0, 1 << 40)]
+    members = rare.select("band", "digest", "size", "most").union(apart.where(F.col("texts") <= FEW).select("band", "digest", *any_size))
+    classes = _link_apart(stage(members, "near-members"), elements, links, classes)
 
     classed = rows.join(classes, rows["digest"] == classes["node"], "left").select(
         "doc_id", "row_key", F.coalesce("component", "digest", F.encode("row_key", "UTF-8")).alias("class")

@@ -12,12 +12,18 @@ from __future__ import annotations
 import os
 from array import array
 from functools import lru_cache
+from threading import Timer
+from time import monotonic
 from unicodedata import is_normalized
 
 import numpy as np
 
+from shopframe.llm.memory import release_memory
+
 #: Words kept per worker before the older ones are forgotten; about 270 bytes each.
 CACHE_WORDS = 400_000
+#: Seconds without a text after which a worker forgets its words, since its next tasks may need the memory for other work.
+IDLE_SECONDS = 4
 
 #: Punctuation that may end a word; the apostrophe isn't among it, since "'s" and its like are pieces of their own.
 MARKS = ".,;:!?*$%&#)\"-"
@@ -91,6 +97,11 @@ class _Words(dict):
             raise _WhiteSpaceRun
         return self._whole(self._prefix + word)
 
+    def forget(self) -> None:
+        """Drop all words."""
+        self._older = {}
+        self.clear()
+
     def __missing__(self, word: str) -> bytes:
         ids = self._older.pop(word, None)
         if ids is None:
@@ -118,10 +129,26 @@ class Encoder:
             self._later = _Words(self._tokenizer, " ", False)
             self._newline = self._first._whole("\n")
         else:
-            self._later = _Words(self._tokenizer, "", True)
+            self._first = self._later = _Words(self._tokenizer, "", True)
+        self._used, self._watch = monotonic(), None
+
+    def _forget_when_idle(self) -> None:
+        idle = monotonic() - self._used
+        if idle < IDLE_SECONDS:
+            self._watch = Timer(IDLE_SECONDS - idle, self._forget_when_idle)
+            self._watch.daemon = True
+            self._watch.start()
+        else:
+            self._watch = None
+            self._first.forget()
+            self._later.forget()
+            release_memory()
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian uint32 bytes; no bytes for an empty text."""
+        self._used = monotonic()
+        if self._watch is None:
+            self._forget_when_idle()
         if not self._spaces_matter:
             return b"".join(map(self._later.__getitem__, text.replace("\n", " ").split(" ")))
         try:
@@ -136,5 +163,5 @@ class Encoder:
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
-    """The worker's encoder for a file; it keeps its word cache from task to task."""
+    """The worker's encoder for a file; it keeps its words from task to task."""
     return Encoder(path)

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopframe.llm.memory import tidy
+
 #: Hashed feature columns, and the n-gram lengths that share them.
 FEATURES, LENGTHS = 1 << 14, (1, 2, 3)
 #: Documents of each language that the weights are fitted on, on average; more are left out by a hash.
@@ -110,6 +112,7 @@ class LanguageModel:
         return self.languages[best], float(chance[best])
 
 
+@tidy
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen = np.zeros(FEATURES, np.int64)
     for batch in batches:
@@ -119,6 +122,7 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["feature", "documents"])
 
 
+@tidy
 def _example_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = [ngram_counts(text.as_py()) for text in batch.column(1)]
@@ -183,6 +187,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     schema = docs.withColumns({"lang_pred": F.lit("").cast("string"), "score": F.lit(0.0)}).schema
     place = docs.columns.index(text_column)
 
+    @tidy
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shared.value.predict(text.as_py()) for text in batch.column(place)]

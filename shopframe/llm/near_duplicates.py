@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopframe.llm.components import connected_components
+from shopframe.llm.memory import tidy
 from shopframe.llm.staging import stage
 from shopframe.llm.words import mix, shingles, split_words
 
@@ -81,6 +82,7 @@ def dart_signatures(
     return out
 
 
+@tidy
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the last column, the text, by the hashes of its signature's bands."""
     for batch in batches:
@@ -99,6 +101,7 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], bands], [*batch.schema.names[:-1], "bands"])
 
 
+@tidy
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``digest`` and the text's elements, told apart by occurrence, as 32-bit hashes."""
     for batch in batches:

@@ -20,6 +20,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopframe.llm.memory import tidy
 from shopframe.llm.staging import stage
 from shopframe.llm.words import Words, mix, shingles, split_words
 
@@ -29,6 +30,8 @@ BORDER = 6
 ANCHOR, REACH = 13, 26
 #: Least similarity of five-word runs across changed words, and least number of equal words beyond one.
 SIMILARITY, BEYOND = 0.8, 3
+#: Words of the shortest passage that counts as one. Shorter repeats are mostly common phrases.
+LEAST_WORDS = 50
 #: Ties within so many words are passed over, except every seventh, so that a repeated word isn't all anchors.
 _TIES = 5
 
@@ -76,6 +79,7 @@ def anchor_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return at, runs[at]
 
 
+@tidy
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pieces and anchors of ``row``, ``text``, by word numbers; pieces of up to BORDER words are left out."""
     for batch in batches:
@@ -94,6 +98,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text + words.first_row)), *places, content], ["row", "first", "stop", "content"])
 
 
+@tidy
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each of a text's ``spans``: its bytes, and hashes and bytes of up to REACH words on either side, nearest first."""
     for batch in batches:
@@ -153,16 +158,27 @@ def _past_a_change(one: str, other: str, agreed: str) -> Column:
     return F.greatest(*reached)
 
 
-def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Passages that several documents have, word for word or nearly.
+def _long_enough(removed: DataFrame, least_words: int) -> DataFrame:
+    """The spans that cover ``least_words`` or more of a text, alone or with others that touch them."""
+    whole = {"first": F.expr("first - own_left"), "stop": F.expr("stop + own_right"), "span": F.struct("first", "stop")}
+    chained = _joined(removed.withColumns(whole), "row")
+    covered = F.max("stop").over(Window.partitionBy("row", "begin")) - F.col("begin")
+    long = chained.withColumn("covered", covered).where(F.col("covered") >= least_words)
+    return long.withColumns({"first": F.col("span")["first"], "stop": F.col("span")["stop"]}).select(removed.columns)
+
+
+def repeated_paragraphs(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_words: int = LEAST_WORDS
+) -> DataFrame:
+    """Passages of ``least_words`` or more that several documents have, word for word or nearly.
 
     One row per passage and place: ``doc_id``, ``row`` (a hash of id and text), ``start`` and ``length`` in bytes
     of UTF-8, ``group_id`` and ``removed``, false for the one of each group that stays. Where a document shares
     neighbouring passages with different others, its places may overlap, and what stays for one group may go with
     a longer passage that stays elsewhere.
 
-    Every passage of REACH + ANCHOR - 1 words or more is found, from its first to its last word, and many
-    shorter ones. Changed words go with the equal runs around them if the five-word runs of both texts have a
+    Of passages of REACH + ANCHOR - 1 words or more every one is found, from its first to its last word, and of
+    shorter ones many. Changed words go with the equal runs around them if the five-word runs of both texts have a
     Jaccard similarity of 0.8 or more there. Case and punctuation don't count. Repeats within one document alone, passages of up to BORDER
     words, and null or empty texts are never reported. Rows that repeat id and text count as one document. Other
     columns are ignored.
@@ -225,7 +241,7 @@ def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column:
         )
         .drop("before", "after", "kept_before", "kept_after")
     )
-    removed = stage(removed, "passage-removed")
+    removed = stage(_long_enough(removed, least_words), "passage-removed")
     # What stays is shown as far as any copy of it goes.
     widest = removed.groupBy("group_id").agg(
         F.min(F.expr("kept_first - left")).alias("low"), F.max(F.expr("kept_stop + right")).alias("high")
@@ -258,6 +274,7 @@ def remove_repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_
     Every row stays, with all its columns; a text may become empty.
     """
 
+    @tidy
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []

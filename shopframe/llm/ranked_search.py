@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopframe.llm.memory import tidy
 from shopframe.llm.near_duplicates import weigh
 from shopframe.llm.staging import stage
 from shopframe.llm.words import split_words, word_bytes
@@ -174,6 +175,7 @@ def _rank(sorted_keys: np.ndarray) -> np.ndarray:
     return np.arange(len(sorted_keys)) - np.repeat(first, np.diff(np.append(first, len(sorted_keys))))
 
 
+@tidy
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = np.concatenate([np.diff(w.bounds) for w in _words(batch.column(0))] or [np.zeros(0, np.int64)])
@@ -211,6 +213,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         parts = [pa.array([getattr(treap, name).tobytes()], pa.binary()) for name in Treap.TYPES]
         return pa.RecordBatch.from_arrays([listed, *parts], ["ids", *Treap.TYPES])
 
+    @tidy
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, cells, size, rows = [], [], 0, 0
         for batch in batches:
@@ -279,6 +282,7 @@ def _search(index: Index, asks: np.ndarray, words: np.ndarray, times: np.ndarray
     weight = np.array([math.floor(1000 * math.log((2 * index.documents + 2) / (2 * n + 1))) for n in held.tolist()], float)
     weights = times * weight[np.searchsorted(known, words)]
 
+    @tidy
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _read(batches):
             ids = block.pop("ids")

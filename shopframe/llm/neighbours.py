@@ -3,7 +3,10 @@
 Vectors are cut into buckets by a few random projections in each of several
 tables. A query visits buckets in the order of their chance to hold a
 neighbour, until the summed chance reaches a target, and all that it meets is
-ranked by the exact inner product.
+ranked by the exact inner product. It does so in waves. Each visits several
+times as many buckets as the one before and reports only rows that are nearer
+than the neighbours known so far, so what is reported doesn't grow with the
+number of buckets.
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ TABLES = 2
 TARGET = 0.8
 #: Width of a projection's intervals, in standard deviations; rows aimed at for a bucket.
 WIDTH, BUCKET_ROWS = 1.5, 2_000
+#: Most projections of a table, which bounds the number of buckets; fuller buckets are split.
+PROJECTIONS = 6
+#: How many times the buckets of all earlier waves a wave visits, about.
+GROWTH = 4
 #: Rows and queries that one task compares; fuller buckets are split.
 PART_ROWS, PART_QUERIES = 5_000, 2_000
 #: Rows that the usual similarity of neighbours is measured on.
@@ -59,8 +66,11 @@ class Hashing:
         projected = self.lift(vectors, query=False) @ self.directions[table].T
         return np.floor(projected / WIDTH + self.shifts[table]).astype(np.int64)
 
-    def visits(self, queries: np.ndarray, table: int, buckets: np.ndarray) -> np.ndarray:
-        """Which of ``buckets`` each query visits: the likeliest ones up to the target."""
+    def visits(self, queries: np.ndarray, table: int, buckets: np.ndarray, sizes: np.ndarray, least: int) -> np.ndarray:
+        """In which wave, from 1, each query visits each of ``buckets``; 0 for never.
+
+        These are the likeliest ones up to the target, and more while they hold fewer than ``least`` rows.
+        """
         projected = self.lift(queries, query=True) @ self.directions[table].T
         centre, spread = self.similarity * projected, np.sqrt(1 - self.similarity**2)
         chance = np.ones((len(queries), len(buckets)))
@@ -70,11 +80,17 @@ class Hashing:
         order = np.argsort(-chance, axis=1, kind="stable")
         ranked = np.take_along_axis(chance, order, axis=1)
         visited = np.cumsum(ranked, axis=1) - ranked < TARGET * ranked.sum(axis=1, keepdims=True)
-        out = np.zeros_like(visited)
-        np.put_along_axis(out, order, visited, axis=1)
+        visited |= np.cumsum(sizes[order], axis=1) - sizes[order] < least
+        out = np.zeros(chance.shape, np.int64)
+        np.put_along_axis(out, order, visited * waves(len(buckets)), axis=1)
         return out
 
 
+def waves(buckets: int) -> np.ndarray:
+    """The wave, from 1, of each bucket in the order of visits."""
+    return 1 + np.floor(np.log(np.arange(buckets) * (GROWTH - 1) + 1) / np.log(GROWTH) + 1e-9).astype(np.int64)
+
+
 def _code(buckets: np.ndarray) -> list[str]:
     return [",".join(map(str, b)) for b in buckets.tolist()]
 
@@ -86,7 +102,7 @@ def fit_hashing(vectors: DataFrame, k: int) -> Hashing:
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toPandas()
     matrix = np.stack(sample["vector"].to_numpy())
     random = np.random.default_rng(0)
-    projections = max(1, round(np.log(max(rows, 1) / BUCKET_ROWS) / np.log(3)))
+    projections = min(PROJECTIONS, max(1, round(np.log(max(rows, 1) / BUCKET_ROWS) / np.log(3))))
     hashing = Hashing(
         random.normal(size=(TABLES, projections, matrix.shape[1] + 1)), random.random((TABLES, projections)), largest, 0
     )
@@ -100,14 +116,14 @@ def fit_hashing(vectors: DataFrame, k: int) -> Hashing:
 
 
 def _nearest(asked: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` rows of largest inner product for each query, itself left out; ties to the smaller id."""
+    """The ``k`` rows of largest inner product for each query that reach its ``least``, itself left out; ties to the smaller id."""
     rows = rows.sort_values("vec_id")
     ids = rows["vec_id"].to_numpy()
     scores = np.stack(asked["vector"].to_numpy()) @ np.stack(rows["vector"].to_numpy()).T
     scores[asked["query_id"].to_numpy()[:, None] == ids[None, :]] = -np.inf
     found = []
-    for query, row in zip(asked["query_id"], scores, strict=True):
-        least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
+    for query, enough, row in zip(asked["query_id"], asked["least"], scores, strict=True):
+        least = max(enough, np.partition(row, -k)[-k]) if len(row) > k else enough
         at = np.flatnonzero((row >= least) & (row > -np.inf))
         at = at[np.argsort(-row[at], kind="stable")][:k]
         found.append(pd.DataFrame({"query_id": query, "vec_id": ids[at], "score": row[at]}))
@@ -145,18 +161,35 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
 
     indexed = stage(vectors.mapInPandas(index, "vec_id long, vector array<double>, table int, bucket string"), "neighbour-index")
     sizes = indexed.groupBy("table", "bucket").agg(F.count("*").alias("n_rows"))
-    # Their number is that of the vectors over BUCKET_ROWS, in order of magnitude.
-    known = sizes.select("table", "bucket").toPandas()
+    known = sizes.toPandas()  # PROJECTIONS bounds their number
     buckets = {t: np.array([[int(x) for x in b.split(",")] for b in g["bucket"]]) for t, g in known.groupby("table")}
+    rows_in = {t: g["n_rows"].to_numpy() for t, g in known.groupby("table")}
 
     def visit(batches):
         for rows in batches:
             for table in range(TABLES if len(rows) else 0):
-                query, bucket = np.nonzero(hashing.visits(np.stack(rows["vector"].to_numpy()), table, buckets[table]))
+                wave = hashing.visits(np.stack(rows["vector"].to_numpy()), table, buckets[table], rows_in[table], k + 1)
+                query, bucket = np.nonzero(wave)
                 codes = np.array(_code(buckets[table]), object)
-                yield rows.iloc[query].rename(columns={"vec_id": "query_id"}).assign(table=table, bucket=codes[bucket])
+                found = rows.iloc[query].rename(columns={"vec_id": "query_id"})
+                yield found.assign(table=table, bucket=codes[bucket], wave=wave[query, bucket])
 
-    visits = stage(queries.mapInPandas(visit, "query_id long, vector array<double>, table int, bucket string"), "neighbour-visits")
+    visits = stage(
+        queries.mapInPandas(visit, "query_id long, vector array<double>, table int, bucket string, wave int"), "neighbour-visits"
+    )
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = spark.createDataFrame([], f"{_FOUND}, rank int")
+    for wave in range(1, 1 + (visits.agg(F.max("wave")).first()[0] or 0)):
+        enough = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("least"))
+        asked = visits.where(F.col("wave") == wave).join(enough, "query_id", "left").fillna(float("-inf"), ["least"])
+        found = best.select("query_id", "vec_id", "score").union(_met(asked, indexed, sizes, k))
+        found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        best = stage(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k), "neighbour-best")
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _met(visits: DataFrame, indexed: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
+    """The nearest rows in each part of each bucket that the queries visit."""
     asked = visits.groupBy("table", "bucket").agg(F.count("*").alias("n_queries"))
     parts = sizes.join(asked, ["table", "bucket"]).select(
         "table",
@@ -165,30 +198,23 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
         F.ceil(F.col("n_queries") / PART_QUERIES).cast("int").alias("query_parts"),
     )
 
-    def dealt(df: DataFrame, key: str, own: str, other: str) -> DataFrame:
+    def dealt(df: DataFrame, key: str, own: str, other: str, *more: str) -> DataFrame:
         """Each row in one of its own side's parts, and once for every part of the other side."""
         return (
             df.join(parts, ["table", "bucket"])
             .withColumn(own[:-1], F.pmod(F.xxhash64(key), F.col(own)).cast("int"))
             .withColumn(other[:-1], F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .select("table", "bucket", "row_part", "query_part", key, "vector")
+            .select("table", "bucket", "row_part", "query_part", key, "vector", *more)
         )
 
     keys = ["table", "bucket", "row_part", "query_part"]
-    found = (
-        dealt(visits, "query_id", "query_parts", "row_parts")
-        .groupBy(keys)
-        .cogroup(dealt(indexed, "vec_id", "row_parts", "query_parts").groupBy(keys))
-        .applyInPandas(lambda asked, rows: _nearest(asked, rows, k) if len(asked) and len(rows) else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}), _FOUND)
-    )
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
-        .withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    def nearest(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if len(asked) and len(rows):
+            return _nearest(asked, rows, k)
+        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+
+    queries = dealt(visits, "query_id", "query_parts", "row_parts", "least").groupBy(keys)
+    return queries.cogroup(dealt(indexed, "vec_id", "row_parts", "query_parts").groupBy(keys)).applyInPandas(nearest, _FOUND)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -237,3 +237,21 @@ def test_neighbours(spark, monkeypatch):
         hits += len({v for _, v, _ in own} & set(np.argsort(-scores)[:10].tolist()))
     assert len(got) == 300 and hits >= 270
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_few_vectors_are_all_neighbours(spark):
+    matrix = np.random.default_rng(4).normal(size=(20, 64))
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(matrix)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, table, 20).collect()
+    assert Counter(r.query_id for r in got) == dict.fromkeys(range(20), 19)
+
+
+def test_visits_go_on_until_enough_rows_are_met():
+    rng = np.random.default_rng(5)
+    for _ in range(200):
+        vectors = rng.normal(size=(25, 64))
+        hashing = neighbours.Hashing(rng.normal(size=(1, 3, 65)), rng.random((1, 3)), np.linalg.norm(vectors, axis=1).max(), 0.4)
+        buckets, of, sizes = np.unique(hashing.buckets(vectors, 0), axis=0, return_inverse=True, return_counts=True)
+        wave = hashing.visits(vectors, 0, buckets, sizes, 21)
+        assert (((wave > 0) * sizes).sum(axis=1) >= 21).all()
+        assert (np.sort(wave, axis=1)[:, -1] <= neighbours.waves(len(buckets))[-1]).all()

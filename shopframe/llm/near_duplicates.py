@@ -220,7 +220,7 @@ def _link_apart(members: DataFrame, elements: DataFrame, links: DataFrame, class
     Small band values are compared whole. Crowded ones are compared with ever more pivots, which then leave,
     until their texts are all linked or all compared.
     """
-    pivots = 4
+    pivots = 16
     while True:
         apart = stage(_apart(_with_partners(members), classes), "near-apart")
         if apart.isEmpty():
@@ -231,7 +231,7 @@ def _link_apart(members: DataFrame, elements: DataFrame, links: DataFrame, class
         links = stage(links.union(_similar(pairs.distinct(), elements)), "near-links")
         classes = stage(connected_components(links), "near-components")
         members = apart.where(F.col("texts") > FEW).select(members.columns).join(chosen, ["band", "digest"], "leftanti")
-        pivots *= 4
+        pivots *= 16
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -23,8 +23,10 @@ LANGUAGE_SCORE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is in a language that the labels name; null and letterless texts go."""
-    judged = predict_languages(docs, fit_language_model(docs))
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LANGUAGE_SCORE)).select(docs.columns)
+    own = {c: f"__own_{c}" for c in ("lang_pred", "score") if c in docs.columns}
+    judged = predict_languages(docs.withColumnsRenamed(own), fit_language_model(docs))
+    kept = judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LANGUAGE_SCORE)).drop("lang_pred", "score")
+    return kept.withColumnsRenamed({v: k for k, v in own.items()}).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +44,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark question."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("text_digest").distinct()
-    return docs.withColumn("text_digest", text_digest()).join(leaks, "text_digest", "leftanti").select(docs.columns)
+    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select(F.col("text_digest").alias("__digest")).distinct()
+    return docs.withColumn("__digest", text_digest()).join(leaks, "__digest", "leftanti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def test_runs_follow_each_other_and_survive_stops(spark, tmp_path, monkeypatch):
     broken, stops = Store(spark, f"{tmp_path}/broken", start=f"{tmp_path}/1"), 0
     for seed, rows in zip((1, 2), wanted, strict=True):
         while True:
-            left[0] = 1 + stops if seed == 1 else 0  # after each write in turn
+            left[0] = 1 + stops  # after each write in turn
             try:
                 found = accounts.run_store_changes(broken, f"{tmp_path}/{seed}", f"run{seed}")
             except Stop:

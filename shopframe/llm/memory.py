@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 _trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
 
@@ -29,3 +31,15 @@ def tidy(function: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Ite
             release_memory()
 
     return run
+
+
+@contextmanager
+def small_batches(spark: SparkSession, size: int) -> Iterator[None]:
+    """Jobs that run within it hand Python rows in batches of about ``size`` bytes; a larger row comes alone."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -28,7 +28,8 @@ UNITS = (
     "litres liter liters second seconds minute minutes hour hours day days week weeks month months year years"
 ).split()
 
-_NUMBER = r"\p{N}+(?:[.,:]\p{N}+)*"
+# Repeated groups are possessive (*+). They match the same, but without a call on the stack for each repeat.
+_NUMBER = r"\p{N}+(?:[.,:]\p{N}+)*+"
 #: Private-use characters that mark a word as a name or a unit.
 _NAME, _UNIT = "\ue000", "\ue001"
 
@@ -42,7 +43,7 @@ def template_words(text: Column) -> Column:
     letters = r"[\p{L}\p{M}]+"
     named = F.regexp_replace(text, r"\p{Lu}(?<=[\p{L}\p{M}\p{N}][,;]? \p{Lu})", f"{_NAME}$0")
     units = F.regexp_replace(F.lower(named), rf"({_NUMBER} ?)({'|'.join(UNITS)})\b", f"$1 {_UNIT}$2")
-    return F.regexp_extract_all(units, F.lit(rf"{_NAME}{letters}(?: {_NAME}{letters})*|{_UNIT}?{letters}|{_NUMBER}"), F.lit(0))
+    return F.regexp_extract_all(units, F.lit(rf"{_NAME}{letters}(?: {_NAME}{letters})*+|{_UNIT}?{letters}|{_NUMBER}"), F.lit(0))
 
 
 def _is_number(word: Column) -> Column:

@@ -143,6 +143,13 @@ def test_leaks_of_short_items_and_longer_names(spark):
     assert found == {(1, 1, True), (2, 2, False)}
 
 
+def test_leaks_in_texts_of_endless_names_and_numbers(spark):
+    item = "how many legs has a spider that lost one of its own"
+    docs = frame(spark, [(1, "a" + " Bo" * 50_000 + ". " + item), (2, "1" + ",2" * 50_000 + " " + item)])
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.find_leaks(docs, bench).collect()} == {1, 2}
+
+
 def test_leaks_with_a_word_more_or_less(spark):
     item = "a farmer has some sheep in his field and sells half of them at the market every second week"
     more, less = item.replace("field", "green field"), item.replace("his field", "field")

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopframe.llm.memory import tidy
+from shopframe.llm.memory import small_batches, tidy
 from shopframe.llm.near_duplicates import weigh
 from shopframe.llm.staging import stage
 from shopframe.llm.words import split_words, word_bytes
@@ -31,6 +31,8 @@ from shopframe.llm.words import split_words, word_bytes
 WORDS = word_bytes(ascii_letters + digits)
 #: About how much text and how many documents make a block; a longer document makes a larger one.
 BLOCK_BYTES, BLOCK_DOCS = 1 << 23, 1 << 14
+#: Bytes of texts or of the index that a task takes in at once; a larger block comes alone.
+TAKEN_BYTES = 1 << 23
 #: Text of the questions that are asked together.
 ASKED_BYTES = 1 << 20
 #: Ranges of documents that the first look keeps for each question, and word places that are followed at once.
@@ -198,7 +200,8 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     text is indexed whole; it may make a block of its own. Columns besides the two named are ignored.
     """
     named = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    counted = named.select("text").mapInArrow(_count, "documents long, words long").agg(F.sum("documents"), F.sum("words")).first()
+    with small_batches(docs.sparkSession, TAKEN_BYTES):
+        counted = named.select("text").mapInArrow(_count, "documents long, words long").agg(F.sum("documents"), F.sum("words")).first()
     documents, words = (int(n or 0) for n in counted)
     id_type = dict(named.dtypes)["id"]
 
@@ -236,7 +239,8 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             yield block(ids, cells)
 
     schema = f"ids array<{id_type}>, " + ", ".join(f"{name} binary" for name in Treap.TYPES)
-    return Index(stage(named.mapInArrow(build, schema), "search-index"), documents, words)
+    with small_batches(docs.sparkSession, TAKEN_BYTES):
+        return Index(stage(named.mapInArrow(build, schema), "search-index", held_bytes=TAKEN_BYTES), documents, words)
 
 
 def _asked(items: DataFrame) -> Iterator[tuple[list, list[str]]]:
@@ -326,6 +330,8 @@ def search_documents(index: Index, items: DataFrame, k: int = 20, id_column: str
         found = _search(index, asks, words, times, len(ids), k)
         best = Window.partitionBy("ask").orderBy(F.desc("score"), F.asc("doc_id"))
         ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        with small_batches(spark, TAKEN_BYTES):
+            ranked = stage(ranked, "search-results")
         named = spark.createDataFrame(list(enumerate(ids)), f"ask long, item_id {id_type}")
         turns.append(ranked.join(F.broadcast(named), "ask").select("item_id", "rank", "doc_id", "score"))
     if not turns:

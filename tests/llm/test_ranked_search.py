@@ -8,10 +8,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shopframe.llm import ranked_search
 from shopframe.llm.ranked_search import Search, Treap, build_index, search_documents
+from shopframe.llm.staging import stage
 
 
 def terms(text: str | None) -> list[str]:
@@ -85,3 +88,11 @@ def test_treap_of_random_grids():
         scores = weights @ grid[asked]
         best = sorted((-s, c) for c, s in enumerate(scores) if s)[:5]
         assert list(zip(-found[2], found[1])) == best
+
+
+def test_large_rows_are_not_gathered(spark, tmp_path):
+    value = "array_join(transform(sequence(1, 10000), k -> sha2(concat(id, ' ', k), 256)), '')"
+    rows = spark.range(0, 24, 1, 1).select("id", F.expr(value).alias("value"))
+    assert stage(rows, "large-rows", str(tmp_path / "t"), held_bytes=1 << 20).count() == 24
+    file = pq.ParquetFile(next((tmp_path / "t").glob("*.parquet")))
+    assert max(file.metadata.row_group(k).num_rows for k in range(file.num_row_groups)) <= 4

@@ -8,11 +8,10 @@ range of ids is decoded from the few symbols that cover it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 
-_BINS = 1 << 18
-
 
 @dataclass
 class Grammar:
@@ -24,47 +23,51 @@ class Grammar:
     symbols: np.ndarray  # uint32
 
 
-def _frequent_pairs(left: np.ndarray, right: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each position the count of its pair, or 0 if it's rare, and a bin that no other counted pair has.
+def _chosen_pairs(pairs: np.ndarray, least: int) -> np.ndarray:
+    """The places of pairs to replace, none overlapping: where they do, the most frequent goes first.
 
-    Pairs are counted in hashed bins; of the pairs that share a bin, one is counted in this round.
+    Of equally frequent pairs a hash decides, so that a long repeated passage shrinks at many places at once.
     """
-    bins = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA6B)) >> np.uint32(14)
-    sample = np.zeros(_BINS, np.int32)
-    sample[bins] = np.arange(len(bins), dtype=np.int32)
-    of_bin = sample[bins]
-    counted = (left[of_bin] == left) & (right[of_bin] == right)
-    counts = np.bincount(bins[counted], minlength=_BINS).astype(np.int32)
-    counts[counts < least] = 0
-    return np.where(counted, counts[bins], 0), bins
+    order = np.argsort(pairs)
+    sorted_pairs = pairs[order]
+    first = np.flatnonzero(np.append(True, sorted_pairs[1:] != sorted_pairs[:-1]))
+    counts = np.diff(np.append(first, len(pairs)))
+    ranks = counts.astype(np.uint64) << np.uint64(32) | (sorted_pairs[first] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+    ranks[counts < least] = 0
+    rank = np.zeros(len(pairs) + 2, np.uint64)
+    rank[1 + order] = np.repeat(ranks, counts)
+    own, left, right = rank[1:-1], rank[:-2], rank[2:]
+    # In a run of one symbol every second pair is taken.
+    same = np.append(False, pairs[1:] == pairs[:-1])
+    place = np.arange(len(pairs))
+    in_run = place - np.maximum.accumulate(np.where(same, 0, place))
+    return np.flatnonzero((own > 0) & ((own > left) | same) & (own >= right) & (in_run % 2 == 0))
+
 
+def compress(ids: np.ndarray, base: int, least: int = 2, rounds: int | None = None) -> Grammar:
+    """The grammar of ``ids``, all below ``base``. Pairs are replaced until none is seen ``least`` times.
 
-def compress(ids: np.ndarray, base: int, least: int = 48, rounds: int = 3) -> Grammar:
-    """The grammar of ``ids``, all below ``base``. Pairs seen fewer than ``least`` times stay as they are."""
-    symbols = ids.astype(np.uint32)
-    pairs, lengths = [np.zeros((0, 2), np.uint32)], np.zeros(0, np.uint32)
-    for _ in range(rounds):
+    ``rounds`` ends it earlier, for a faster but larger result.
+    """
+    symbols = ids.astype(np.uint64)
+    rules, lengths = [np.zeros((0, 2), np.uint32)], np.zeros(0, np.uint32)
+    for _ in count() if rounds is None else range(rounds):
         if len(symbols) < 2:
             break
-        count, bins = _frequent_pairs(symbols[:-1], symbols[1:], least)
-        # Where chosen pairs overlap, the more frequent one is replaced, and the left one of equals.
-        around = np.concatenate([[0], count, [0]])
-        at = np.flatnonzero((count > 0) & (count > around[:-2]) & (count >= around[2:]))
+        pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
+        at = _chosen_pairs(pairs, least)
         if not len(at):
             break
-        used, rule = np.unique(bins[at], return_inverse=True)
-        shown = np.zeros(len(used), np.int64)
-        shown[rule] = at
-        new = np.stack([symbols[shown], symbols[shown + 1]], axis=1)
+        used, rule = np.unique(pairs[at], return_inverse=True)
+        new = np.stack([used >> np.uint64(32), used & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
         known = np.concatenate([np.ones(base, np.uint32), lengths])
-        first = base + len(lengths)
-        pairs.append(new)
+        symbols[at] = (base + len(lengths) + rule).astype(np.uint64)
+        rules.append(new)
         lengths = np.concatenate([lengths, known[new[:, 0]] + known[new[:, 1]]])
-        symbols[at] = first + rule
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols = symbols[keep]
-    return Grammar(base, np.concatenate(pairs), lengths, symbols)
+    return Grammar(base, np.concatenate(rules), lengths, symbols.astype(np.uint32))
 
 
 def expand(grammar: Grammar, start: int = 0, stop: int | None = None) -> np.ndarray:

@@ -60,6 +60,16 @@ def test_grammar_round_trip(ids, start, stop):
     assert expand(grammar, start, min(stop, len(ids))).tolist() == ids[start:stop].tolist()
 
 
+def test_grammar_leaves_no_repeated_pair():
+    rng = np.random.default_rng(3)
+    passage = rng.integers(0, 900, 300)
+    ids = np.concatenate([rng.integers(0, 900, 5000), passage, [7] * 1001, passage, passage]).astype(np.uint32)
+    grammar = compress(ids, 900)
+    pairs = list(zip(grammar.symbols.tolist(), grammar.symbols[1:].tolist(), strict=False))
+    assert len(set(pairs)) == len(pairs)
+    assert expand(grammar).tolist() == ids.tolist()
+
+
 @given(st.lists(st.integers(1, 50), max_size=200))
 @settings(deadline=None)
 def test_places_fill_sequences_without_gaps(lengths):

@@ -28,6 +28,9 @@ SPELLED_COLUMNS = {
     "shop_orders": ["status"],
 }
 
+#: Replaced spellings of a column that every task gets whole; the rows are dealt by value only where there are more.
+SENT_SPELLINGS = 200_000
+
 
 def folded(text: str) -> str:
     """What spellings of one value share: no accents, case, repeated spaces or spaces at the ends."""
@@ -40,12 +43,29 @@ def _folded(texts: pd.Series) -> pd.Series:
     return texts.map(folded)
 
 
+def respell(table: DataFrame, columns: list[str], changed: DataFrame) -> DataFrame:
+    """``table`` with values of ``columns`` replaced as the rows of ``changed`` say: ``column_name``, ``value``, ``spelling``.
+
+    A column such as a region has few values. Dealing the rows by them would give most of the table to a few tasks.
+    """
+    sizes = dict(map(tuple, changed.groupBy("column_name").count().collect()))  # a row for each column
+    out = table
+    for name in columns:
+        if name not in sizes:
+            continue
+        new = changed.where(F.col("column_name") == name).select(F.col("value").alias(name), F.col("spelling").alias("_spelling"))
+        new = F.broadcast(new) if sizes[name] <= SENT_SPELLINGS else new
+        out = out.join(new, name, "left").withColumn(name, F.coalesce("_spelling", name)).drop("_spelling")
+    return out.select(table.columns)
+
+
 def unify_spellings(table: DataFrame, columns: list[str], folder: str, target: str) -> DataFrame:
     """Write ``table`` to ``target`` with the values of each of ``columns`` in their most frequent spelling.
 
     Of equally frequent ones the first in byte order is taken. NULLs, other columns and the number of rows stay.
     One row per column and value: ``column_name``, ``spelling``, its ``variants``, the ``row_count`` of all of them
-    and how many rows were ``respelled``. ``folder`` takes the counts of all spellings.
+    and how many rows were ``respelled``. ``folder`` takes the counts of all spellings
+    and, beside it, ``folder``-changed the replaced ones.
     """
     spark = table.sparkSession
     cells = table.select(
@@ -62,11 +82,8 @@ def unify_spellings(table: DataFrame, columns: list[str], folder: str, target: s
         (F.sum("rows") - F.max("rows")).alias("respelled"),
     )
     changed = counts.join(values.where("variants > 1"), ["column_name", "key"]).where("value != spelling")
-    out = table
-    for name in columns:
-        new = changed.where(F.col("column_name") == name).select(F.col("value").alias(name), F.col("spelling").alias("_spelling"))
-        out = out.join(new, name, "left").withColumn(name, F.coalesce("_spelling", name)).drop("_spelling")
-    out.select(table.columns).write.parquet(target)
+    changed.select("column_name", "value", "spelling").write.parquet(f"{folder}-changed")
+    respell(table, columns, spark.read.parquet(f"{folder}-changed")).write.parquet(target)
     return values.select("column_name", "spelling", "variants", "row_count", "respelled")
 
 

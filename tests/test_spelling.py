@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from shopframe.plans.spelling import SPELLED_COLUMNS, folded, unify_store_spellings
+from shopframe.plans.spelling import SPELLED_COLUMNS, folded, respell, unify_store_spellings
 from shopframe.sources.tables import read_table
 
 
@@ -40,3 +40,11 @@ def test_tables_and_report(spark, odd, tmp_path):
     assert report == want
     plan = read_table(spark, str(tmp_path), "sales_records").where(F.col("region") == "West")
     assert "EqualTo(region,West)" in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_are_not_dealt_by_value(spark, tmp_path):
+    spark.createDataFrame([("West", "a"), ("west", "b"), (None, "c")], "region string, city string").write.parquet(str(tmp_path / "t"))
+    changed = spark.createDataFrame([("region", "west", "West")], "column_name string, value string, spelling string")
+    out = respell(spark.read.parquet(str(tmp_path / "t")), ["region", "city"], changed)
+    assert {tuple(r) for r in out.collect()} == {("West", "a"), ("West", "b"), (None, "c")}
+    assert "hashpartitioning" not in out._jdf.queryExecution().executedPlan().toString()

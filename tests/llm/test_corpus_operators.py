@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopframe.llm import (
     components,
+    context_mixing,
     decontamination,
     language,
     language_model,
@@ -22,6 +25,7 @@ from shopframe.llm import (
     paragraphs,
     sharding,
 )
+from shopframe.llm.staging import stage
 
 SCHEMA = "doc_id long, text string, lang string, size string, row string, score string"
 VOCABULARY = [a + b for a in "bcdfglmnprst" for b in ("an", "el", "ir", "ost", "un", "ea")]
@@ -209,6 +213,40 @@ def test_language_model_blocks_and_context(spark, monkeypatch):
         assert r.doc_id == 60 or r.score == pytest.approx(one.score, rel=1e-3)
 
 
+def test_language_model_learns_spelling_from_every_training_word(spark, monkeypatch):
+    """Each distinct word of the training documents counts once, for the bit counts and for the mixing weights."""
+    fitted, fit = [], language_model._fit_mixer
+    monkeypatch.setattr(language_model, "_fit_mixer", lambda *args: fitted.append(fit(*args)) or fitted[-1])
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 900)
+    monkeypatch.setattr(language_model, "SPELLING_BYTES", 700)
+    texts = [" ".join(a + b for a, b in zip(prose(k, 50), prose(k % 9 + 50, 50), strict=True)) for k in range(30)]
+    language_model.score_documents(frame(spark, texts), F.col("doc_id") % 5 == 0).count()
+    words = sorted({w.encode() for k, text in enumerate(texts) if k % 5 for w in text.split()})
+    counts = np.zeros_like(fitted[0].counts)
+    context_mixing.count_bits(words, counts)
+    assert np.array_equal(fitted[0].counts, counts)
+    expected = context_mixing.new_mixer(counts)
+    for _ in range(language_model.MIXING_STEPS):
+        expected = expected.improved(expected.derivatives(words))
+    assert fitted[0].weights == pytest.approx(expected.weights, abs=1e-3)
+    new = sorted({(a + b).encode() for a in VOCABULARY for b in VOCABULARY} - set(words))
+    assert expected.log10(new).sum() > context_mixing.new_mixer(counts).log10(new).sum()
+
+
+def test_staged_table_leaves_no_shuffled_files(spark):
+    def shuffled() -> set[Path]:
+        return set(Path(spark.conf.get("spark.local.dir", "/tmp")).glob("blockmgr-*/*/shuffle_*.data"))
+
+    before = shuffled()
+    grouped = stage(spark.range(1000).groupBy(F.col("id") % 7).count(), "grouped")
+    for _ in range(50):  # they may go a moment later
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert grouped.count() == 7
+
+
 def test_shards(spark, monkeypatch):
     monkeypatch.setattr(sharding, "PART_ROWS", 7)
     texts = [(k, "é" * (k % 5)) for k in range(40)] + [(3, "x"), (3, "x"), (None, None)]

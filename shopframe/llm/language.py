@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopframe.llm.memory import tidy
+from shopframe.llm.memory import release_memory, tidy
 
 #: Hashed feature columns, and the n-gram lengths that share them.
 FEATURES, LENGTHS = 1 << 14, (1, 2, 3)
@@ -172,6 +172,9 @@ def fit_language_model(labelled: DataFrame, sample: int = SAMPLE) -> LanguageMod
     if checked:
         scores = np.stack([values @ weights[at] for at, values, _ in checked])
         temperature = fit_temperature(scores, np.array([label for *_, label in checked]))
+    # The session's own process goes on to other work, and would keep the examples' memory.
+    del examples, checked, fitted
+    release_memory()
     return LanguageModel(languages, idf, weights, temperature)
 
 

@@ -6,6 +6,7 @@ import math
 import random
 import re
 import time
+import weakref
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -180,6 +181,22 @@ def test_languages_on_held_out_texts(spark):
     assert {r.lang_pred for r in language.predict_languages(docs.limit(3), nothing).collect()} == {language.UNKNOWN}
 
 
+def test_language_fit_gives_memory_back(spark, monkeypatch):
+    """Once the examples are gone, and not while they are still held."""
+    held, released, fit = [], [], language.fit_ftrl
+
+    def watched(examples, classes):
+        held.extend(weakref.ref(at) for at, _, _ in examples)
+        return fit(examples, classes)
+
+    monkeypatch.setattr(language, "fit_ftrl", watched)
+    monkeypatch.setattr(language, "release_memory", lambda: released.append(sum(at() is not None for at in held)))
+    docs = spark.createDataFrame([("aa", "one two"), ("bb", "drei vier")] * 5, "lang string, text string")
+    language.fit_language_model(docs)
+    assert len(held) == 10
+    assert released == [0]
+
+
 def test_language_model_counts(spark):
     texts = [(k, " ".join(prose(k, 40)).title()) for k in range(12)] + [(20, None), (21, ""), (None, "BanÉ x")]
     rows = language_model.score_documents(frame(spark, texts), F.col("doc_id") % 4 == 0).collect()

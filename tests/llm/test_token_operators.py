@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shopframe.llm import packing, token_counts, token_files
+from shopframe.llm import grammar, packing, token_counts, token_files
 from shopframe.llm.encoding import encoder, tokenizer_path
 from shopframe.llm.grammar import compress, expand
 from shopframe.workspace import new_run_dir
@@ -70,6 +70,26 @@ def test_grammar_leaves_no_repeated_pair():
     assert expand(grammar).tolist() == ids.tolist()
 
 
+def test_grammar_counts_rare_pairs_once(monkeypatch):
+    counted, grouped = [], grammar._grouped
+    monkeypatch.setattr(grammar, "_grouped", lambda pairs: counted.append(len(pairs)) or grouped(pairs))
+    rng = np.random.default_rng(5)
+    passage = rng.integers(0, 50_000, 400)
+    ids = np.concatenate([rng.integers(0, 50_000, 9000), passage, passage]).astype(np.uint32)
+    assert expand(compress(ids, 50_000)).tolist() == ids.tolist()
+    assert sum(counted) < 1.5 * len(ids)
+
+
+@pytest.mark.parametrize("largest", [5, 2**32 - 1])
+def test_grouped_pairs_of_any_size(largest):
+    halves = np.random.default_rng(6).integers(max(largest - 9, 0), largest, (2, 300), np.uint64, endpoint=True)
+    pairs = halves[0] << np.uint64(32) | halves[1]
+    distinct, counts, places = grammar._grouped(pairs)
+    expected = np.unique(pairs, return_counts=True)
+    assert distinct.tolist() == expected[0].tolist() and counts.tolist() == expected[1].tolist()
+    assert pairs[places].tolist() == sorted(pairs.tolist())
+
+
 @given(st.lists(st.integers(1, 50), max_size=200))
 @settings(deadline=None)
 def test_places_fill_sequences_without_gaps(lengths):

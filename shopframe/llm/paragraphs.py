@@ -190,18 +190,21 @@ def repeated_paragraphs(
     pieces = stage(
         texts.select("row", "text").mapInArrow(_pieces, "row long, first int, stop int, content long"), "passage-pieces"
     )
+    # Least and largest numbers are found without sorting; most pieces are in one text alone and go here.
+    several = pieces.groupBy("content").agg(F.min("row").alias("kept_row"), F.max("row").alias("last_row")).where("kept_row != last_row")
+    pieces = stage(pieces.join(several.drop("last_row"), "content"), "passage-shared")
     kept = (
-        pieces.groupBy("content")
-        .agg(F.min(F.struct("row", "first", "stop")).alias("kept"), F.max("row").alias("last_row"))
-        .where(F.col("kept")["row"] != F.col("last_row"))
-        .select("content", F.col("kept")["row"].alias("kept_row"), F.col("kept")["first"].alias("first"), F.col("kept")["stop"].alias("stop"))
+        pieces.where("row = kept_row")
+        .groupBy("content", "kept_row")
+        .agg(F.min(F.struct("first", "stop")).alias("kept"))
+        .select("content", "kept_row", "kept.first", "kept.stop")
     )
     kept = _joined(kept, "kept_row").select(
         "content", "kept_row", F.col("first").alias("kept_first"), F.xxhash64("kept_row", "begin").alias("group_id")
     )
     # Pieces side by side that are kept side by side make one span.
     place = ["row", "kept_row", "shift", "group_id"]
-    shared = pieces.join(kept, "content").withColumn("shift", F.col("first") - F.col("kept_first"))
+    shared = pieces.drop("kept_row").join(kept, "content").withColumn("shift", F.col("first") - F.col("kept_first"))
     spans = stage(
         _joined(shared.select(*place, "first", "stop").distinct(), "row", "kept_row", "shift")
         .groupBy(*place, F.col("begin").alias("first"))

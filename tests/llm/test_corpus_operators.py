@@ -117,6 +117,20 @@ def test_passages_are_cut_from_end_to_end(spark):
         assert cut[2 * k + 1 - left[0]].split() == alone[2 * k + 1 - left[0]].split()
 
 
+def test_shared_pieces_are_found_without_sorting_all(spark, monkeypatch, capsys):
+    def explained(table, job):
+        if job == "passage-shared":
+            table.explain()
+        return stage(table, job)
+
+    monkeypatch.setattr(paragraphs, "stage", explained)
+    passage = " ".join(f"shared{k}" for k in range(80))
+    found = paragraphs.repeated_paragraphs(frame(spark, [(1, passage), (2, f"{passage} more"), (3, "other words")])).collect()
+    assert {r.doc_id for r in found} == {1, 2}
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_passages_with_changed_words(spark):
     """A copy goes whole if a word inside it, near its end or several side by side were changed."""
     passage = prose(20, 120)

@@ -20,10 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.llm.encoding import encoder, tokenizer_path
+from shopframe.llm.memory import small_batches, tidy
 from shopframe.llm.staging import stage
 
 #: Items packed together in one task. Each group leaves only its last few sequences partly filled.
 GROUP_ITEMS = 25_000
+#: Bytes of text that a task hands to Python at once.
+BATCH_BYTES = 4 << 20
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, place long"
 _PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
@@ -58,6 +61,7 @@ def place_items(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndar
     return sequence, offset
 
 
+@tidy
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
     encode, end = encoder(path).encode, end_id.to_bytes(4, "little")
     # Consecutive places are spread over all groups, so each group gets a mixture of sizes.
@@ -94,12 +98,9 @@ def pack_documents(
     A null or empty text is an item of the end id alone. Repeated rows and rows with a null id are
     packed like any other. No rows give no rows; columns besides the two named are ignored.
     """
-    pieces = stage(
-        docs.select(F.col(id_column).cast("long"), F.col(text_column)).mapInArrow(
-            lambda batches: _pieces(batches, tokenizer, capacity, end_id), _PIECES
-        ),
-        "pack-pieces",
-    )
+    texts = docs.select(F.col(id_column).cast("long"), F.col(text_column))
+    with small_batches(docs.sparkSession, BATCH_BYTES):
+        pieces = stage(texts.mapInArrow(lambda batches: _pieces(batches, tokenizer, capacity, end_id), _PIECES), "pack-pieces")
     groups = pieces.count() // GROUP_ITEMS + 1
 
     def pack(key: tuple, items: pd.DataFrame) -> pd.DataFrame:

@@ -121,6 +121,14 @@ def test_packed_ids(spark):
     assert row.ids == [*plain_ids(FILES[1], "a b c"), 1, *plain_ids(FILES[1], "d e"), 1]
 
 
+def test_packing_hands_over_little_text_at_once(spark, monkeypatch):
+    setting, seen, stage = "spark.sql.execution.arrow.maxBytesPerBatch", [], packing.stage
+    monkeypatch.setattr(packing, "stage", lambda *table: seen.append(int(spark.conf.get(setting))) or stage(*table))
+    before = spark.conf.get(setting)
+    assert packing.pack_documents(spark.createDataFrame(ROWS, SCHEMA), tokenizer_path(FILES[1])).count() > len(ROWS)
+    assert seen == [packing.BATCH_BYTES] and spark.conf.get(setting) == before
+
+
 def test_token_files(spark):
     path = new_run_dir(spark, "test-token-files")
     token_files.write_token_files(spark.createDataFrame(ROWS, SCHEMA), path, tokenizer_path(FILES[0]), 2)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shopframe.llm.components import connected_components
 from shopframe.llm.memory import tidy
-from shopframe.llm.staging import stage
+from shopframe.llm.staging import discard, stage
 from shopframe.llm.words import mix, shingles, split_words
 
 #: Bands and their coordinates: documents of similarity 0.8 meet in some band with probability 0.997.
@@ -214,24 +214,30 @@ def _crowded_pivots(apart: DataFrame, count: int) -> DataFrame:
     return apart.where(F.col("texts") > FEW).withColumn("drawn", F.row_number().over(drawn)).where(F.col("drawn") <= count)
 
 
-def _link_apart(members: DataFrame, elements: DataFrame, links: DataFrame, classes: DataFrame) -> DataFrame:
+def _link_apart(members: DataFrame, elements: DataFrame, classes: DataFrame) -> DataFrame:
     """The classes once no band value holds similar texts that are apart.
 
     Small band values are compared whole. Crowded ones are compared with ever more pivots, which then leave,
     until their texts are all linked or all compared.
     """
-    pivots = 16
+    pivots, used = 16, [members]
     while True:
         apart = stage(_apart(_with_partners(members), classes), "near-apart")
+        discard(*used)
         if apart.isEmpty():
+            discard(apart)
             return classes
         chosen = stage(_crowded_pivots(apart, pivots).select(apart.columns), "near-pivots")
         tried = _possible_pairs(apart, chosen).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         pairs = tried.union(_among_few(apart))
-        links = stage(links.union(_similar(pairs.distinct(), elements)), "near-links")
-        classes = stage(connected_components(links), "near-components")
+        links = stage(_similar(pairs.distinct(), elements), "near-links")
+        if not links.isEmpty():
+            # A text's link with its class stands for all links found before.
+            before, classes = classes, connected_components(links.union(classes))
+            discard(before)
+        discard(links)
         members = apart.where(F.col("texts") > FEW).select(members.columns).join(chosen, ["band", "digest"], "leftanti")
-        pivots *= 16
+        pivots, used = pivots * 16, [apart, chosen]
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -258,10 +264,10 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     rows = stage(
         texts.mapInArrow(_bands, f"doc_id {id_type}, row_key string, digest binary, bands array<long>"), "near-bands"
     )
-    members = rows.dropDuplicates(["digest"]).select("digest", F.explode("bands").alias("band"))
-    members = stage(members, "near-members")
-    crowded = members.groupBy("band").count().where("count > 1").select("band")
-    members = stage(members.join(crowded, "band"), "near-members")
+    every = stage(rows.dropDuplicates(["digest"]).select("digest", F.explode("bands").alias("band")), "near-members")
+    crowded = every.groupBy("band").count().where("count > 1").select("band")
+    members = stage(every.join(crowded, "band"), "near-members")
+    discard(every)
     elements = stage(
         texts.select("digest", "text")
         .join(members.select("digest").distinct(), "digest", "leftsemi")
@@ -271,19 +277,24 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     )
 
     tried = stage(_to_pivots(members, F.xxhash64("digest", "band")), "near-pairs")
-    links = stage(_similar(tried, elements), "near-links")
-    central = links.groupBy(F.col("b").alias("digest")).agg(F.count("*").alias("links"))
+    first = stage(_similar(tried, elements), "near-links")
+    central = first.groupBy(F.col("b").alias("digest")).agg(F.count("*").alias("links"))
     rank = F.struct(-F.coalesce("links", F.lit(0)), F.xxhash64("digest"))
     more = _to_pivots(members.join(central, "digest", "left"), rank).join(tried, ["a", "b"], "leftanti")
-    links = stage(links.union(_similar(more, elements)), "near-links")
+    links = stage(first.union(_similar(more, elements)), "near-links")
+    discard(tried, first)
 
-    classes = stage(connected_components(links), "near-components")
+    classes = connected_components(links)
     apart = stage(_apart(members, classes), "near-apart")
+    discard(links, members)
     crowded = apart.where(F.col("texts") > FEW).select("digest").distinct()
     rare = rare_elements(elements.join(crowded, "digest", "leftsemi"))
     any_size = [F.lit(size).cast("long") for size in (0, 1 << 40)]
     members = rare.select("band", "digest", "size", "most").union(apart.where(F.col("texts") <= FEW).select("band", "digest", *any_size))
-    classes = _link_apart(stage(members, "near-members"), elements, links, classes)
+    members = stage(members, "near-members")
+    discard(apart)
+    classes = _link_apart(members, elements, classes)
+    discard(elements)
 
     classed = rows.join(classes, rows["digest"] == classes["node"], "left").select(
         "doc_id", "row_key", F.coalesce("component", "digest", F.encode("row_key", "UTF-8")).alias("class")

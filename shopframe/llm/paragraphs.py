@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopframe.llm.memory import tidy
-from shopframe.llm.staging import stage
+from shopframe.llm.staging import discard, stage
 from shopframe.llm.words import Words, mix, shingles, split_words
 
 #: Words on either side that fix a border, so that pieces have 13 words on average and over BORDER at least.
@@ -187,12 +187,13 @@ def repeated_paragraphs(
         F.col(id_column).alias("doc_id"), _row(id_column, text_column).alias("row"), F.col(text_column).alias("text")
     ).where("text IS NOT NULL")
     id_type = dict(texts.dtypes)["doc_id"]
-    pieces = stage(
+    every = stage(
         texts.select("row", "text").mapInArrow(_pieces, "row long, first int, stop int, content long"), "passage-pieces"
     )
     # Least and largest numbers are found without sorting; most pieces are in one text alone and go here.
-    several = pieces.groupBy("content").agg(F.min("row").alias("kept_row"), F.max("row").alias("last_row")).where("kept_row != last_row")
-    pieces = stage(pieces.join(several.drop("last_row"), "content"), "passage-shared")
+    several = every.groupBy("content").agg(F.min("row").alias("kept_row"), F.max("row").alias("last_row")).where("kept_row != last_row")
+    pieces = stage(every.join(several.drop("last_row"), "content"), "passage-shared")
+    discard(every)
     kept = (
         pieces.where("row = kept_row")
         .groupBy("content", "kept_row")
@@ -212,6 +213,7 @@ def repeated_paragraphs(
         .withColumn("removed", (F.col("row") != F.col("kept_row")) | (F.col("shift") != 0)),
         "passage-spans",
     )
+    discard(pieces)
 
     there = spans.where("removed").selectExpr("kept_row AS row", "first - shift AS first", "stop - shift AS stop")
     wanted = spans.select("row", "first", "stop").union(there).distinct()

@@ -10,6 +10,7 @@ import weakref
 import zlib
 from collections import Counter
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pytest
@@ -25,6 +26,7 @@ from shopframe.llm import (
     neighbours,
     paragraphs,
     sharding,
+    staging,
 )
 from shopframe.llm.staging import stage
 
@@ -56,6 +58,26 @@ def test_components(spark):
     assert components.connected_components(links.limit(0)).count() == 0
 
 
+def test_components_of_links_that_form_stars_take_no_round(spark, monkeypatch):
+    monkeypatch.setattr(components, "_to_least", None)
+    links = spark.createDataFrame([(1, 2), (3, 1), (8, 9), (9, 8), (5, 5)], "a long, b long")
+    found = {r.node: r.component for r in components.connected_components(links).collect()}
+    assert found == {1: 1, 2: 1, 3: 1, 8: 8, 9: 8}
+
+
+def test_only_tables_that_the_result_reads_stay(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(staging, "new_run_dir", lambda spark, job: str(tmp_path / job / uuid4().hex))
+    given = staging.stage(spark.range(3), "given", str(tmp_path / "given" / "folder"))
+    staging.discard(given)
+    a = prose(1, 120)
+    docs = frame(spark, [" ".join(a), " ".join(edited(a, 60)), " ".join(prose(2, 60) + a), " ".join(prose(3, 90))])
+    classes = near_duplicates.near_duplicate_classes(docs)
+    passages = paragraphs.repeated_paragraphs(docs)
+    stay = ["components", "given", "near-bands", "passage-removed", "passage-spans", "passage-surroundings"]
+    assert sorted(path.parent.name for path in tmp_path.glob("*/*")) == stay
+    assert given.count() == 3 and classes.count() == 4 and passages.count() > 0
+
+
 def test_near_duplicate_classes(spark):
     a, b = prose(1, 120), prose(2, 200)
     texts = [(5, " ".join(a)), (6, " ".join(edited(a, 60)).upper()), (7, " ".join(b)), (8, " ".join(b)), (8, " ".join(b))]

op7_benchmark_decontamination: drop texts without benchmark words before the shuffle

Symptom: Every text was shuffled to be joined with the few that share words with the benchmark: 568 MB written for 0.51 GB of documents.
Evidence: The plan sorted and joined 256,410 texts by digest to reach about 6,800. Comparing words took most of the CPU time, as it was repeated for every possible cut of an item.
Fix: The benchmark's word windows are listed in the plan, and only texts with one of them are kept, written and joined. Words are compared once per candidate. A benchmark of over 100,000 windows is joined as before, with all texts shuffled.
Effect: at 0.6 GB of input CPU 949 -> 479 s, shuffle 0.69 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.63 GB, longest task 54 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7118 -> 2961 s, shuffle 6.90 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.26 GB, longest task 59 -> 72 s, peak JVM execution memory of a task 135 -> 68 MB; with hot keys, at 0.6 GB of input CPU 517 -> 280 s, shuffle 0.20 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.19 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,6 +19,8 @@ WINDOW = 5
 AGREEMENT = 0.8
 #: Words that may have been added or left out at one place within an item.
 SHIFT = 2
+#: Most windows of a benchmark that are listed in the plan itself, a few thousand items' worth.
+LISTED_WINDOWS = 100_000
 
 #: Units of measure that are read as a slot when they follow a number.
 UNITS = (
@@ -115,12 +117,22 @@ def find_leaks(
         "benchmark-windows",
     )
 
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).where("text IS NOT NULL")
-    digest = F.unhex(F.md5("text")).alias("text_digest")
     words = F.col("words")
-    windows = texts.select(digest, template_words(F.col("text")).alias("words")).select(
-        "text_digest", F.inline(F.concat(_windows(words, WINDOW, WINDOW), *[_windows(words, n, 1) for n in lengths]))
+    texts = (
+        docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+        .where("text IS NOT NULL")
+        .select("*", F.unhex(F.md5("text")).alias("text_digest"), template_words(F.col("text")).alias("words"))
+        .withColumn("windows", F.concat(_windows(words, WINDOW, WINDOW), *[_windows(words, n, 1) for n in lengths]))
+        .drop("words")
     )
+    listed = [r[0] for r in item_windows.select("window").distinct().limit(LISTED_WINDOWS + 1).collect()]
+    if 0 < len(listed) <= LISTED_WINDOWS:
+        # Texts that share no window with the benchmark go before anything is shuffled. An array gives a row for
+        # each of the others; a filter would be moved below the windows and find them twice.
+        shared = F.expr(f"filter(windows, w -> w.window IN ({', '.join(f'{window}L' for window in listed)}))")
+        some = F.filter(F.array(shared), lambda found: F.size(found) > 0)
+        texts = stage(texts.select("doc_id", "text", "text_digest", F.explode(some).alias("windows")), "benchmark-texts")
+    windows = texts.select("text_digest", F.inline("windows"))
     met = (
         windows.join(item_windows, "window")
         .groupBy("text_digest")
@@ -150,14 +162,20 @@ def find_leaks(
         return F.size(F.filter(fits, lambda fit: fit))
 
     size = F.size("item_words")
-    cuts = F.transform(
-        F.sequence(F.lit(0), size),
-        lambda k: F.struct((agreeing(F.slice("head_fits", 1, k)) + agreeing(F.slice("tail_fits", k + 1, size))).alias("n"), k.alias("cut")),
-    )
+
+    def best_cut(fits: Column) -> Column:
+        """Where to change from the first place to the second so that most words agree."""
+
+        def cut(k: Column) -> Column:
+            agreed = agreeing(F.slice(fits["head_fits"], 1, k)) + agreeing(F.slice(fits["tail_fits"], k + 1, size))
+            return F.struct(agreed.alias("n"), k.alias("cut"))
+
+        return F.array_max(F.transform(F.sequence(F.lit(0), size), cut))["cut"]
+
     read = F.concat(F.slice("head_pairs", 1, F.col("cut")), F.slice("tail_pairs", F.col("cut") + 1, size))
     enough = AGREEMENT * size
     return (
-        texts.select("doc_id", "text", digest)
+        texts.select("doc_id", "text", "text_digest")
         .join(met, "text_digest")
         .select("doc_id", "text_digest", template_words(F.col("text")).alias("words"), "met")
         .select("doc_id", "text_digest", "words", F.inline("met"))
@@ -169,7 +187,8 @@ def find_leaks(
         .where(agreeing(F.col("head_fits")) + agreeing(F.col("tail_fits")) >= enough)
         # Where one place alone is enough, it isn't reported again with its neighbours.
         .where((F.col("head") == F.col("tail")) | ((agreeing(F.col("head_fits")) < enough) & (agreeing(F.col("tail_fits")) < enough)))
-        .withColumn("cut", F.array_max(cuts)["cut"])
+        # Again as a function's variable: the words are compared once, not for each cut.
+        .withColumn("cut", F.transform(F.array(F.struct("head_fits", "tail_fits")), best_cut)[0])
         .withColumn("same", F.filter(read, agrees))
         .withColumnRenamed("head", "first_word")
         .withColumn("agreement", F.size("same") / F.size("item_words"))

@@ -191,6 +191,26 @@ def test_leaks_in_texts_of_endless_names_and_numbers(spark):
     assert {r.doc_id for r in decontamination.find_leaks(docs, bench).collect()} == {1, 2}
 
 
+def test_texts_that_share_nothing_with_the_benchmark_are_left_out_early(spark, monkeypatch):
+    """Repeated rows are reported each; a benchmark too large to be listed in the plan gives the same rows."""
+    kept = {}
+
+    def noted(table, job, **more):
+        kept[job] = stage(table, job, **more)
+        return kept[job]
+
+    monkeypatch.setattr(decontamination, "stage", noted)
+    item = "a farmer has some sheep in his field and sells half of them at the market every second week"
+    docs = frame(spark, [(1, item), (1, item), (2, f"so {item}"), (3, " ".join(prose(1, 90))), (4, item[:30]), *ODD])
+    bench = spark.createDataFrame([(1, item), (2, "Where do sheep sleep?"), (2, None)], "item_id long, text string")
+    found = sorted(decontamination.find_leaks(docs, bench).collect())
+    assert [(r.doc_id, r.first_word) for r in found] == [(1, 0), (1, 0), (2, 1)]
+    assert sorted(r.doc_id for r in kept["benchmark-texts"].collect()) == [1, 1, 2, 4]
+    monkeypatch.setattr(decontamination, "LISTED_WINDOWS", 0)
+    assert sorted(decontamination.find_leaks(docs, bench).collect()) == found
+    assert decontamination.find_leaks(docs, bench.limit(0)).isEmpty()
+
+
 def test_leaks_with_a_word_more_or_less(spark):
     item = "a farmer has some sheep in his field and sells half of them at the market every second week"
     more, less = item.replace("field", "green field"), item.replace("his field", "field")

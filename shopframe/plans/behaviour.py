@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopframe.functions.parsing import us_date
 from shopframe.operators.scores import with_scores
 from shopframe.plans.sales import ORDER_DATE_SQL, sales_records
+from shopframe.workspace import new_run_dir
 
 _LINES_SQL = (
     f"lines AS (SELECT DISTINCT row_id, order_id, customer_id, customer_name, {ORDER_DATE_SQL} AS day, sales "
@@ -117,8 +118,14 @@ CUSTOMER_VALUE_SEGMENTS_SQL = (
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that share an order, with the number of such orders and the lift over chance."""
-    baskets = sales_records(spark, data_dir).select("order_id", "product_id").distinct()
+    """Pairs of products that share an order, with the number of such orders and the lift over chance.
+
+    Which products each order holds is found and stored once, for the pairs as well as for the totals.
+    """
+    found = sales_records(spark, data_dir).select("order_id", "product_id").distinct()
+    stored = new_run_dir(spark, "order-products")
+    found.write.parquet(stored)
+    baskets = spark.read.schema(found.schema).parquet(stored)
     sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     all_orders = baskets.agg(F.count_distinct("order_id").alias("all_orders"))
 

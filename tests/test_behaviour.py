@@ -24,6 +24,16 @@ def test_matches_sql(spark, job, sql, folder, sf01, odd):
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 
 
+def test_products_of_orders_are_found_once(spark, tmp_path):
+    """Lines without an order or product, and repeated lines, count as in one pass over the export."""
+    lines = [("o1", "a"), ("o1", "b"), ("o1", "b"), ("o2", "a"), ("o2", "b"), ("o3", "c"), (None, "a"), (None, "b"), ("o3", None)]
+    rows = spark.createDataFrame(lines, "order_id string, product_id string")
+    rows.write.parquet(str(tmp_path / "sales_records.parquet"))
+    pairs = behaviour.products_bought_together(spark, str(tmp_path))
+    assert [tuple(r) for r in pairs.collect()] == [("a", "b", 2, 3, 3, 2 * 3 / 9)]
+    assert not [f for f in pairs.inputFiles() if "sales_records" in f]
+
+
 @pytest.mark.parametrize("values", [[], [7], [3, 3, 3], [5, 1, 1, 1, 9, 9], list(range(23)) + [4] * 30])
 def test_scores_count_strictly_lower_values(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v long")
